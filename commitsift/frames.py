@@ -41,6 +41,14 @@ def literal_frame(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataF
     return spark.createDataFrame(table, schema)
 
 
+def _python_values(column: pa.Array) -> list:
+    """The values of a column. Going through NumPy is many times faster where it loses nothing."""
+    is_whole_numbers = pa.types.is_integer(column.type) and not column.null_count
+    if is_whole_numbers or pa.types.is_string(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def map_partition_rows(
     rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[tuple]], ddl: str
 ) -> DataFrame:
@@ -49,7 +57,7 @@ def map_partition_rows(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        incoming = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        incoming = (row for batch in batches for row in zip(*map(_python_values, batch.columns)))
         pending, characters = [], 0
         for row in convert(incoming):
             pending.append(row)

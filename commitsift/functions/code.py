@@ -13,7 +13,7 @@ _NAME = r"(?:[\w:~]*operator *+(?:\(\)|[^\w\s(]++)|[A-Za-z_~][\w:~]*+)"
 _NOT_NAMES = "if|else|for|while|switch|catch|return|__attribute__|__launch_bounds__"
 _PARAMETERS = r"\((?:[^;{}()]++|\([^;{}()]*+\))*+\)"
 _HEAD = (
-    rf"^(?=[A-Za-z_])[^;{{}}=\n]*?(?<![\w:~])(?!(?:{_NOT_NAMES})\b)({_NAME})\s*+{_PARAMETERS}"
+    rf"^(?=[A-Za-z_])(?>[^;{{}}=\n]*?(?<![\w:~])(?!(?:{_NOT_NAMES})\b)({_NAME})\s*+{_PARAMETERS})"
     r"[^;{}=\n]*+(?:\n[ \t][^;{}=\n]*+)*+\s*+\{"
 )
 _ONE_LINE_BODY = r".*\}(?=[ \t\r;]*+(?://.*)?$)"

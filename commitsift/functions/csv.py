@@ -2,8 +2,8 @@
 
 ``from_csv`` reads one record and hides how many cells it had. Gathered files hold many records,
 with line breaks inside cells, and their layout shows only in the cell count, so they are split
-with regular expressions. All quantifiers are possessive: matching takes linear time and constant
-stack however long the text is.
+with regular expressions. These never backtrack, so matching takes linear time and constant stack
+however long the text is.
 """
 
 from collections.abc import Sequence
@@ -13,20 +13,21 @@ from pyspark.sql import functions as F
 
 from commitsift.functions.text import empty_to_null
 
-# An unclosed quote runs to the end of the text, and a CR ends nothing unless an LF follows.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z)({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
+# A quote is special only at the start of a cell, and if unclosed runs to the end of the text. A CR
+# ends nothing unless an LF follows.
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
+_CELL = rf'(?:"{_QUOTED_TEXT}"?)?[^,]*'
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n])"{_QUOTED_TEXT}"?|"|\r(?!\n))++'
 
 
 def records(text: Column | str) -> Column:
     """The records of a CSV text, without their line endings. Empty lines are not records."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def first_record(text: Column | str) -> Column:
     """The first record of a CSV text, without splitting the rest."""
-    return F.regexp_extract(text, _RECORD, 1)
+    return F.regexp_extract(text, _RECORD, 0)
 
 
 def _unquote(raw: Column) -> Column:
@@ -59,11 +60,8 @@ def parse_count(text: Column) -> Column:
     return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint"))
 
 
-def record_bytes(texts: Sequence[Column]) -> Column:
-    """The UTF-8 size of the record holding these cells, quoting and final line feed included."""
-    size = F.lit(len(texts)).cast("bigint")
-    for text in texts:
-        quoted_size = F.octet_length(F.replace(text, F.lit('"'), F.lit('""'))) + 2
-        cell_size = F.when(text.rlike(r'[",\r\n]'), quoted_size).otherwise(F.octet_length(text))
-        size += F.coalesce(cell_size, F.lit(0))
-    return size
+def cell_bytes(text: Column) -> Column:
+    """The UTF-8 size of a text as a cell, with any quoting that it needs."""
+    is_plain = text.rlike(r'\A(?>[^",\r\n]*)\z')
+    quoted_size = F.octet_length(F.replace(text, F.lit('"'), F.lit('""'))) + 2
+    return F.when(is_plain, F.octet_length(text)).otherwise(quoted_size)

@@ -1,7 +1,7 @@
-"""Conditions combined from lists of any length."""
+"""Combining any number of conditions."""
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -19,3 +19,10 @@ def any_of(conditions: Sequence[Column]) -> Column:
 def all_of(conditions: Iterable[Column]) -> Column:
     """AND of the conditions, true for none."""
     return reduce(operator.and_, conditions, F.lit(True))
+
+
+def labels_where(conditions: Mapping[str | int, Column], label_type: str) -> Column:
+    """An array of the labels whose conditions are true, in the order given."""
+    labels = F.array(*(F.when(condition, label) for label, condition in conditions.items()))
+    # array_compact would do the same, but takes its argument out of generated code.
+    return F.array_except(labels.cast(f"array<{label_type}>"), F.lit([None]))

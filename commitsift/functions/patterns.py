@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from commitsift import schemas
 from commitsift.frames import literal_frame
 from commitsift.functions import regex
-from commitsift.functions.logic import any_of
+from commitsift.functions.logic import any_of, labels_where
 
 PERFORMANCE_SET = "p2"
 
@@ -69,14 +69,12 @@ class PatternSets:
 
     def matched_sets(self) -> Column:
         """The sorted names of the sets that match."""
-        labels = [F.when(self.matches(name), name) for name in self.names]
-        return F.array_compact(F.array(*labels).cast("array<string>"))
+        return labels_where({name: self.matches(name) for name in self.names}, "string")
 
     def hit_ids(self, name: str | None = None) -> Column:
         """The sorted ids of the patterns that occur, within one set or in all."""
         patterns = self.patterns if name is None else self.members(name)
-        labels = [F.when(pattern.hit, pattern.pattern_id) for pattern in patterns]
-        return F.array_compact(F.array(*labels).cast("array<bigint>"))
+        return labels_where({pattern.pattern_id: pattern.hit for pattern in patterns}, "bigint")
 
     def all_names(self) -> Column:
         """Every set's name, as a constant array."""

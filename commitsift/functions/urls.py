@@ -7,10 +7,10 @@ from commitsift.functions.text import empty_to_null
 
 _COMMIT_INFIX = "/commit/"
 _HASH_LENGTH = 40
+_SEGMENT = r"(?>[^/?#]+)"
 _REPOSITORY_URL = (
-    r"(?U)\A[A-Za-z][A-Za-z0-9+.-]*+://[^/?#\s]++"
-    r"/++([^/?#\s]++/[^/?#\s]++)/*+"
-    r"(?:[?#]\S*+)?\z"
+    r"(?U)\A(?=(?>\S*)\z)"
+    rf"[A-Za-z][A-Za-z0-9+.-]*://{_SEGMENT}/++({_SEGMENT}/{_SEGMENT})/*+(?:[?#]|\z)"
 )
 
 

@@ -15,7 +15,7 @@ from commitsift.operators.mining import DEFAULT_GATE, CommitGate, file_changes,
 from commitsift.operators.results import drop_seen
 from commitsift.operators.source_code import matched_sources, usable_pairs
 from commitsift.reports.patterns import review_sample
-from commitsift.schemas import CATALOG_COLUMNS, COMMIT_KEY, FILE_KEY, MATCH_KEY
+from commitsift.schemas import CATALOG_COLUMNS, FILE_KEY, HASH_FIRST_KEY
 from commitsift.session import task_count
 from commitsift.sinks.csv import publish_csv, publish_results
 from commitsift.sinks.tables import append_new, publish_table
@@ -23,7 +23,7 @@ from commitsift.sources.catalogs import catalog_cells
 from commitsift.sources.patterns import load_pattern_files, parse_pattern_files
 from commitsift.sources.results import good_result_records
 from commitsift.sources.tables import require_schema
-from commitsift.storage import checkpoint, materialize
+from commitsift.storage import checkpoint, exists, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ class MiningRun(NamedTuple):
 
 def store_matches(matches: DataFrame, table: str) -> DataFrame:
     """Add matches with a ``run_date`` to a table split by date and set; return the whole table."""
-    return append_new(matches, table, MATCH_KEY, _RUN_PARTITIONS)
+    return append_new(matches, table, HASH_FIRST_KEY, _RUN_PARTITIONS)
 
 
 def mine(
@@ -134,9 +134,14 @@ def load_commits(delivery: DataFrame, output_dir: str) -> DataFrame:
 
     Each table is completed on its own, so a load that stopped between the two can be repeated.
     """
-    unique = checkpoint(require_schema(delivery, schemas.COMMITS).dropDuplicates(COMMIT_KEY))
-    append_new(unique, f"{output_dir}/commits", COMMIT_KEY)
-    return append_new(file_changes(unique), f"{output_dir}/file_changes", [*COMMIT_KEY, "entry_no"])
+    unique = require_schema(delivery, schemas.COMMITS).dropDuplicates(HASH_FIRST_KEY)
+    commit_table, change_table = f"{output_dir}/commits", f"{output_dir}/file_changes"
+    is_first_load = not exists(delivery.sparkSession, commit_table)
+    if not is_first_load:
+        unique = materialize(unique)
+    stored = append_new(unique, commit_table, HASH_FIRST_KEY)
+    changes = file_changes(stored if is_first_load else unique)
+    return append_new(changes, change_table, [*HASH_FIRST_KEY, "entry_no"])
 
 
 def export_source_pairs(

@@ -15,7 +15,7 @@ from commitsift.learning.performance import is_held_out
 from commitsift.learning.tokens import commit_tokens, with_features
 from commitsift.operators.mining import DEFAULT_GATE, CommitGate, is_performance_match
 from commitsift.operators.reviews import categories
-from commitsift.schemas import COMMIT_KEY
+from commitsift.schemas import COMMIT_KEY, HASH_FIRST_KEY
 from commitsift.sinks.versions import new_version
 from commitsift.storage import materialize
 
@@ -54,8 +54,8 @@ def categorize_matches(
 ) -> Categorization:
     """Learn from categorised commits, matches or not, save the model and label every match."""
     paths_only = F.arrays_zip(F.col("files.path").alias("path")).alias("files")
-    unique = commits.select(*COMMIT_KEY, "message", paths_only).dropDuplicates(COMMIT_KEY)
-    labelled = unique.join(categories(reviews), COMMIT_KEY, "left")
+    unique = commits.select(*COMMIT_KEY, "message", paths_only).dropDuplicates(HASH_FIRST_KEY)
+    labelled = unique.join(categories(reviews), HASH_FIRST_KEY, "left")
     is_reviewed = F.col("reviewed_category").isNotNull()
     rows = materialize(
         evaluate_once(labelled, is_match=is_performance_match(patterns, gate))

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitsift.learning.tokens import commit_tokens, fit_scorer, held_out_auc, with_score
-from commitsift.operators.mining import distinct_commits
 from commitsift.operators.reviews import verdicts
-from commitsift.schemas import COMMIT_KEY
+from commitsift.schemas import COMMIT_KEY, HASH_FIRST_KEY
 from commitsift.sinks.versions import new_version, resolve
 from commitsift.storage import materialize
 
@@ -29,12 +28,16 @@ def is_held_out() -> Column:
     return F.left("commit_hash", F.lit(1)).isin(*"0123")
 
 
+def _tokenized(commits: DataFrame) -> DataFrame:
+    tokens = commit_tokens().alias("tokens")
+    return commits.select(*COMMIT_KEY, tokens).dropDuplicates(HASH_FIRST_KEY)
+
+
 def classify_commits(commits: DataFrame, reviews: DataFrame, model_dir: str) -> Scoring:
     """Learn from the hand verdicts, save the model, and score every commit."""
-    described = distinct_commits(
-        commits, is_held_out().alias("held_out"), commit_tokens().alias("tokens")
-    )
-    rows = materialize(described.join(verdicts(reviews), COMMIT_KEY, "left"))
+    labelled = _tokenized(commits).join(verdicts(reviews), HASH_FIRST_KEY, "left")
+    held_out = is_held_out().alias("held_out")
+    rows = materialize(labelled.select(*COMMIT_KEY, held_out, "verdict", "tokens"))
     model = fit_scorer(rows, "verdict", regularization=0.002)
     with new_version(commits.sparkSession, model_dir) as folder:
         model.save(folder)
@@ -47,4 +50,4 @@ def classify_commits(commits: DataFrame, reviews: DataFrame, model_dir: str) ->
 def score_commits(commits: DataFrame, model_dir: str) -> DataFrame:
     """Score commits with the model that :func:`classify_commits` saved."""
     model = LogisticRegressionModel.load(resolve(commits.sparkSession, model_dir))
-    return with_score(distinct_commits(commits, commit_tokens().alias("tokens")), model)
+    return with_score(_tokenized(commits), model)

@@ -1,4 +1,4 @@
-"""Counting the commits that touch a commit's files again within some hours.
+"""Counting the commits that touch a watched commit's files again within some hours.
 
 Pairing a commit with each later touch of its files is quadratic on a busy file, so it is done only
 for quiet files, where the pairs per commit are few. Touches of busy files are counted with running
@@ -10,6 +10,7 @@ sets of busy files and combined by inclusion and exclusion.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commitsift.frames import evaluate_once
 from commitsift.functions.dates import MICROS_PER_HOUR, seconds_between
 from commitsift.operators.mining import distinct_commits
 from commitsift.operators.ordering import with_running_totals
@@ -22,148 +23,170 @@ BUSY_TOUCHES = 256
 
 # A commit stands on the time line for every subset of at most this many of its busiest files.
 # Its other files are paired like quiet ones.
-_TALLIED_PATHS = 9
+TALLIED_FILES = 9
 
-_FILE = ["repo_url", "path"]
-_PATH_SET = ["repo_url", "path_set"]
+_FILE = ["path", "repo_url"]
 
+# What a row of the time line is: a touch, or a reading of the total at either end of a span.
+_START, _TOUCH, _END = -1, 0, 1
 
-def _subsets(paths: Column | str) -> Column:
-    """All non-empty subsets of a sorted array, each sorted."""
-    empty_set_only = F.array(F.array()).cast("array<array<string>>")
-    all_subsets = F.aggregate(
-        paths,
-        empty_set_only,
-        lambda sets, path: F.concat(sets, F.transform(sets, lambda s: F.array_append(s, path))),
-    )
-    return F.filter(all_subsets, lambda subset: F.array_size(subset) > 0)
+
+def _subsets(ids: Column | str) -> Column:
+    """All non-empty subsets of an array of ids, each written as its sorted, comma-ended ids."""
+
+    def extend(subsets: Column, member: Column) -> Column:
+        with_member = F.transform(subsets, lambda subset: F.concat(subset, member, F.lit(",")))
+        return F.concat(subsets, with_member)
+
+    members = F.sort_array(ids).cast("array<string>")
+    return F.array_remove(F.aggregate(members, F.lit([""]), extend), "")
 
 
 def _period(span: int) -> Column:
     return F.col("clock") - F.pmod("clock", F.lit(span))
 
 
+def _touches(commits: DataFrame) -> DataFrame:
+    return commits.select("commit_id", "repo_url", "clock", F.explode("paths").alias("path"))
+
+
 def _busy_files(commits: DataFrame, span: int, busy_touches: int) -> DataFrame:
-    touches = commits.select("*", F.explode("paths").alias("path"))
-    return (
-        touches.groupBy(*_FILE, _period(span))
+    return materialize(
+        _touches(commits)
+        .groupBy(*_FILE, _period(span))
         .count()
         .where(F.col("count") > busy_touches)
         .groupBy(*_FILE)
         .agg(F.max("count").alias("peak"))
+        .withColumn("file_id", F.monotonically_increasing_id())
     )
 
 
-def _with_busy_paths(commits: DataFrame, busy: DataFrame) -> DataFrame:
-    """Add ``tallied``, the commit's busiest paths, and ``watched_busy``, its busy watched paths."""
-    touches = commits.select(*COMMIT_KEY, F.explode("paths").alias("path"))
-    busiest_first = F.sort_array(F.collect_list(F.struct("peak", "path")), asc=False)["path"]
-    per_commit = lookup(touches, busy, _FILE).groupBy(*COMMIT_KEY).agg(busiest_first.alias("busy"))
-    busy_paths = F.coalesce("busy", F.array())
-    return commits.join(per_commit, COMMIT_KEY, "left").select(
-        *commits.columns,
-        F.sort_array(F.slice(busy_paths, 1, _TALLIED_PATHS)).alias("tallied"),
-        F.sort_array(F.array_intersect("watched", busy_paths)).alias("watched_busy"),
+def _with_busy_files(commits: DataFrame, busy_files: DataFrame) -> DataFrame:
+    """Add ``busy``, the commit's busy files from the busiest down, and the ``tallied`` ones."""
+    busiest_first = F.sort_array(F.collect_list(F.struct("peak", "file_id", "path")), asc=False)
+    per_commit = (
+        lookup(_touches(commits), busy_files, _FILE)
+        .groupBy("commit_id")
+        .agg(busiest_first.alias("busy"))
     )
+    joined = commits.join(per_commit, "commit_id", "left")
+    return materialize(joined).withColumn("tallied", F.slice("busy", 1, TALLIED_FILES))
 
 
-def _paired(commits: DataFrame, span: int) -> DataFrame:
-    """One row per watching commit and follow-up that shares no tallied path with it."""
+def _paired(commits: DataFrame, span: int, tallied_paths: Column) -> DataFrame:
+    """One row per watched commit and follow-up that shares no tallied file with it."""
     period = _period(span)
-    watchers = commits.select(
-        *COMMIT_KEY, "clock", "watched", F.explode("watched").alias("path")
-    ).withColumn("period", F.explode(F.array(period, period + span)))
+    watches = (
+        commits.where("is_watched")
+        .select("commit_id", "repo_url", "clock", "paths", F.explode("paths").alias("path"))
+        .withColumn("period", F.explode(F.array(period, period + span)))
+    )
     touches = commits.select(
         "repo_url",
         F.struct("clock", "commit_hash").alias("first"),
-        "tallied",
+        tallied_paths.alias("tallied_paths"),
         period.alias("period"),
-        F.explode(F.array_except("paths", "tallied")).alias("path"),
+        F.explode(F.array_except("paths", tallied_paths)).alias("path"),
     )
     delay = F.col("first.clock") - F.col("clock")
     return (
-        lookup(watchers, touches, [*_FILE, "period"])
-        .where((delay > 0) & (delay <= span) & ~F.arrays_overlap("watched", "tallied"))
-        .select(*COMMIT_KEY, "first")
+        lookup(watches, touches, ["period", *_FILE])
+        .where((delay > 0) & (delay <= span) & ~F.arrays_overlap("paths", "tallied_paths"))
+        .select("commit_id", "first")
         .distinct()
         .withColumn("follow_ups", F.lit(1).cast("bigint"))
     )
 
 
-def _tallied(commits: DataFrame, span: int) -> DataFrame:
-    """Signed counts of the follow-ups that share a tallied path, and the first one on each path."""
+def _time_line(commits: DataFrame, span: int) -> DataFrame:
+    """Touches of and readings for each ``file_set``, with the ``touches_so_far`` of that set."""
     touches = commits.select(
-        *COMMIT_KEY, "clock", F.explode(_subsets("tallied")).alias("path_set")
-    ).withColumn("side", F.lit(0))
-    span_ends = F.array(
-        F.struct(F.col("start").alias("clock"), F.lit(-1).alias("side")),
-        F.struct((F.col("start") + span).alias("clock"), F.lit(1).alias("side")),
+        F.explode(_subsets("tallied.file_id")).alias("file_set"),
+        "clock",
+        F.lit(_TOUCH).alias("side"),
+        "commit_hash",
     )
-    readings = commits.select(
-        *COMMIT_KEY,
-        F.col("clock").alias("start"),
-        F.explode(_subsets("watched_busy")).alias("path_set"),
-    ).select(*COMMIT_KEY, "path_set", F.inline(span_ends))
-
-    side, set_size = F.col("side"), F.array_size("path_set")
-    time_line = materialize(
-        with_running_totals(
-            touches.unionByName(readings),
-            {"touches_so_far": (side == 0).cast("int")},
-            order_by=["clock", F.abs(side), "commit_hash"],
-            within=_PATH_SET,
-        )
+    readings = (
+        commits.where("is_watched")
+        .select(F.explode(_subsets("busy.file_id")).alias("file_set"), "clock", "commit_id")
+        .withColumn("side", F.explode(F.lit([_START, _END])))
+        .withColumn("clock", F.col("clock") + F.when(F.col("side") == _END, span).otherwise(0))
     )
+    time_line = with_running_totals(
+        touches.unionByName(readings, allowMissingColumns=True),
+        {"touches_so_far": (F.col("side") == _TOUCH).cast("int")},
+        order_by=["clock", F.col("side") != _TOUCH, "commit_hash"],
+        within=["file_set"],
+    )
+    return materialize(time_line.withColumn("set_size", F.regexp_count("file_set", F.lit(","))))
+
+
+def _tallied(commits: DataFrame, span: int) -> DataFrame:
+    """Signed counts of the follow-ups that share a tallied file, and the first one on each file."""
+    time_line = _time_line(commits, span)
+    side, set_size, so_far = F.col("side"), F.col("set_size"), F.col("touches_so_far")
     sign = F.when(set_size % 2 == 1, side).otherwise(-side)
-    counts = time_line.where(side != 0).select(
-        *COMMIT_KEY, (sign * F.col("touches_so_far")).alias("follow_ups")
+    counts = (
+        time_line.where(side != _TOUCH)
+        .groupBy("commit_id")
+        .agg(F.sum(sign * so_far).alias("follow_ups"))
     )
-    next_touches = time_line.where((side == 0) & (set_size == 1)).select(
-        *_PATH_SET,
-        (F.col("touches_so_far") - 1).alias("touches_so_far"),
+    next_touches = time_line.where((side == _TOUCH) & (set_size == 1)).select(
+        "file_set",
+        (so_far - 1).alias("touches_so_far"),
         F.struct("clock", "commit_hash").alias("first"),
     )
-    starts = time_line.where((side == -1) & (set_size == 1))
-    firsts = lookup(starts, next_touches, [*_PATH_SET, "touches_so_far"]).where(
+    starts = time_line.where((side == _START) & (set_size == 1))
+    firsts = lookup(starts, next_touches, ["touches_so_far", "file_set"]).where(
         F.col("first.clock") - F.col("clock") <= span
     )
-    return counts.unionByName(firsts.select(*COMMIT_KEY, "first"), allowMissingColumns=True)
+    return counts.unionByName(firsts.select("commit_id", "first"), allowMissingColumns=True)
 
 
 def follow_ups(
-    commits: DataFrame, watched_paths: Column, hours: int, busy_touches: int = BUSY_TOUCHES
+    commits: DataFrame,
+    paths: Column,
+    is_watched: Column,
+    hours: int,
+    busy_touches: int = BUSY_TOUCHES,
 ) -> DataFrame:
-    """For each commit with non-null ``watched_paths``, the later commits that touch any of them.
+    """For each watched commit, the later commits that have any of its ``paths`` too.
 
     A follow-up lies in the same repository, strictly later and at most ``hours`` later. The result
     has the commit key, the number of ``follow_ups``, and the earliest one's ``first_hash`` and
-    ``seconds_to_first``. A commit should watch only a handful of paths.
+    ``seconds_to_first``. Watched commits should have only a handful of paths.
     """
     span = hours * MICROS_PER_HOUR
+    with_paths = evaluate_once(commits, paths=F.array_distinct(F.array_compact(paths)))
     commits = materialize(
         distinct_commits(
-            commits.where(F.array_size("files.path") > 0),
+            with_paths.where(F.array_size("paths") > 0),
             F.unix_micros("commit_date").alias("clock"),
-            F.array_distinct(F.array_compact("files.path")).alias("paths"),
-            F.array_distinct(watched_paths).alias("watched"),
-        )
+            "paths",
+            is_watched.alias("is_watched"),
+        ).withColumn("commit_id", F.monotonically_increasing_id())
     )
-    watchers = commits.where(F.col("watched").isNotNull()).select(*COMMIT_KEY, "clock")
-    busy = _busy_files(commits, span, busy_touches)
-    if busy.isEmpty():
-        found = _paired(commits.withColumn("tallied", F.array().cast("array<string>")), span)
+    no_paths = F.array().cast("array<string>")
+    busy_files = _busy_files(commits, span, busy_touches)
+    if busy_files.isEmpty():
+        found = _paired(commits, span, no_paths)
     else:
-        commits = materialize(_with_busy_paths(commits, materialize(busy)))
-        found = _paired(commits, span).unionByName(_tallied(commits, span))
+        commits = _with_busy_files(commits, busy_files)
+        found = _paired(commits, span, F.coalesce("tallied.path", no_paths))
+        found = found.unionByName(_tallied(commits, span))
 
-    first = F.min("first")
-    delay = seconds_between(F.timestamp_micros(F.max("clock")), F.timestamp_micros(first["clock"]))
+    totals = found.groupBy("commit_id").agg(
+        F.sum("follow_ups").alias("follow_ups"), F.min("first").alias("first")
+    )
+    delay = seconds_between(F.timestamp_micros("clock"), F.timestamp_micros("first.clock"))
     return (
-        watchers.unionByName(found, allowMissingColumns=True)
-        .groupBy(*COMMIT_KEY)
-        .agg(
-            F.coalesce(F.sum("follow_ups"), F.lit(0)).alias("follow_ups"),
-            first["commit_hash"].alias("first_hash"),
+        commits.where("is_watched")
+        .join(totals, "commit_id", "left")
+        .select(
+            *COMMIT_KEY,
+            F.coalesce("follow_ups", F.lit(0)).alias("follow_ups"),
+            F.col("first.commit_hash").alias("first_hash"),
             delay.alias("seconds_to_first"),
         )
     )

@@ -13,8 +13,7 @@ together.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from graphlib import TopologicalSorter
+from collections.abc import Iterator
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -24,66 +23,77 @@ from pyspark.sql import functions as F
 from commitsift.frames import map_partition_rows
 from commitsift.operators.mining import distinct_commits
 from commitsift.operators.skew import lookup
-from commitsift.schemas import COMMIT_KEY
+from commitsift.schemas import COMMIT_KEY, HASH_FIRST_KEY
 from commitsift.session import task_count
-from commitsift.storage import materialize
+from commitsift.storage import checkpoint, materialize
 
 COMMITS_PER_BLOCK = 200_000
 
 # An anchor with more terms than this is not substituted but waits for the next level, which keeps
 # rows small where a history is very wide.
 _WIDEST_SUBSTITUTION = 16
-_NODE = "repo_url string, commit_hash string, clock bigint"
-_TERMS = "array<struct<anchor: string, distance: bigint>>"
-
-
-def _contract(commits: Sequence[tuple], is_complete: bool) -> Iterator[tuple]:
-    """Rewrite the terms of one repository's commits in a block, parents before children."""
-    given = {commit_hash: terms for _, commit_hash, _, terms in commits}
-    local_anchors = {
-        commit_hash: [term["anchor"] for term in terms if term["anchor"] in given]
-        for commit_hash, terms in given.items()
-    }
-    solved = {}
-    for commit_hash in TopologicalSorter(local_anchors).static_order():
-        longest = solved[commit_hash] = {}
-        for term in given[commit_hash]:
-            behind = solved.get(term["anchor"])
+_TERM_ROWS = "repo_url string, commit_hash string, clock bigint, anchor string, distance bigint"
+
+Terms = dict[str | None, int]
+
+
+def _parents_first(given: dict[str, list[tuple]]) -> Iterator[str]:
+    """The hashes of a block, each after those of its anchors that are in the block."""
+    entered = set()
+    for start in given:
+        pending = [(start, False)]
+        while pending:
+            commit_hash, anchors_done = pending.pop()
+            if anchors_done:
+                yield commit_hash
+            elif commit_hash in given and commit_hash not in entered:
+                entered.add(commit_hash)
+                pending.append((commit_hash, True))
+                pending.extend((anchor, False) for *_, anchor, _ in given[commit_hash])
+
+
+def _contract(given: dict[str, list[tuple]], is_complete: bool) -> Iterator[tuple]:
+    """Rewrite the term rows of one block. If it is a complete history, other anchors are unknown."""
+    solved: dict[str, Terms] = {}
+    for commit_hash in _parents_first(given):
+        longest: Terms = {}
+        for *commit, anchor, distance in given[commit_hash]:
+            behind = solved.get(anchor)
             if behind is None or len(behind) > _WIDEST_SUBSTITUTION:
-                behind = {None if is_complete else term["anchor"]: 0}
-            for anchor, distance in behind.items():
-                longest[anchor] = max(longest.get(anchor, 0), distance + term["distance"])
-    for repo_url, commit_hash, clock, _ in commits:
-        yield repo_url, commit_hash, clock, list(solved[commit_hash].items())
+                behind = {None if is_complete else anchor: 0}
+            for further_anchor, further in behind.items():
+                longest[further_anchor] = max(longest.get(further_anchor, 0), distance + further)
+        solved[commit_hash] = longest
+        yield from ((*commit, *term) for term in longest.items())
 
 
 def _contract_blocks(
     graph: DataFrame, locality: Column, partitions: int, block_size: int, is_complete: bool
 ) -> DataFrame:
+    """From commits with arrays of ``terms`` to one row per term that is left after contraction."""
+
     def contract_all(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, history in groupby(rows, itemgetter(0)):
-            for block in batched(history, block_size):
-                yield from _contract(block, is_complete)
+            commits = ((name, list(terms)) for name, terms in groupby(history, itemgetter(1)))
+            for block in batched(commits, block_size):
+                yield from _contract(dict(block), is_complete)
 
-    order = ["repo_url", locality, "commit_hash"]
+    order = [F.xxhash64("repo_url"), "repo_url", locality, "commit_hash"]
     arranged = graph.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-    return materialize(map_partition_rows(arranged, contract_all, f"{_NODE}, terms {_TERMS}"))
-
-
-def _terms(graph: DataFrame) -> DataFrame:
-    return graph.select(*COMMIT_KEY, "clock", F.inline("terms"))
+    terms = arranged.select(*COMMIT_KEY, "clock", F.inline("terms"))
+    return materialize(map_partition_rows(terms, contract_all, _TERM_ROWS))
 
 
-def _anchor_graph(graph: DataFrame) -> DataFrame:
+def _anchor_graph(terms: DataFrame) -> DataFrame:
     """The commits that others still depend on, with anchors that are no commits set to null."""
-    anchors = _terms(graph).select("repo_url", F.col("anchor").alias("commit_hash")).dropna()
-    needed = materialize(graph.join(anchors.distinct(), COMMIT_KEY, "left_semi"))
+    anchors = terms.select("repo_url", F.col("anchor").alias("commit_hash")).dropna().distinct()
+    needed = materialize(terms.join(anchors, HASH_FIRST_KEY, "left_semi"))
     known = needed.select(
         "repo_url", F.col("commit_hash").alias("anchor"), F.col("commit_hash").alias("known")
     )
     term = F.struct(F.col("known").alias("anchor"), "distance")
-    return (
-        lookup(_terms(needed), known, ["repo_url", "anchor"], "left")
+    return checkpoint(
+        lookup(needed, known.distinct(), ["anchor", "repo_url"], "left")
         .groupBy(*COMMIT_KEY, "clock")
         .agg(F.collect_list(term).alias("terms"))
     )
@@ -95,13 +105,11 @@ def _by_parent(level: int) -> Column:
     return F.least(F.xxhash64(F.lit(level), "commit_hash"), F.array_min(hashes))
 
 
-def _settle(graph: DataFrame, anchors: DataFrame | None) -> DataFrame:
+def _settle(terms: DataFrame, anchors: DataFrame) -> DataFrame:
     """Turn terms into generations, given the generations of all anchors."""
-    if anchors is None:
-        return graph.select(*COMMIT_KEY, "clock", F.array_max("terms.distance").alias("generation"))
     known = anchors.select("repo_url", F.col("commit_hash").alias("anchor"), "generation")
-    return materialize(
-        lookup(_terms(graph), known, ["repo_url", "anchor"], "left")
+    return (
+        lookup(terms, known, ["anchor", "repo_url"], "left")
         .groupBy(*COMMIT_KEY, "clock")
         .agg(F.max(F.coalesce("generation", F.lit(0)) + F.col("distance")).alias("generation"))
     )
@@ -114,13 +122,13 @@ def generations(commits: DataFrame, block_size: int = COMMITS_PER_BLOCK) -> Data
     is known if it is a commit of the same repository.
     """
     parents = F.when(F.array_size("parents") > 0, F.col("parents")).otherwise(F.lit([None]))
-    terms = F.transform(parents, lambda parent: F.struct(parent, F.lit(1))).cast(_TERMS)
+    terms = F.transform(parents, lambda parent: F.struct(parent, F.lit(1)))
     graph = distinct_commits(commits, F.unix_micros("commit_date").alias("clock"), "parents")
     graph = graph.select(*COMMIT_KEY, "clock", terms.alias("terms"))
 
     clock = F.col("clock")
     size = commits.count()
-    partitions = max(task_count(commits.sparkSession), math.ceil(size / block_size))
+    partitions = task_count(commits.sparkSession)
     levels = [_contract_blocks(graph, clock, partitions, block_size, is_complete=False)]
     by_clock, is_complete = True, False
     while not is_complete:
@@ -133,7 +141,9 @@ def generations(commits: DataFrame, block_size: int = COMMITS_PER_BLOCK) -> Data
         is_complete = partitions == 1
         levels.append(_contract_blocks(graph, locality, partitions, block_size, is_complete))
 
-    settled = None
-    for level in reversed(levels):
-        settled = _settle(level, settled)
+    settled = levels.pop().withColumnRenamed("distance", "generation")
+    while levels:
+        settled = _settle(levels.pop(), settled)
+        if levels:
+            settled = materialize(settled)
     return settled.select(*COMMIT_KEY, F.timestamp_micros(clock).alias("commit_date"), "generation")

@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commitsift.session import task_count
 from commitsift.storage import checkpoint
 
 _SLICE = "_slice"
@@ -75,7 +76,9 @@ def with_running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     totals = [(F.sum(name).over(so_far) + start).alias(name) for name, start in zip(names, carried)]
-    return sliced.select(*rows.columns, *totals)
+    # Hashing the few slice numbers would leave some tasks with several slices and others with none.
+    by_slice = sliced.repartitionById(task_count(rows.sparkSession), _SLICE)
+    return by_slice.select(*rows.columns, *totals)
 
 
 def with_position(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitsift.operators.ordering import greatest_per_group
-from commitsift.schemas import COMMIT_KEY, FIGURES, MATCH_COLUMNS, MATCH_KEY
+from commitsift.schemas import COMMIT_KEY, FIGURES, HASH_FIRST_KEY, MATCH_COLUMNS, MATCH_KEY
 
 _DETAILS = ["message", "commit_date", "author_name"]
 
@@ -25,8 +25,8 @@ def distinct_results_per_file(records: DataFrame) -> DataFrame:
 
 def drop_seen(matches: DataFrame, records: DataFrame) -> DataFrame:
     """Drop the matches of commits that any record, of whatever set, already names."""
-    seen = records.select(*COMMIT_KEY).distinct()
-    return matches.join(seen, COMMIT_KEY, "left_anti").select(matches.columns)
+    seen = records.select(*COMMIT_KEY).dropDuplicates(HASH_FIRST_KEY)
+    return matches.join(seen, HASH_FIRST_KEY, "left_anti").select(matches.columns)
 
 
 def backfill(records: DataFrame, commits: DataFrame) -> DataFrame:
@@ -39,13 +39,12 @@ def backfill(records: DataFrame, commits: DataFrame) -> DataFrame:
         *MATCH_KEY, *_DETAILS, *FIGURES, "collected_at", "file_id", "record_no", "layout"
     )
     is_full = F.col("layout") == "full"
-    winners = greatest_per_group(
-        deliveries, MATCH_KEY, [is_full, "collected_at", "file_id", "record_no"]
-    )
+    preference = [is_full, "collected_at", "file_id", "record_no"]
+    winners = greatest_per_group(deliveries, [*HASH_FIRST_KEY, "pattern_set"], preference)
     history = commits.select(*COMMIT_KEY, F.struct(*_DETAILS).alias("history"))
     details = F.when(is_full, F.struct(*_DETAILS)).otherwise(F.col("history"))
     filled_from = F.when(is_full, "file").when(F.col("history").isNotNull(), "history")
-    return winners.join(history.dropDuplicates(COMMIT_KEY), COMMIT_KEY, "left").select(
+    return winners.join(history.dropDuplicates(HASH_FIRST_KEY), HASH_FIRST_KEY, "left").select(
         *MATCH_KEY,
         filled_from.otherwise("missing").alias("filled_from"),
         *(details[name].alias(name) for name in _DETAILS),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitsift.functions.dates import utc_day, utc_midnight
-from commitsift.functions.logic import all_of, any_of
+from commitsift.functions.logic import all_of, any_of, labels_where
 from commitsift.operators.ordering import greatest_per_group, top_per_group, with_position
 from commitsift.schemas import CATALOG_COLUMNS
 
@@ -205,12 +205,8 @@ def build_catalog(
 def run_searches(repos: DataFrame, searches: Mapping[str, Search]) -> DataFrame:
     """Answer several named searches in one scan: a row per ``search_name`` and hit."""
     conditions = {name: search.condition() for name, search in searches.items()}
-    passed = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
-    return (
-        repos.where(any_of(list(conditions.values())))
-        .select(F.explode(passed.cast("array<string>")).alias("search_name"), "*")
-        .dropna(subset="search_name")
-    )
+    hits = repos.where(any_of(list(conditions.values())))
+    return hits.select(F.explode(labels_where(conditions, "string")).alias("search_name"), "*")
 
 
 def newest_per_url(repos: DataFrame) -> DataFrame:

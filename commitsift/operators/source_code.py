@@ -9,7 +9,7 @@ from commitsift.frames import evaluate_once
 from commitsift.functions import changes, code
 from commitsift.functions.patterns import PatternSets
 from commitsift.operators.mining import DEFAULT_GATE, CommitGate, distinct_commits
-from commitsift.schemas import COMMIT_KEY, FILE_KEY
+from commitsift.schemas import COMMIT_KEY, FILE_KEY, HASH_FIRST_KEY
 
 CONCURRENCY_KEYWORDS = ("mutex", "atomic", "barrier", "thread")
 
@@ -31,12 +31,13 @@ def matched_sources(
         F.explode(gate.source_paths()).alias("path"),
         F.array_join("sets", ",").alias("pattern_sets"),
     )
+    key = [*HASH_FIRST_KEY, "path"]
     versions = (
         file_versions.where(gate.is_source(F.col("path")))
-        .dropDuplicates(FILE_KEY)
+        .dropDuplicates(key)
         .withColumn("is_stored", F.lit(True))
     )
-    return wanted.join(versions, FILE_KEY, "left").select(
+    return wanted.join(versions, key, "left").select(
         *FILE_KEY,
         changes.file_name("path").alias("file_name"),
         "pattern_sets",

@@ -53,5 +53,4 @@ def match_follow_ups(
     commits: DataFrame, patterns: PatternSets, hours: int = 720, gate: CommitGate = DEFAULT_GATE
 ) -> DataFrame:
     """How often and how soon the source files of each performance match are changed again."""
-    watched_paths = F.when(is_performance_match(patterns, gate), gate.source_paths())
-    return follow_ups(commits, watched_paths, hours)
+    return follow_ups(commits, gate.source_paths(), is_performance_match(patterns, gate), hours)

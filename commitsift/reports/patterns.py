@@ -23,7 +23,7 @@ from commitsift.operators.mining import (
 )
 from commitsift.operators.ordering import top_per_group
 from commitsift.operators.reviews import verdicts
-from commitsift.schemas import COMMIT_KEY, MATCH_KEY
+from commitsift.schemas import COMMIT_KEY, HASH_FIRST_KEY, MATCH_KEY
 from commitsift.storage import checkpoint, materialize
 
 
@@ -247,7 +247,7 @@ def review_sample(
     """Up to ``size`` unreviewed hits per pattern, drawn by the SHA-256 digest of their links."""
     pattern_id = F.explode(patterns.hit_ids()).alias("pattern_id")
     hits = candidates(commits, pattern_id, "message", gate=gate)
-    unreviewed = materialize(hits.join(distinct_commits(reviews), COMMIT_KEY, "left_anti"))
+    unreviewed = materialize(hits.join(distinct_commits(reviews), HASH_FIRST_KEY, "left_anti"))
     order = [F.sha2(urls.commit_url(), 256), "repo_url"]
     drawn = top_per_group(unreviewed, size, "sample_rank", order, ["pattern_id"])
     populations = unreviewed.groupBy("pattern_id").agg(F.count("*").alias("population"))
@@ -263,9 +263,9 @@ def review_sample(
 
 def pattern_precision(commits: DataFrame, patterns: PatternSets, reviews: DataFrame) -> DataFrame:
     """Each pattern's precision and recall on the commits that have a hand verdict."""
-    messages = commits.select(*COMMIT_KEY, "message").dropDuplicates(COMMIT_KEY)
+    messages = commits.select(*COMMIT_KEY, "message").dropDuplicates(HASH_FIRST_KEY)
     combinations = checkpoint(
-        messages.join(verdicts(reviews), COMMIT_KEY)
+        messages.join(verdicts(reviews), HASH_FIRST_KEY)
         .groupBy(patterns.hit_ids().alias("pattern_ids"))
         .agg(F.count("*").alias("reviewed"), F.count_if("verdict").alias("confirmed"))
     )

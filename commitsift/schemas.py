@@ -42,6 +42,11 @@ RESULT_FILES = "file_id bigint, file_name string, collected_at timestamp, conten
 COMMIT_KEY = ["repo_url", "commit_hash"]
 MATCH_KEY = ["pattern_set", *COMMIT_KEY]
 FILE_KEY = [*COMMIT_KEY, "path"]
+
+# The commit key for joins and groupings. Sorts compare the first bytes of the first key before
+# anything else, and those are the same in all URLs.
+HASH_FIRST_KEY = ["commit_hash", "repo_url"]
+
 FIGURES = ["additions", "deletions", "lines_changed", "files_changed"]
 
 # Display headers of catalog files and result files, by column, in file order.

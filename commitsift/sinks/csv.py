@@ -1,6 +1,6 @@
 """CSV exports: ordered catalogs, result files, and files with a limit on their size in bytes."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,6 +73,14 @@ def publish_results(matches: DataFrame, location: str) -> str:
     return publish_csv(matches, location, RESULT_HEADERS, ["pattern_set"])
 
 
+def _record_bytes(
+    rows: DataFrame, headers: Mapping[str, str], measure: Callable[[Column], Column]
+) -> Column:
+    """The size of a row's cells, each with the comma or line feed that follows it."""
+    sizes = (F.coalesce(measure(_cell_text(rows, name)), F.lit(0)) for name in headers)
+    return sum(sizes, F.lit(len(headers)).cast("bigint"))
+
+
 def assign_files(
     rows: DataFrame, headers: Mapping[str, str], size_cap: int, split_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -87,10 +95,10 @@ def assign_files(
     if room <= 0:
         raise ValueError(f"A cap of {size_cap} bytes leaves no room after the header")
     size = F.col("_bytes")
-    cells = [_cell_text(rows, name) for name in headers]
-    sized = rows.withColumn("_bytes", csv.record_bytes(cells))
+    sized = rows.withColumn("_bytes", _record_bytes(rows, headers, csv.cell_bytes))
     fingerprint = F.xxhash64(*headers)
-    buckets = pieces_per_key(sized, split_by, size, _FILES_PER_BUCKET * size_cap)
+    rough_size = _record_bytes(rows, headers, F.octet_length)
+    buckets = pieces_per_key(rows, split_by, rough_size, _FILES_PER_BUCKET * size_cap)
     bucketed = sized.withColumns({"_order": fingerprint, "_bucket": F.pmod(fingerprint, buckets)})
 
     bucket = Window.partitionBy(*split_by, "_bucket").orderBy("_order")

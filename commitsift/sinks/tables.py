@@ -68,7 +68,7 @@ def append_new(
             missing = storage.materialize(rows)
             touched = missing.select(partition_by[0]).distinct().collect()
             stored = stored.where(F.col(partition_by[0]).isin([row[0] for row in touched]))
-        missing = missing.join(stored, list(dict.fromkeys([*partition_by, *key])), "left_anti")
+        missing = missing.join(stored, [*key, *partition_by], "left_anti")
     append(missing.select(rows.columns), location, partition_by)
     return read_table(spark, location, rows.schema)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from commitsift.frames import evaluate_once
 from commitsift.functions import csv
 from commitsift.functions.dates import parse_instant, parse_run_stamp
-from commitsift.schemas import ENRICHED_CATALOG_HEADERS
+from commitsift.schemas import CATALOG_COLUMNS, ENRICHED_CATALOG_HEADERS
 from commitsift.sources.csv_files import read_csv_files, split_records
 
 _FILE_NAME = r"(?s)\Arepositories_(.+)_(\d{8})\.csv\z"
@@ -49,13 +49,22 @@ def parse_catalog_files(files: DataFrame) -> DataFrame:
     return evaluate_once(records, **values).withColumn("is_valid", is_valid).drop("cells")
 
 
+def _header() -> Column:
+    return csv.cells(csv.first_record("content"))
+
+
 def read_catalog(spark: SparkSession, location: str) -> DataFrame:
-    """Read the CSV catalog at ``location``; ``commit_number`` is null unless it was enriched."""
-    values = {name: catalog_cell(name) for name in ENRICHED_CATALOG_HEADERS}
+    """Read the CSV catalog at ``location``; ``commit_number`` is null unless it was enriched.
+
+    The count is found by its header, since extra columns may precede it.
+    """
+    count_place = F.array_position(_header(), ENRICHED_CATALOG_HEADERS["commit_number"])
+    files = read_csv_files(spark, location).withColumn("count_index", count_place.cast("int") - 1)
+    values = {name: catalog_cell(name) for name in CATALOG_COLUMNS}
+    values["commit_number"] = csv.cell("cells", F.col("count_index"))
     values |= {name: values[name].try_cast("bigint") for name in _COUNTS}
     values["last_commit"] = parse_instant(values["last_commit"])
-    records = catalog_cells(read_csv_files(spark, location))
-    return records.select(*(value.alias(name) for name, value in values.items()))
+    return catalog_cells(files).select(*(value.alias(name) for name, value in values.items()))
 
 
 def read_catalog_text(spark: SparkSession, location: str) -> tuple[DataFrame, dict[str, str]]:
@@ -65,8 +74,7 @@ def read_catalog_text(spark: SparkSession, location: str) -> tuple[DataFrame, di
     ``serial_no`` and ``repo_url``, found by their headers.
     """
     files = read_csv_files(spark, location)
-    first_records = files.select(csv.cells(csv.first_record("content")))
-    layouts = first_records.distinct().take(2)
+    layouts = files.select(_header()).distinct().take(2)
     if len(layouts) != 1:
         raise ValueError(f"The files of {location} must have one and the same header")
     (header,) = layouts[0]

@@ -33,7 +33,7 @@ def with_pattern_set(files: DataFrame) -> DataFrame:
 
 
 def _is_header(record: Column) -> Column:
-    return csv.first_cell(record) == RESULT_HEADERS["project_name"]
+    return record.rlike(rf'\A("?){RESULT_HEADERS[_COLUMNS[0]]}\1(,|\z)')
 
 
 def _cell(name: str) -> Column:
@@ -56,7 +56,7 @@ def _with_layout(records: DataFrame) -> DataFrame:
         _cell("commit_url")
     )
     layout = (
-        F.when(_cell("project_name") == RESULT_HEADERS["project_name"], "header")
+        F.when(_is_header(F.col("record")), "header")
         .when(is_good, F.when(is_legacy, "legacy").otherwise("full"))
         .otherwise("bad")
     )

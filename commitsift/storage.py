@@ -7,7 +7,7 @@ can reach, so losing an executor never loses data.
 import tempfile
 import uuid
 from functools import cache
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +49,14 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path, wanted))
 
 
+def row_group_count(spark: SparkSession, parquet_uri: str) -> int:
+    """The row groups of a Parquet file, which is how many tasks can share in reading it."""
+    _, path = _hadoop_path(spark, unquote(parquet_uri))
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    footer = parquet.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), path)
+    return footer.getBlocks().size()
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, and the folders above it."""
     file_system, path = _hadoop_path(spark, location)
