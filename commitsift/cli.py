@@ -21,8 +21,10 @@ from commitsift.sinks.csv import DEFAULT_SIZE_CAP
 from commitsift.sinks.tables import publish_table, read_table
 from commitsift.sinks.versions import resolve
 from commitsift.sources.catalogs import read_catalog, read_catalog_text
+from commitsift.sources.csv_files import read_input_folder
 from commitsift.sources.git.repositories import DEFAULT_FETCH_POLICY, FetchPolicy, unpack_bundles
 from commitsift.sources.patterns import load_pattern_files, read_pattern_files
+from commitsift.sources.search_pages import read_page_files
 from commitsift.sources.tables import read_arriving
 from commitsift.streaming.commits import start_mining
 
@@ -45,6 +47,16 @@ def _commits(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_table(spark, args.commits, schemas.COMMITS)
 
 
+def update(spark: SparkSession, args: Namespace) -> str:
+    """Merge landed search answers into a repository table, creating it if need be."""
+    if args.pages:
+        pages = read_table(spark, args.pages, schemas.SEARCH_PAGES)
+    else:
+        pages = read_page_files(spark, args.page_files)
+    discovery.upsert_repos(pages, args.repos, f"{args.repos.rstrip('/')}.quarantine")
+    return args.repos
+
+
 def discover(spark: SparkSession, args: Namespace) -> str:
     """Search repository metadata and write a numbered CSV catalog."""
     search = _search(args)
@@ -54,6 +66,13 @@ def discover(spark: SparkSession, args: Namespace) -> str:
     return f"{args.output}/{discovery.run_name(search, args.run_time.date())}"
 
 
+def merge(spark: SparkSession, args: Namespace) -> str:
+    """Fold a folder of CSV catalogs into one that lists each repository once."""
+    files = read_input_folder(spark, args.catalogs, args.output)
+    catalogs.merge_files(files, f"{args.output}/catalog", f"{args.output}/quarantine")
+    return f"{args.output}/catalog"
+
+
 def enrich(spark: SparkSession, args: Namespace) -> str:
     """Add commit counts to a CSV catalog."""
     return catalogs.enrich_in_place(args.catalog, _commits(spark, args), args.cap)
@@ -137,6 +156,7 @@ def query(spark: SparkSession, args: Namespace) -> str:
 _LOCATIONS = {
     "repos": "Parquet table of repository metadata",
     "catalog": "CSV catalog: a file or a folder",
+    "catalogs": "folder of CSV catalogs",
     "commits": "Parquet table of commits",
     "results": "folder of result CSV files",
     "data": "folder that holds the input tables as NAME.parquet",
@@ -200,11 +220,16 @@ def build_parser() -> ArgumentParser:
             options.add_argument(f"--{name}", required=True, help=_LOCATIONS[name])
         return options
 
+    answers = command(update, "repos").add_mutually_exclusive_group(required=True)
+    answers.add_argument("--pages", help="Parquet table of search answers")
+    answers.add_argument("--page-files", help="folder with one JSON file per answer")
+
     discovering = command(discover, "repos", "output")
     discovering.add_argument("--result-limit", type=int, help="repositories per creation window")
     discovering.add_argument("--limit-overall", action="store_true", help="limit the total instead")
     discovering.add_argument("--whole-pages", action="store_true", help="raise it to a full 100")
 
+    command(merge, "catalogs", "output")
     enriching = command(enrich, "catalog", "commits")
     enriching.add_argument("--cap", type=int, help="greatest count to report")
 

@@ -1 +1 @@
-"""Column expressions. Everything here runs inside the JVM."""
+"""Column expressions for dates, addresses, text, CSV, source code and patterns."""

@@ -1,8 +1,10 @@
 """Lines and functions of C, C++ and CUDA source text."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,46 +36,28 @@ def function_name(function: Column) -> Column:
     return F.regexp_extract(function, f"(?dm){_HEAD}", 1)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+def _line_counts(source: str | None) -> Counter:
+    return Counter(f"{source or ''}\n".replace("\r\n", "\n").split("\n"))
 
 
-def _numbered_lines(source: Column | str) -> Column:
-    """The non-empty lines, each followed by a line feed and a count of its earlier copies.
-
-    This makes a set out of a multiset, which array functions can compare in linear time.
-    """
-    lines = F.array_remove(F.split(F.coalesce(source, F.lit("")), r"\r?\n|\r\z"), "")
-
-    def number(ordered: Column) -> Column:
-        def starts_run(index: Column) -> Column:
-            return ~F.get(ordered, index).eqNullSafe(F.get(ordered, index - 1))
-
-        def number_run(start: Column, end: Column) -> Column:
-            copies = F.slice(ordered, start + 1, F.coalesce(end - start, F.lit(0)))
-            return F.transform(copies, lambda line, copy: F.concat_ws("\n", line, copy))
-
-        def number_runs(starts: Column) -> Column:
-            ends = F.slice(starts, 2, F.array_size(starts))
-            return F.flatten(F.zip_with(starts, ends, number_run))
-
-        return _let(F.filter(F.sequence(F.lit(0), F.array_size(ordered)), starts_run), number_runs)
-
-    return _let(F.sort_array(lines), number)
+def _differing_lines(before: str | None, after: str | None) -> list[str]:
+    old, new = _line_counts(before), _line_counts(after)
+    texts = sorted({line for line, _ in old.items() ^ new.items() if line})
+    return [line for line in texts for _ in range(abs(old[line] - new[line]))]
 
 
 def changed_lines(before: Column | str, after: Column | str) -> Column:
     """Each line text as often as its number of occurrences differs between two sources.
 
-    Empty lines and a final carriage return are ignored, and a null source has no lines.
+    Empty lines and a final carriage return are ignored, and a null source has no lines. Spark's
+    array functions treat arrays as sets, so the counting is done in an Arrow UDF.
     """
 
-    def differing(sides: Column) -> Column:
-        return F.concat(F.array_except(sides[0], sides[1]), F.array_except(sides[1], sides[0]))
+    def compare(befores: pa.Array, afters: pa.Array) -> pa.Array:
+        differences = map(_differing_lines, befores.to_pylist(), afters.to_pylist())
+        return pa.array(differences, pa.list_(pa.string()))
 
-    numbered = _let(F.transform(F.array(before, after), _numbered_lines), differing)
-    return F.transform(numbered, lambda line: F.substring_index(line, "\n", 1))
+    return F.arrow_udf(compare, "array<string>")(before, after)
 
 
 def has_keyword(line: Column, keywords: Sequence[str]) -> Column:

@@ -6,8 +6,6 @@ with regular expressions. These never backtrack, so matching takes linear time a
 however long the text is.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 

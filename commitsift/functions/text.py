@@ -15,7 +15,8 @@ def empty_to_null(text: Column) -> Column:
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case the ASCII letters and leave every other character alone."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    letter_by_letter = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(letter_by_letter)
 
 
 def lines(text: Column | str) -> Column:

@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame
 from commitsift.operators import catalog as operators
 from commitsift.operators.ordering import greatest_per_group
 from commitsift.operators.search import DEFAULT_SEARCH, CreationWindows, Search
-from commitsift.schemas import CATALOG, CATALOG_COLUMNS, ENRICHED_CATALOG_HEADERS
+from commitsift.schemas import CATALOG, ENRICHED_CATALOG_HEADERS
+from commitsift.session import alongside
 from commitsift.sinks.csv import catalog_headers, publish_catalog, publish_csv
-from commitsift.sinks.tables import publish_table, read_table
-from commitsift.sinks.versions import current_version
+from commitsift.sinks.tables import publish_table, read_or_seed
 from commitsift.sources.catalogs import parse_catalog_files, read_catalog, read_catalog_text
+from commitsift.sources.csv_files import QUARANTINE_COLUMNS
 from commitsift.storage import materialize
 
 
 def export(catalog: DataFrame, output_dir: str) -> DataFrame:
     """Publish a catalog as ``csv`` and as a typed ``table``; return what the CSV reads back as."""
-    publish_table(catalog, f"{output_dir}/table")
-    folder = publish_catalog(catalog, f"{output_dir}/csv")
+    with alongside(catalog.sparkSession, publish_table, catalog, f"{output_dir}/table"):
+        folder = publish_catalog(catalog, f"{output_dir}/csv")
     return read_catalog(catalog.sparkSession, folder).select(*catalog_headers(catalog))
 
 
@@ -43,8 +44,10 @@ def enrich_in_place(location: str, commits: DataFrame, cap: int | None = None) -
     return publish_csv(enriched, location, {**kept, "commit_number": count_header})
 
 
-def _publish_shards(sharded: DataFrame, location: str, headers: Mapping[str, str]) -> None:
-    in_order = sharded.repartition("shard").sortWithinPartitions("shard", "serial_no")
+def _publish_shards(
+    rows: DataFrame, shards: int, location: str, headers: Mapping[str, str]
+) -> None:
+    in_order = rows.repartitionById(shards, "shard").sortWithinPartitions("shard", "serial_no")
     publish_csv(in_order, location, headers, split_by=["shard"])
 
 
@@ -53,7 +56,7 @@ def write_equal_shards(
 ) -> DataFrame:
     """Publish a catalog as contiguous work lists of equal length, one file per ``shard=N``."""
     sharded = operators.with_equal_shards(catalog, shards)
-    _publish_shards(sharded, location, headers or catalog_headers(catalog))
+    _publish_shards(sharded, shards, location, headers or catalog_headers(catalog))
     return sharded
 
 
@@ -68,7 +71,7 @@ def write_balanced_shards(
     assigned = operators.balanced_shards(catalog, commits, shards)
     first_listings = greatest_per_group(catalog, ["repo_url"], [-catalog.serial_no])
     work_lists = first_listings.join(assigned, "repo_url")
-    _publish_shards(work_lists, location, headers or catalog_headers(catalog))
+    _publish_shards(work_lists, shards, location, headers or catalog_headers(catalog))
     return assigned
 
 
@@ -80,23 +83,26 @@ def refresh(
     initial: DataFrame | None = None,
 ) -> DataFrame:
     """Update the catalog ``table`` from ``repos``. ``initial`` seeds the table if it is new."""
-    spark = repos.sparkSession
-    is_new = initial is not None and current_version(spark, table) is None
-    stored = initial.select(CATALOG_COLUMNS) if is_new else read_table(spark, table, CATALOG)
+    stored = read_or_seed(repos.sparkSession, table, CATALOG, initial)
     windows = CreationWindows.for_run(run_date)
     return publish_table(operators.refresh(stored, repos, search, windows), table)
 
 
+def _quarantine_invalid(records: DataFrame, quarantine: str) -> None:
+    publish_table(records.where(~records.is_valid).select(QUARANTINE_COLUMNS), quarantine)
+
+
 def validate_files(catalog_files: DataFrame, quarantine: str) -> DataFrame:
     """Parse catalog files, publishing the invalid records, as written, in ``quarantine``."""
     records = parse_catalog_files(catalog_files)
-    invalid = records.where(~records.is_valid)
-    publish_table(invalid.select("file_id", "file_name", "record_no", "record"), quarantine)
+    _quarantine_invalid(records, quarantine)
     return records
 
 
 def merge_files(catalog_files: DataFrame, location: str, quarantine: str) -> DataFrame:
     """Publish the valid records of many catalog files as one CSV catalog with each URL once."""
-    merged = operators.merge_listings(validate_files(catalog_files, quarantine))
-    publish_catalog(merged, location)
+    records = parse_catalog_files(catalog_files)
+    with alongside(records.sparkSession, _quarantine_invalid, records, quarantine):
+        merged = operators.merge_listings(records)
+        publish_catalog(merged, location, is_sorted=True)
     return merged

@@ -1,5 +1,6 @@
 """Jobs that find repositories and keep their metadata current."""
 
+from contextlib import AbstractContextManager
 from datetime import date
 from urllib.parse import quote
 
@@ -16,10 +17,10 @@ from commitsift.operators.search import (
     build_catalog,
 )
 from commitsift.schemas import CATALOG_HEADERS, REPOS
-from commitsift.session import task_count
+from commitsift.session import alongside, task_count
 from commitsift.sinks.csv import publish_catalog, write_csv, write_headers_only
-from commitsift.sinks.tables import append_new, publish_table, read_table
-from commitsift.sinks.versions import current_version, new_version
+from commitsift.sinks.tables import append_new, publish_table, read_or_seed
+from commitsift.sinks.versions import new_version
 from commitsift.sources.search_pages import bad_pages, parse_pages
 
 
@@ -38,10 +39,15 @@ def discover(
 ) -> DataFrame:
     """Search ``repos`` and publish the numbered catalog as CSV, named by language and run date."""
     catalog = build_catalog(repos, search, CreationWindows.for_run(run_date), limit)
-    publish_catalog(catalog, f"{output_dir}/{run_name(search, run_date)}")
+    publish_catalog(catalog, f"{output_dir}/{run_name(search, run_date)}", is_sorted=True)
     return catalog
 
 
+def _quarantining(parsed_pages: DataFrame, quarantine: str) -> AbstractContextManager:
+    spark = parsed_pages.sparkSession
+    return alongside(spark, append_new, bad_pages(parsed_pages), quarantine, ["page_id"])
+
+
 def catalog_crawls(pages: DataFrame, output_dir: str, quarantine: str) -> DataFrame:
     """Publish one CSV catalog per crawl in ``pages``, and add its bad pages to ``quarantine``.
 
@@ -50,8 +56,8 @@ def catalog_crawls(pages: DataFrame, output_dir: str, quarantine: str) -> DataFr
     """
     spark = pages.sparkSession
     parsed = parse_pages(pages)
-    append_new(bad_pages(parsed), quarantine, ["page_id"])
-    catalogs = crawl_catalogs(parsed)
+    with _quarantining(parsed, quarantine):
+        catalogs = crawl_catalogs(parsed)
     order = ["crawl_id", "serial_no"]
     in_order = catalogs.repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order)
     crawls, fruitful = (rows.select("crawl_id").distinct() for rows in (pages, catalogs))
@@ -68,9 +74,7 @@ def upsert_repos(
 
     The stored ``outcome`` tells what the latest merge did to each row.
     """
-    spark = pages.sparkSession
-    is_new = initial is not None and current_version(spark, table) is None
-    stored = initial if is_new else read_table(spark, table, REPOS)
+    stored = read_or_seed(pages.sparkSession, table, REPOS, initial)
     parsed = parse_pages(pages)
-    append_new(bad_pages(parsed), quarantine, ["page_id"])
-    return publish_table(merge_into_snapshot(stored, parsed), table)
+    with _quarantining(parsed, quarantine):
+        return publish_table(merge_into_snapshot(stored, parsed), table)

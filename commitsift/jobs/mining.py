@@ -16,10 +16,11 @@ from commitsift.operators.results import drop_seen
 from commitsift.operators.source_code import matched_sources, usable_pairs
 from commitsift.reports.patterns import review_sample
 from commitsift.schemas import CATALOG_COLUMNS, FILE_KEY, HASH_FIRST_KEY
-from commitsift.session import task_count
+from commitsift.session import alongside, task_count
 from commitsift.sinks.csv import publish_csv, publish_results
 from commitsift.sinks.tables import append_new, publish_table
 from commitsift.sources.catalogs import catalog_cells
+from commitsift.sources.csv_files import QUARANTINE_COLUMNS
 from commitsift.sources.patterns import load_pattern_files, parse_pattern_files
 from commitsift.sources.results import good_result_records
 from commitsift.sources.tables import require_schema
@@ -65,13 +66,29 @@ def mine(
     found = match_records(commits, patterns, catalog, gate).withColumn("run_date", F.lit(run_date))
     table = store_matches(found, f"{output_dir}/matches")
     stored = table.where(F.col("run_date") == run_date).drop("run_date")
-    publish_results(stored, f"{output_dir}/result_{run_date:{RUN_DATE_FORMAT}}")
+    csv_location = f"{output_dir}/result_{run_date:{RUN_DATE_FORMAT}}"
     counts = dict.fromkeys(patterns.names, 0)
-    counts.update(stored.groupBy("pattern_set").count().collect())
+    with alongside(commits.sparkSession, publish_results, stored, csv_location):
+        counts.update(stored.groupBy("pattern_set").count().collect())
     logger.info("Matches per pattern set: %s", counts)
     return MiningRun(stored, counts)
 
 
+def _report_skipped_patterns(pattern_files: DataFrame, table: str) -> None:
+    is_unusable = F.col("pattern_status").isin("empty", "malformed")
+    skipped = publish_table(parse_pattern_files(pattern_files).where(is_unusable), table)
+    for row in skipped.collect():
+        place = f"{row.file_name}, record {row.record_no}"
+        logger.warning("Skipping %s pattern %r (%s)", row.pattern_status, row.pattern, place)
+
+
+def _report_skipped_listings(listings: DataFrame, table: str) -> None:
+    short = listings.where(F.col("repo_url").isNull())
+    skipped = publish_table(short.select(QUARANTINE_COLUMNS), table)
+    if count := skipped.count():
+        logger.warning("Skipping %d catalog records that have no URL cell", count)
+
+
 def mine_from_lists(
     catalog_files: DataFrame,
     pattern_files: DataFrame,
@@ -84,22 +101,13 @@ def mine_from_lists(
     Publishes the tables ``skipped_patterns``, ``skipped_listings`` and ``matches``.
     """
     patterns = load_pattern_files(pattern_files)
-    unusable = parse_pattern_files(pattern_files).where(
-        F.col("pattern_status").isin("empty", "malformed")
-    )
-    for row in publish_table(unusable, f"{output_dir}/skipped_patterns").collect():
-        place = f"{row.file_name}, record {row.record_no}"
-        logger.warning("Skipping %s pattern %r (%s)", row.pattern_status, row.pattern, place)
-
+    _report_skipped_patterns(pattern_files, f"{output_dir}/skipped_patterns")
     repo_url = F.get("cells", CATALOG_COLUMNS.index("repo_url"))
-    records = catalog_cells(catalog_files).withColumn("repo_url", repo_url)
-    short = records.where(repo_url.isNull()).select("file_id", "file_name", "record_no", "record")
-    skipped = publish_table(short, f"{output_dir}/skipped_listings").count()
-    if skipped:
-        logger.warning("Skipping %d catalog records that have no URL cell", skipped)
-
-    found = match_records(commits, patterns, records, gate)
-    return publish_table(found, f"{output_dir}/matches", ["pattern_set"])
+    listings = catalog_cells(catalog_files).withColumn("repo_url", repo_url)
+    spark = commits.sparkSession
+    with alongside(spark, _report_skipped_listings, listings, f"{output_dir}/skipped_listings"):
+        found = match_records(commits, patterns, listings, gate)
+        return publish_table(found, f"{output_dir}/matches", ["pattern_set"])
 
 
 def mine_unseen(
@@ -125,8 +133,8 @@ def append_daily_runs(
     """Store each match under the UTC day on which its commit was scanned; return the table."""
     found = match_records(commits, patterns, gate=gate, run_date=utc_day("ingested_at"))
     # Ranges give a quiet day a single file and still spread a busy day over many tasks.
-    tasks = task_count(commits.sparkSession)
-    return store_matches(found.repartitionByRange(tasks, *_RUN_PARTITIONS, "commit_hash"), table)
+    tasks, order = task_count(commits.sparkSession), [*_RUN_PARTITIONS, *HASH_FIRST_KEY]
+    return store_matches(found.repartitionByRange(tasks, *order), table)
 
 
 def load_commits(delivery: DataFrame, output_dir: str) -> DataFrame:
@@ -154,8 +162,8 @@ def export_source_pairs(
     """Publish the matches' code before and after as ``pairs``, and the files ``skipped``."""
     sources = materialize(matched_sources(commits, patterns, file_versions, gate))
     skipped = sources.dropna(subset="skip_reason").select(*FILE_KEY, "skip_reason")
-    publish_table(skipped, f"{output_dir}/skipped")
-    return publish_table(usable_pairs(sources), f"{output_dir}/pairs")
+    with alongside(commits.sparkSession, publish_table, skipped, f"{output_dir}/skipped"):
+        return publish_table(usable_pairs(sources), f"{output_dir}/pairs")
 
 
 def write_review_sheet(

@@ -6,20 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitsift import storage
+from commitsift.frames import evaluate_once
 from commitsift.functions import csv, urls
 from commitsift.functions.dates import RUN_TIME_FORMAT
 from commitsift.operators import results
 from commitsift.operators.mining import commit_records
-from commitsift.schemas import MATCH_KEY, RESULT_HEADERS
+from commitsift.schemas import MATCH_COLUMNS, MATCH_KEY, RESULT_HEADERS
+from commitsift.session import alongside
 from commitsift.sinks.csv import DEFAULT_SIZE_CAP, publish_size_capped
 from commitsift.sinks.tables import publish_table, upsert
-from commitsift.sources.csv_files import read_csv_files, split_records
-from commitsift.sources.results import (
-    bad_records,
-    good_result_records,
-    is_good_record,
-    parse_result_files,
-)
+from commitsift.sources.csv_files import QUARANTINE_COLUMNS, read_csv_files, read_input_folder
+from commitsift.sources.results import good_result_records, is_good_record, parse_result_files
 
 
 def consolidate(
@@ -31,20 +28,17 @@ def consolidate(
     to the table ``quarantine_yyyyMMddHHmmss``.
     """
     stamp = f"{run_time:{RUN_TIME_FORMAT}}"
-    records = parse_result_files(result_files)
-    publish_table(bad_records(records), f"{output_dir}/quarantine_{stamp}")
-    merged = storage.materialize(results.distinct_results(records.where(is_good_record())))
-    publish_size_capped(merged, f"{output_dir}/merged_{stamp}", size_cap, ["pattern_set"])
+    # Bad records keep their origin and so stay distinct, which lets one pass serve both outputs.
+    origin = [F.when(~is_good_record(), F.col(name)).alias(name) for name in QUARANTINE_COLUMNS]
+    records = parse_result_files(result_files).select(*MATCH_COLUMNS, *origin)
+    records = storage.materialize(records.distinct())
+    merged = records.where(F.col("record").isNull()).select(MATCH_COLUMNS)
+    bad = records.where(F.col("record").isNotNull()).select(QUARANTINE_COLUMNS)
+    with alongside(records.sparkSession, publish_table, bad, f"{output_dir}/quarantine_{stamp}"):
+        publish_size_capped(merged, f"{output_dir}/merged_{stamp}", size_cap, ["pattern_set"])
     return merged
 
 
-def read_raw_folder(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame:
-    """The files of ``raw_dir``, provided that a rerun would not find ``output_dir`` among them."""
-    if storage.is_within(spark, output_dir, raw_dir):
-        raise ValueError(f"The output {output_dir} must lie outside the input {raw_dir}")
-    return read_csv_files(spark, raw_dir)
-
-
 def consolidate_folder(
     spark: SparkSession,
     raw_dir: str,
@@ -53,7 +47,8 @@ def consolidate_folder(
     size_cap: int = DEFAULT_SIZE_CAP,
 ) -> DataFrame:
     """Consolidate every CSV file at or below ``raw_dir``, which is left as it is."""
-    return consolidate(read_raw_folder(spark, raw_dir, output_dir), output_dir, run_time, size_cap)
+    files = read_input_folder(spark, raw_dir, output_dir)
+    return consolidate(files, output_dir, run_time, size_cap)
 
 
 def merge_per_file(result_files: DataFrame, table: str) -> DataFrame:
@@ -76,8 +71,10 @@ def export_commits(
     """
     folder = publish_size_capped(storage.materialize(commit_records(commits)), location, size_cap)
     files = read_csv_files(commits.sparkSession, folder)
-    link = csv.cell("cells", list(RESULT_HEADERS).index("commit_url"))
-    return split_records(files, keep=lambda _, index: index > 0).select(
+    records = files.select("path", F.posexplode(csv.records("content")).alias("index", "record"))
+    link_cell = csv.cell(csv.cells(F.col("record")), list(RESULT_HEADERS).index("commit_url"))
+    link = F.col("link")
+    return evaluate_once(records.where(F.col("index") > 0), link=link_cell).select(
         urls.linked_repo_url(link).alias("repo_url"),
         urls.linked_commit_hash(link).alias("commit_hash"),
         (F.octet_length("record") + 1).cast("bigint").alias("record_bytes"),

@@ -1,7 +1,9 @@
 """The whole study for one language: discover, count commits, shard, mine and consolidate."""
 
 import logging
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,12 +18,16 @@ from commitsift.operators.ordering import greatest_per_group
 from commitsift.operators.search import CreationWindows, Search, build_catalog
 from commitsift.operators.skew import lookup
 from commitsift.schemas import CATALOG, MATCHES
+from commitsift.session import alongside
 from commitsift.sinks.csv import DEFAULT_SIZE_CAP, publish_catalog, publish_size_capped
 from commitsift.sinks.tables import publish_table, read_table
 from commitsift.sinks.versions import current_version
 
 logger = logging.getLogger(__name__)
 
+_ENRICHED = f"{CATALOG}, commit_number bigint"
+_BY_SET = ["pattern_set"]
+
 
 class Study(NamedTuple):
     """The matches, each with its repository's catalog figures, and the rows of each stage."""
@@ -50,30 +56,34 @@ def run_study(
     spark = repos.sparkSession
     root = f"{output_dir}/{run_name(search, run_date)}"
 
-    def is_due(output: str) -> bool:
-        return current_version(spark, f"{root}/{output}") is None
+    def stage(output: str, publish: Callable[[str], object]) -> str:
+        location = f"{root}/{output}"
+        if current_version(spark, location) is None:
+            publish(location)
+        return location
+
+    def discover(location: str) -> None:
+        publish_table(build_catalog(repos, search, CreationWindows.for_run(run_date)), location)
 
-    if is_due("discovered"):
-        windows = CreationWindows.for_run(run_date)
-        publish_table(build_catalog(repos, search, windows), f"{root}/discovered")
-    discovered = read_table(spark, f"{root}/discovered", CATALOG)
+    discovered = read_table(spark, stage("discovered", discover), CATALOG)
 
-    if is_due("enriched"):
-        publish_table(with_commit_counts(discovered, commits), f"{root}/enriched")
-    catalog = read_table(spark, f"{root}/enriched", f"{CATALOG}, commit_number bigint")
-    if is_due("catalog"):
-        publish_catalog(catalog, f"{root}/catalog")
+    def enrich(location: str) -> None:
+        publish_table(with_commit_counts(discovered, commits), location)
 
-    if is_due("shards"):
-        write_equal_shards(catalog, shards, f"{root}/shards")
+    def prepare_work_lists() -> None:
+        catalog = read_table(spark, stage("enriched", enrich), _ENRICHED)
+        stage("catalog", partial(publish_catalog, catalog))
+        stage("shards", partial(write_equal_shards, catalog, shards))
 
-    if is_due("matches"):
-        found = match_records(commits, patterns, catalog, gate)
-        publish_table(found, f"{root}/matches", ["pattern_set"])
-    matches = read_table(spark, f"{root}/matches", MATCHES)
+    def mine(location: str) -> None:
+        publish_table(match_records(commits, patterns, discovered, gate), location, _BY_SET)
 
-    if is_due("consolidated"):
-        publish_size_capped(matches, f"{root}/consolidated", size_cap, ["pattern_set"])
+    # Mining needs only the discovered URLs, so it does not wait for the counts and the shards.
+    with alongside(spark, prepare_work_lists):
+        matches = read_table(spark, stage("matches", mine), MATCHES)
+        consolidate = partial(publish_size_capped, matches, size_cap=size_cap, split_by=_BY_SET)
+        stage("consolidated", consolidate)
+    catalog = read_table(spark, f"{root}/enriched", _ENRICHED)
 
     # Enriching and sharding keep every listing, and the matches are distinct to begin with.
     listings, records = catalog.count(), matches.count()

@@ -1,6 +1,7 @@
 """Sorting performance matches into the kinds of optimisation named in hand reviews."""
 
 import logging
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -9,15 +10,14 @@ from pyspark.ml.feature import IndexToString
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitsift.frames import collect_settings, evaluate_once
+from commitsift.frames import collect_settings
 from commitsift.functions.patterns import PatternSets
 from commitsift.learning.performance import is_held_out
-from commitsift.learning.tokens import commit_tokens, with_features
-from commitsift.operators.mining import DEFAULT_GATE, CommitGate, is_performance_match
-from commitsift.operators.reviews import categories
+from commitsift.learning.tokens import commit_tokens, paths_only, saving, with_features
+from commitsift.operators.mining import DEFAULT_GATE, CommitGate, performance_matches
+from commitsift.operators.reviews import categories, reviewed_commits
 from commitsift.schemas import COMMIT_KEY, HASH_FIRST_KEY
-from commitsift.sinks.versions import new_version
-from commitsift.storage import materialize
+from commitsift.storage import checkpoint, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -53,35 +53,26 @@ def categorize_matches(
     gate: CommitGate = DEFAULT_GATE,
 ) -> Categorization:
     """Learn from categorised commits, matches or not, save the model and label every match."""
-    paths_only = F.arrays_zip(F.col("files.path").alias("path")).alias("files")
-    unique = commits.select(*COMMIT_KEY, "message", paths_only).dropDuplicates(HASH_FIRST_KEY)
-    labelled = unique.join(categories(reviews), HASH_FIRST_KEY, "left")
-    is_reviewed = F.col("reviewed_category").isNotNull()
-    rows = materialize(
-        evaluate_once(labelled, is_match=is_performance_match(patterns, gate))
-        .where(F.col("is_match") | is_reviewed)
-        .select(
-            *COMMIT_KEY,
-            is_held_out().alias("held_out"),
-            "reviewed_category",
-            "is_match",
-            commit_tokens().alias("tokens"),
-        )
-    )
-    model = _fit(rows.where(is_reviewed & ~F.col("held_out")))
+    labels, tokens = categories(reviews), commit_tokens().alias("tokens")
+    reviewed = reviewed_commits(commits.where(~is_held_out()), reviews, "message", paths_only())
+    examples = reviewed.join(labels, HASH_FIRST_KEY).select("reviewed_category", tokens)
+    model = _fit(checkpoint(examples))
+
+    matches = performance_matches(commits, patterns, tokens, gate=gate)
     if model is None:
-        predicted = rows.withColumn("predicted_category", F.lit(None).cast("string"))
+        predicted = matches.withColumn("predicted_category", F.lit(None).cast("string"))
     else:
-        with new_version(commits.sparkSession, model_dir) as folder:
-            model.save(folder)
-        predicted = model.transform(with_features(rows))
-    result = predicted.where("is_match").select(
-        *COMMIT_KEY, "held_out", "reviewed_category", "predicted_category"
-    )
+        predicted = model.transform(with_features(matches))
+    labelled = predicted.join(labels, HASH_FIRST_KEY, "left")
+    held_out = is_held_out().alias("held_out")
+    with saving(commits.sparkSession, model, model_dir) if model else nullcontext():
+        result = materialize(
+            labelled.select(*COMMIT_KEY, held_out, "reviewed_category", "predicted_category")
+        )
 
     is_right = F.col("predicted_category").eqNullSafe(F.col("reviewed_category"))
-    tested = result.where(is_reviewed & F.col("held_out")).groupBy("reviewed_category")
-    shares = tested.agg(F.avg(is_right.cast("int")))
+    tested = result.where("held_out").dropna(subset="reviewed_category")
+    shares = tested.groupBy("reviewed_category").agg(F.avg(is_right.cast("int")))
     accuracy = dict(sorted(collect_settings(shares, MAX_CATEGORIES, "categories")))
     logger.info("Category model: held-out accuracy %s", accuracy)
     return Categorization(result, accuracy)

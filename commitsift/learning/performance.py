@@ -7,10 +7,17 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commitsift.learning.tokens import commit_tokens, fit_scorer, held_out_auc, with_score
-from commitsift.operators.reviews import verdicts
+from commitsift.learning.tokens import (
+    commit_tokens,
+    fit_scorer,
+    held_out_auc,
+    paths_only,
+    saving,
+    with_score,
+)
+from commitsift.operators.reviews import reviewed_commits, verdicts
 from commitsift.schemas import COMMIT_KEY, HASH_FIRST_KEY
-from commitsift.sinks.versions import new_version, resolve
+from commitsift.sinks.versions import resolve
 from commitsift.storage import materialize
 
 logger = logging.getLogger(__name__)
@@ -28,26 +35,30 @@ def is_held_out() -> Column:
     return F.left("commit_hash", F.lit(1)).isin(*"0123")
 
 
-def _tokenized(commits: DataFrame) -> DataFrame:
-    tokens = commit_tokens().alias("tokens")
-    return commits.select(*COMMIT_KEY, tokens).dropDuplicates(HASH_FIRST_KEY)
+def _score_all(commits: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Commits are scored where they are read, so only keys and scores are shuffled."""
+    tokenized = commits.select(*COMMIT_KEY, commit_tokens().alias("tokens"))
+    return with_score(tokenized, model).dropDuplicates(HASH_FIRST_KEY)
 
 
 def classify_commits(commits: DataFrame, reviews: DataFrame, model_dir: str) -> Scoring:
     """Learn from the hand verdicts, save the model, and score every commit."""
-    labelled = _tokenized(commits).join(verdicts(reviews), HASH_FIRST_KEY, "left")
-    held_out = is_held_out().alias("held_out")
-    rows = materialize(labelled.select(*COMMIT_KEY, held_out, "verdict", "tokens"))
-    model = fit_scorer(rows, "verdict", regularization=0.002)
-    with new_version(commits.sparkSession, model_dir) as folder:
-        model.save(folder)
-    scores = with_score(rows, model)
-    auc = held_out_auc(scores, "verdict")
+    held_out, labels = is_held_out().alias("held_out"), verdicts(reviews)
+    reviewed = reviewed_commits(commits, reviews, "message", paths_only())
+    examples = materialize(
+        reviewed.join(labels, HASH_FIRST_KEY).select(
+            held_out, "verdict", commit_tokens().alias("tokens")
+        )
+    )
+    model = fit_scorer(examples, "verdict", regularization=0.002)
+    with saving(commits.sparkSession, model, model_dir):
+        auc = held_out_auc(with_score(examples, model), "verdict")
     logger.info("Performance classifier: held-out AUC %s", auc)
-    return Scoring(scores, auc)
+    scores = _score_all(commits, model).join(labels, HASH_FIRST_KEY, "left")
+    return Scoring(scores.select(*COMMIT_KEY, held_out, "verdict", "score"), auc)
 
 
 def score_commits(commits: DataFrame, model_dir: str) -> DataFrame:
     """Score commits with the model that :func:`classify_commits` saved."""
-    model = LogisticRegressionModel.load(resolve(commits.sparkSession, model_dir))
-    return with_score(_tokenized(commits), model)
+    folder = resolve(commits.sparkSession, model_dir)
+    return _score_all(commits, LogisticRegressionModel.load(folder))

@@ -9,14 +9,20 @@ from commitsift.functions import text
 from commitsift.functions.dates import utc_day
 from commitsift.functions.patterns import PatternSets
 from commitsift.learning.performance import Scoring
-from commitsift.learning.tokens import fit_scorer, held_out_auc, magnitude, token, with_score
+from commitsift.learning.tokens import (
+    fit_scorer,
+    held_out_auc,
+    magnitude,
+    saving,
+    token,
+    with_score,
+)
 from commitsift.operators.mining import DEFAULT_GATE, CommitGate, is_performance_match
 from commitsift.operators.ordering import with_position
 from commitsift.operators.search import CATALOG_NAMES
 from commitsift.operators.skew import lookup
 from commitsift.schemas import CATALOG_HEADERS
 from commitsift.sinks.csv import publish_csv
-from commitsift.sinks.versions import new_version
 from commitsift.storage import materialize
 
 logger = logging.getLogger(__name__)
@@ -57,15 +63,11 @@ def predict_yield(
         )
     )
     model = fit_scorer(rows, "has_match", regularization=0.05)
-    with new_version(repos.sparkSession, f"{output_dir}/model") as folder:
-        model.save(folder)
     scored = with_score(rows, model)
-
-    unscanned = scored.where(F.col("has_match").isNull()).withColumnsRenamed(CATALOG_NAMES)
-    work_list = with_position(unscanned, "serial_no", [F.desc("score"), "repo_id"])
-    headers = {**CATALOG_HEADERS, "score": "Score"}
-    publish_csv(work_list.orderBy("serial_no"), f"{output_dir}/work_list", headers)
-
-    auc = held_out_auc(scored, "has_match")
+    with saving(repos.sparkSession, model, f"{output_dir}/model"):
+        unscanned = scored.where(F.col("has_match").isNull()).withColumnsRenamed(CATALOG_NAMES)
+        work_list = with_position(unscanned, "serial_no", [F.desc("score"), "repo_id"])
+        publish_csv(work_list, f"{output_dir}/work_list", {**CATALOG_HEADERS, "score": "Score"})
+        auc = held_out_auc(scored, "has_match")
     logger.info("Repository yield model: held-out AUC %s", auc)
     return Scoring(scored.select("repo_id", "held_out", "has_match", "score"), auc)

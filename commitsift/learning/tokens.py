@@ -4,14 +4,19 @@ Tokens are hashed into a vector of fixed length, so a model's size does not grow
 no vocabulary has to be saved with it.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import MLWritable
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitsift.frames import literal_frame
 from commitsift.functions import changes, text
+from commitsift.session import alongside
+from commitsift.sinks.versions import new_version
 from commitsift.storage import checkpoint
 
 HASHED_FEATURES = 1 << 16
@@ -31,6 +36,11 @@ def magnitude(count: Column, base: float = 2.0) -> Column:
     return F.floor(F.log(base, count.cast("double") + 1))
 
 
+def paths_only() -> Column:
+    """The ``files`` column cut down to what :func:`commit_tokens` reads."""
+    return F.arrays_zip(F.col("files.path").alias("path")).alias("files")
+
+
 def commit_tokens() -> Column:
     """A commit's message words, file suffixes and rough number of files."""
     suffixes = F.transform("files.path", lambda path: token("suffix", changes.suffix(path)))
@@ -49,6 +59,16 @@ def with_features(rows: DataFrame) -> DataFrame:
     return hashing.transform(rows)
 
 
+def saving(spark: SparkSession, model: MLWritable, location: str) -> AbstractContextManager:
+    """Publish a model as the new version of ``location`` while the block goes on to use it."""
+
+    def save() -> None:
+        with new_version(spark, location) as folder:
+            model.save(folder)
+
+    return alongside(spark, save)
+
+
 def fit_scorer(rows: DataFrame, label: str, regularization: float) -> LogisticRegressionModel:
     """Fit a logistic regression on the rows that have a ``label`` and are not ``held_out``.
 

@@ -10,12 +10,7 @@ from pyspark.sql import functions as F
 
 from commitsift.functions import text
 from commitsift.functions.patterns import PatternSets
-from commitsift.operators.mining import (
-    DEFAULT_GATE,
-    CommitGate,
-    distinct_commits,
-    is_performance_match,
-)
+from commitsift.operators.mining import DEFAULT_GATE, CommitGate, performance_matches
 from commitsift.operators.ordering import top_per_group
 from commitsift.schemas import COMMIT_KEY
 from commitsift.storage import checkpoint
@@ -74,7 +69,7 @@ def cluster_matches(
     gate: CommitGate = DEFAULT_GATE,
 ) -> Clustering:
     """Run k-means on the word sets, as unit vectors, of the performance matches that have words."""
-    matched = distinct_commits(commits.where(is_performance_match(patterns, gate)), "message")
+    matched = performance_matches(commits, patterns, "message", gate=gate)
     worded = matched.select(*COMMIT_KEY, text.word_set("message").alias("words"))
     vectors = checkpoint(_unit_vectors(worded)).where(F.array_size("words") > 0)
     if vectors.isEmpty():

@@ -63,7 +63,7 @@ def _require_shards(shards: int) -> None:
 
 
 def with_equal_shards(catalog: DataFrame, shards: int) -> DataFrame:
-    """Add ``list_position`` and cut the list into contiguous shards that differ by at most a row."""
+    """Add ``list_position`` and cut the list into contiguous shards of nearly equal length."""
     _require_shards(shards)
     numbered = with_position(catalog, "list_position", ["serial_no"])
     scaled = (F.col("list_position") - 1) * shards
@@ -134,7 +134,7 @@ def refresh(
 
 
 def merge_listings(records: DataFrame) -> DataFrame:
-    """Fold parsed catalog records into one list with each URL once, numbered by stars.
+    """Fold parsed catalog records into one list with each URL once, sorted and numbered by stars.
 
     A URL's newest valid record wins, and ``listed_in`` counts the files that list it.
     """

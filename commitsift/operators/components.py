@@ -8,7 +8,8 @@ however large a component is, and the number of levels is logarithmic.
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,29 +18,31 @@ from commitsift.frames import map_partition_rows
 from commitsift.operators.skew import lookup
 from commitsift.storage import checkpoint, materialize
 
-EDGES_PER_BLOCK = 250_000
+EDGES_PER_BLOCK = 100_000
 
 
-def _label_block(edges: Iterable[tuple[str, str, str]]) -> Iterator[tuple[str, str, str]]:
-    """Union-find: each node of the block with the smallest node it is connected to."""
+def _smallest_connected(edges: Iterable[tuple[str, str]]) -> Iterator[tuple[str, str]]:
+    """Union-find: each node of the edges with the smallest node it is connected to."""
     parents = {}
 
-    def find(node: tuple[str, str]) -> tuple[str, str]:
+    def find(node: str) -> str:
         while (parent := parents.setdefault(node, node)) != node:
             parents[node] = parents[parent]
             node = parent
         return node
 
-    for scope, one, other in edges:
-        low, high = sorted((find((scope, one)), find((scope, other))))
+    for one, other in edges:
+        low, high = sorted((find(one), find(other)))
         parents[high] = low
-    return ((*node, find(node)[1]) for node in parents)
+    return ((node, find(node)) for node in parents)
 
 
 def _components(edges: DataFrame, block_size: int, level: int) -> DataFrame:
     def label_blocks(rows: Iterator[tuple]) -> Iterator[tuple]:
         for block in batched(rows, block_size):
-            yield from _label_block(block)
+            for scope, within in groupby(block, itemgetter(0)):
+                labels = _smallest_connected(edge[1:] for edge in within)
+                yield from ((scope, *label) for label in labels)
 
     edges = checkpoint(edges.where(F.col("one") != F.col("other")).distinct())
     blocks = max(1, math.ceil(edges.count() / block_size))

@@ -27,7 +27,7 @@ from commitsift.schemas import COMMIT_KEY, HASH_FIRST_KEY
 from commitsift.session import task_count
 from commitsift.storage import checkpoint, materialize
 
-COMMITS_PER_BLOCK = 200_000
+COMMITS_PER_BLOCK = 100_000
 
 # An anchor with more terms than this is not substituted but waits for the next level, which keeps
 # rows small where a history is very wide.
@@ -53,7 +53,7 @@ def _parents_first(given: dict[str, list[tuple]]) -> Iterator[str]:
 
 
 def _contract(given: dict[str, list[tuple]], is_complete: bool) -> Iterator[tuple]:
-    """Rewrite the term rows of one block. If it is a complete history, other anchors are unknown."""
+    """Rewrite one block's term rows. If it is a complete history, other anchors are unknown."""
     solved: dict[str, Terms] = {}
     for commit_hash in _parents_first(given):
         longest: Terms = {}
@@ -73,10 +73,10 @@ def _contract_blocks(
     """From commits with arrays of ``terms`` to one row per term that is left after contraction."""
 
     def contract_all(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for _, history in groupby(rows, itemgetter(0)):
-            commits = ((name, list(terms)) for name, terms in groupby(history, itemgetter(1)))
-            for block in batched(commits, block_size):
-                yield from _contract(dict(block), is_complete)
+        commits = ((*key, list(terms)) for key, terms in groupby(rows, itemgetter(0, 1)))
+        for block in batched(commits, block_size):
+            for _, history in groupby(block, itemgetter(0)):
+                yield from _contract({name: terms for _, name, terms in history}, is_complete)
 
     order = [F.xxhash64("repo_url"), "repo_url", locality, "commit_hash"]
     arranged = graph.repartitionByRange(partitions, *order).sortWithinPartitions(*order)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from commitsift.functions import changes, urls
 from commitsift.functions.patterns import PERFORMANCE_SET, PatternSets
-from commitsift.operators.skew import lookup
+from commitsift.operators.skew import first_copies, lookup
 from commitsift.schemas import COMMIT_KEY, FIGURES, MATCH_COLUMNS, MATCH_KEY
 
 # File endings of C, C++ and CUDA sources.
@@ -73,7 +73,7 @@ def matches(
     """
     matched_set = F.explode(patterns.matched_sets()).alias("pattern_set")
     found = commits.where(gate.admits()).select(*COMMIT_KEY, matched_set, *columns)
-    return found.dropDuplicates(MATCH_KEY) if found.isStreaming else found.distinct()
+    return first_copies(found, MATCH_KEY) if found.isStreaming else found.distinct()
 
 
 def is_performance_match(patterns: PatternSets, gate: CommitGate = DEFAULT_GATE) -> Column:
@@ -81,6 +81,17 @@ def is_performance_match(patterns: PatternSets, gate: CommitGate = DEFAULT_GATE)
     return F.coalesce(gate.admits() & patterns.matches(PERFORMANCE_SET), F.lit(False))
 
 
+def performance_matches(
+    commits: DataFrame,
+    patterns: PatternSets,
+    *columns: Column | str,
+    gate: CommitGate = DEFAULT_GATE,
+) -> DataFrame:
+    """The commit key and ``columns`` of each candidate that matches the performance set."""
+    only_performance = PatternSets(patterns.members(PERFORMANCE_SET))
+    return matches(commits, only_performance, *columns, gate=gate).drop("pattern_set")
+
+
 def listed_urls(catalog: DataFrame) -> DataFrame:
     """The distinct non-null ``repo_url`` values of a catalog."""
     return catalog.select("repo_url").dropna().distinct()

@@ -84,7 +84,10 @@ def with_running_totals(
 def with_position(
     rows: DataFrame, name: str, order_by: Order, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Number the rows from 1 without gaps, restarting for each ``within`` group."""
+    """Number the rows from 1 without gaps, restarting for each ``within`` group.
+
+    Without groups, the result is also sorted by that number.
+    """
     if within:
         return with_running_totals(rows, {name: F.lit(1)}, order_by, within)
     sliced = checkpoint(

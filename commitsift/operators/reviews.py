@@ -1,16 +1,25 @@
 """Settling the several hand reviews of a commit into one label."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commitsift.schemas import COMMIT_KEY
+from commitsift.schemas import COMMIT_KEY, HASH_FIRST_KEY
+
+
+def reviewed_commits(commits: DataFrame, reviews: DataFrame, *columns: Column | str) -> DataFrame:
+    """The commit key and ``columns`` of each commit that has a review.
+
+    If the reviews are small enough to broadcast, the planner applies them directly to the scan.
+    """
+    unique = commits.select(*COMMIT_KEY, *columns).dropDuplicates(HASH_FIRST_KEY)
+    return unique.join(reviews.select(HASH_FIRST_KEY).distinct(), HASH_FIRST_KEY, "left_semi")
 
 
 def verdicts(reviews: DataFrame) -> DataFrame:
     """The majority ``verdict`` on whether a commit is performance work. Ties give no row."""
     vote = F.col("is_performance")
     return (
-        reviews.groupBy(*COMMIT_KEY)
+        reviews.groupBy(*HASH_FIRST_KEY)
         .agg((F.count_if(vote) - F.count_if(~vote)).alias("margin"))
         .where(F.col("margin") != 0)
         .select(*COMMIT_KEY, (F.col("margin") > 0).alias("verdict"))
@@ -24,6 +33,6 @@ def categories(reviews: DataFrame) -> DataFrame:
         reviews.dropna(subset="category")
         .groupBy(*COMMIT_KEY, "category")
         .count()
-        .groupBy(*COMMIT_KEY)
+        .groupBy(*HASH_FIRST_KEY)
         .agg(most_votes.alias("reviewed_category"))
     )

@@ -198,7 +198,7 @@ def number_hits(
 def build_catalog(
     repos: DataFrame, search: Search, windows: CreationWindows, limit: ResultLimit = NO_LIMIT
 ) -> DataFrame:
-    """The catalog that a search gives, with each row's ``window_start``."""
+    """The catalog that a search gives, in serial order, with each row's ``window_start``."""
     return number_hits(repos, search, windows, limit).select(*CATALOG_COLUMNS, "window_start")
 
 

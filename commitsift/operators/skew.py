@@ -5,8 +5,9 @@ when both sides of a join come straight from a shuffle, which rules out joins to
 those joins are salted here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,3 +61,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64("*"), pieces))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*on, _SALT], how).drop(_SALT)
+
+
+def first_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Pass on the first row of each ``key`` that a stream ever delivers.
+
+    Unlike its batch form, a stream's ``dropDuplicates`` removes nothing before it shuffles, so a
+    flood of copies would land on one task. Copies are therefore dropped batch by batch first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("_row", pa.arange(0, batch.num_rows))
+            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))

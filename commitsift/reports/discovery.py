@@ -2,11 +2,11 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitsift.functions.logic import all_of
-from commitsift.operators.ordering import greatest_per_group, with_position
+from commitsift.operators.ordering import greatest_per_group, with_position, with_running_totals
 from commitsift.operators.search import PAGE_SIZE, CreationWindows, Search, most_starred
 from commitsift.operators.skew import lookup
 from commitsift.sources.catalogs import file_run_date, parse_catalog_files
@@ -35,19 +35,14 @@ def filter_funnel(repos: DataFrame, search: Search, windows: CreationWindows) ->
 def crawl_plan(repos: DataFrame, search: Search, windows: CreationWindows) -> DataFrame:
     """Every creation window with the hits and pages it would return and its first serial number."""
     hits = windows.assign(repos.where(search.condition())).groupBy("window_start").count()
-    # The calendar bounds this window: there are about 24 rows per year.
-    earlier = Window.orderBy("window_no").rowsBetween(Window.unboundedPreceding, -1)
-    calendar = windows.frame(repos.sparkSession)
-    return (
-        calendar.join(hits, "window_start", "left")
-        .withColumn("repos", F.coalesce("count", F.lit(0)))
-        .select(
-            *calendar.columns,
-            F.concat_ws("..", "window_start", "window_end").alias("created_range"),
-            "repos",
-            F.greatest(F.ceil(F.col("repos") / PAGE_SIZE), F.lit(1)).alias("pages"),
-            (F.coalesce(F.sum("repos").over(earlier), F.lit(0)) + 1).alias("first_serial_no"),
-        )
+    calendar, count = windows.frame(repos.sparkSession), F.col("count")
+    counted = calendar.join(hits, "window_start", "left").fillna(0, "count")
+    return with_running_totals(counted, {"hits_so_far": count}, ["window_no"]).select(
+        *calendar.columns,
+        F.concat_ws("..", "window_start", "window_end").alias("created_range"),
+        count.alias("repos"),
+        F.greatest(F.ceil(count / PAGE_SIZE), F.lit(1)).alias("pages"),
+        (F.col("hits_so_far") - count + 1).alias("first_serial_no"),
     )
 
 

@@ -9,8 +9,8 @@ from commitsift.operators.components import connected_components
 from commitsift.operators.mining import (
     DEFAULT_GATE,
     CommitGate,
-    distinct_commits,
     is_performance_match,
+    performance_matches,
 )
 from commitsift.operators.ordering import top_per_group
 from commitsift.operators.skew import lookup
@@ -55,9 +55,9 @@ def matches_by_lineage(
 ) -> DataFrame:
     """Performance matches per file, counted across all the names that the file has had."""
     lineages = file_lineages(commits)
-    touched = distinct_commits(
-        commits.where(is_performance_match(patterns, gate)),
-        F.explode(F.array_compact("files.path")).alias("path"),
+    paths = F.array_compact("files.path").alias("paths")
+    touched = performance_matches(commits, patterns, paths, gate=gate).select(
+        *COMMIT_KEY, F.explode("paths").alias("path")
     )
     matched = (
         lookup(touched, lineages, ["repo_url", "path"], "left")

@@ -22,7 +22,7 @@ from commitsift.operators.mining import (
     set_hits,
 )
 from commitsift.operators.ordering import top_per_group
-from commitsift.operators.reviews import verdicts
+from commitsift.operators.reviews import reviewed_commits, verdicts
 from commitsift.schemas import COMMIT_KEY, HASH_FIRST_KEY, MATCH_KEY
 from commitsift.storage import checkpoint, materialize
 
@@ -263,9 +263,9 @@ def review_sample(
 
 def pattern_precision(commits: DataFrame, patterns: PatternSets, reviews: DataFrame) -> DataFrame:
     """Each pattern's precision and recall on the commits that have a hand verdict."""
-    messages = commits.select(*COMMIT_KEY, "message").dropDuplicates(HASH_FIRST_KEY)
     combinations = checkpoint(
-        messages.join(verdicts(reviews), HASH_FIRST_KEY)
+        reviewed_commits(commits, reviews, "message")
+        .join(verdicts(reviews), HASH_FIRST_KEY)
         .groupBy(patterns.hit_ids().alias("pattern_ids"))
         .agg(F.count("*").alias("reviewed"), F.count_if("verdict").alias("confirmed"))
     )

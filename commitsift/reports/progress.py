@@ -1,6 +1,6 @@
 """What a mining run over a catalog yields, in total and repository by repository."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitsift.frames import evaluate_once
@@ -87,11 +87,11 @@ def mining_funnel(
     )
     funnel = checkpoint(listed_urls(catalog).join(counts, "repo_url", "left").fillna(0))
 
-    # Ranks come from the distinct counts. N matches allow at most sqrt(2N) + 1 of those, which
-    # bounds both the window and the broadcast.
-    ahead = Window.orderBy(F.desc("matched")).rowsBetween(Window.unboundedPreceding, -1)
-    rank = F.coalesce(F.sum("count").over(ahead), F.lit(0)) + 1
-    ranks = funnel.groupBy("matched").count().select("matched", rank.alias("match_rank"))
+    # Ranks come from the distinct counts, of which N matches allow at most sqrt(2N) + 1.
+    ties = funnel.groupBy("matched").count()
+    ranks = with_running_totals(ties, {"so_far": F.col("count")}, [F.desc("matched")]).select(
+        "matched", (F.col("so_far") - F.col("count") + 1).alias("match_rank")
+    )
     rate = F.try_divide("matched", "commit_number").alias("match_rate")
     return funnel.join(F.broadcast(ranks), "matched").select("repo_url", *steps, rate, "match_rank")
 

@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from commitsift.frames import literal_frame
 from commitsift.functions import text
 from commitsift.functions.patterns import PERFORMANCE_SET, PatternSets
-from commitsift.operators.mining import (
-    DEFAULT_GATE,
-    CommitGate,
-    candidates,
-    distinct_commits,
-    is_performance_match,
-)
+from commitsift.operators.mining import DEFAULT_GATE, CommitGate, candidates, performance_matches
 from commitsift.operators.skew import lookup
 from commitsift.storage import checkpoint, materialize
 
@@ -31,7 +25,7 @@ def frequent_phrases(
 
     Common phrases collapse before the shuffle, so counting exactly costs little more than a sketch.
     """
-    matched = distinct_commits(commits.where(is_performance_match(patterns, gate)), "message")
+    matched = performance_matches(commits, patterns, "message", gate=gate)
     messages = checkpoint(matched.select("message"))
     total = messages.agg(F.count("*")).scalar()
     return (

@@ -1,7 +1,10 @@
-"""Spark session settings that suit these jobs."""
+"""Session settings that suit these jobs, and helpers for keeping a cluster busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # These only tune speed and resource use. Results are the same in any session and time zone.
@@ -11,6 +14,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -36,3 +40,15 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost Spark cannot infer from its size in bytes."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
+@contextmanager
+def alongside(spark: SparkSession, action: Callable, *arguments) -> Iterator[None]:
+    """Run an independent action, such as writing a side output, while the block runs.
+
+    The block is left only when the action has ended, and an error in either is raised.
+    """
+    with ThreadPoolExecutor(max_workers=1) as thread:
+        outcome = thread.submit(inheritable_thread_target(spark)(action), *arguments)
+        yield
+        outcome.result()

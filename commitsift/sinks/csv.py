@@ -9,7 +9,7 @@ from pyspark.sql.types import TimestampType
 from commitsift.functions import csv
 from commitsift.functions.dates import format_instant
 from commitsift.operators.skew import pieces_per_key
-from commitsift.schemas import ENRICHED_CATALOG_HEADERS, RESULT_HEADERS
+from commitsift.schemas import CATALOG_HEADERS, ENRICHED_CATALOG_HEADERS, RESULT_HEADERS
 from commitsift.sinks.versions import new_version
 
 DEFAULT_SIZE_CAP = 49 * 1024 * 1024
@@ -58,14 +58,15 @@ def publish_csv(
     return folder
 
 
-def catalog_headers(catalog: DataFrame) -> dict[str, str]:
-    """The display headers of the catalog columns that ``catalog`` has."""
-    return {name: text for name, text in ENRICHED_CATALOG_HEADERS.items() if name in catalog.columns}
+def catalog_headers(catalog: DataFrame) -> Mapping[str, str]:
+    """The display headers of a catalog, with or without commit counts."""
+    return ENRICHED_CATALOG_HEADERS if "commit_number" in catalog.columns else CATALOG_HEADERS
 
 
-def publish_catalog(catalog: DataFrame, location: str) -> str:
+def publish_catalog(catalog: DataFrame, location: str, is_sorted: bool = False) -> str:
     """Replace a CSV catalog. Its files, taken in name order, hold the rows in serial order."""
-    return publish_csv(catalog.orderBy("serial_no"), location, catalog_headers(catalog))
+    in_order = catalog if is_sorted else catalog.orderBy("serial_no")
+    return publish_csv(in_order, location, catalog_headers(catalog))
 
 
 def publish_results(matches: DataFrame, location: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from commitsift import storage
+from commitsift.frames import literal_frame
 from commitsift.operators.ordering import greatest_per_group
 from commitsift.sinks.versions import current_version, new_version, resolve
 
@@ -24,6 +25,17 @@ def read_table(
     return spark.read.schema(fields).parquet(resolve(spark, location)).select(fields.names)
 
 
+def read_or_seed(
+    spark: SparkSession, location: str, schema: str, initial: DataFrame | None
+) -> DataFrame:
+    """A table that is about to be replaced; ``initial``, or no rows, if it has no data yet."""
+    if storage.exists(spark, location):
+        stored = read_table(spark, location, schema)
+        if stored.inputFiles():
+            return stored
+    return literal_frame(spark, [], schema) if initial is None else initial
+
+
 def publish_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``location`` with ``rows``, atomically, and return the stored rows."""
     spark = rows.sparkSession
@@ -43,13 +55,23 @@ def append(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) ->
     writer.partitionBy(*partition_by).parquet(location)
 
 
-def drop_stored(rows: DataFrame, location: str, key: Sequence[str]) -> DataFrame:
-    """The rows whose ``key`` is not yet in the table at ``location``, which need not exist."""
-    spark = rows.sparkSession
+def drop_stored(
+    rows: DataFrame, location: str, key: Sequence[str], partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """The rows whose ``key`` their partition of the table at ``location``, if it exists, lacks.
+
+    Only the top-level partitions that the rows belong to are searched. The table is first cut down
+    to the keys in question, so a small load is broadcast and the table is not shuffled.
+    """
+    spark, key = rows.sparkSession, [*key, *partition_by]
     if not storage.exists(spark, location):
         return rows
-    stored_keys = read_table(spark, location, rows.select(*key).schema)
-    return rows.join(stored_keys, list(key), "left_anti").select(rows.columns)
+    rows = storage.materialize(rows)
+    stored = read_table(spark, location, rows.select(key).schema)
+    if partition_by:
+        touched = rows.select(partition_by[0]).distinct().collect()
+        stored = stored.where(F.col(partition_by[0]).isin([value for (value,) in touched]))
+    return rows.join(stored.join(rows, key, "left_semi"), key, "left_anti").select(rows.columns)
 
 
 def append_new(
@@ -57,20 +79,10 @@ def append_new(
 ) -> DataFrame:
     """Append the rows whose ``key`` their partition lacks, and return the whole table.
 
-    Repeating a load, or one that was interrupted, adds just what is missing. Only the top-level
-    partitions that the load touches are searched.
+    Repeating a load, or one that was interrupted, adds just what is missing.
     """
-    spark = rows.sparkSession
-    missing = rows
-    if storage.exists(spark, location):
-        stored = read_table(spark, location, rows.schema)
-        if partition_by:
-            missing = storage.materialize(rows)
-            touched = missing.select(partition_by[0]).distinct().collect()
-            stored = stored.where(F.col(partition_by[0]).isin([row[0] for row in touched]))
-        missing = missing.join(stored, [*key, *partition_by], "left_anti")
-    append(missing.select(rows.columns), location, partition_by)
-    return read_table(spark, location, rows.schema)
+    append(drop_stored(rows, location, key, partition_by), location, partition_by)
+    return read_table(rows.sparkSession, location, rows.schema)
 
 
 def upsert(rows: DataFrame, location: str, key: Sequence[str]) -> DataFrame:

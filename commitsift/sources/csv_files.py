@@ -11,14 +11,20 @@ from pyspark.sql import functions as F
 
 from commitsift.frames import evaluate_once
 from commitsift.functions import csv
+from commitsift.session import task_count
 from commitsift.sinks.versions import VERSION_NAME, resolve, stale_version_names
+from commitsift.storage import is_within
+
+# What is kept of a record that cannot be used: where it stood and how it was written.
+QUARANTINE_COLUMNS = ["file_id", "file_name", "record_no", "record"]
 
 
 def read_csv_files(spark: SparkSession, *locations: str) -> DataFrame:
     """One row per non-empty ``*.csv`` file at or below the locations.
 
-    Of a versioned output only the current version is read. The columns are ``file_id``, ``path``,
-    ``folder``, ``file_name``, ``collected_at`` and ``content``.
+    The columns are ``file_id``, ``path``, ``folder``, ``file_name``, ``collected_at`` and
+    ``content``. Of a versioned output only the current version is read, and its files take their
+    folder and name from the output.
     """
     roots = [resolve(spark, location) for location in locations]
     reader = spark.read.format("binaryFile")
@@ -26,16 +32,24 @@ def read_csv_files(spark: SparkSession, *locations: str) -> DataFrame:
     stale = stale_version_names(spark, files.inputFiles())
     unwanted = [name for name in stale if not any(name in root for root in roots)]
     version = F.regexp_extract("_metadata.file_path", VERSION_NAME, 0)
+    logical_path = F.regexp_replace("path", rf"(\.csv\.versions)?/{VERSION_NAME}/.*", ".csv")
     return files.where(~version.isin(unwanted)).select(
         F.xxhash64("path").alias("file_id"),
         "path",
-        F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        F.regexp_replace(logical_path, "/[^/]*$", "").alias("folder"),
+        F.substring_index(logical_path, "/", -1).alias("file_name"),
         F.col("modificationTime").alias("collected_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
 
 
+def read_input_folder(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+    """The CSV files of ``folder``, provided that a rerun would not find its output among them."""
+    if is_within(spark, output_dir, folder):
+        raise ValueError(f"The output {output_dir} must lie outside the input {folder}")
+    return read_csv_files(spark, folder)
+
+
 def split_records(
     files: DataFrame, keep: Callable[[Column, Column], Column] | None = None
 ) -> DataFrame:
@@ -52,6 +66,6 @@ def split_records(
         files.select("*", F.posexplode(records).alias("record_no", "record"))
         .drop("content")
         .withColumn("record_no", F.col("record_no") + 1)
-        .repartition("file_id", "record_no")
+        .repartition(task_count(files.sparkSession), "file_id", "record_no")
     )
     return evaluate_once(numbered, cells=csv.cells(F.col("record")))

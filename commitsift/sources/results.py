@@ -13,7 +13,7 @@ from commitsift.functions.dates import parse_instant
 from commitsift.functions.logic import all_of
 from commitsift.functions.text import empty_to_null
 from commitsift.schemas import FIGURES, RESULT_HEADERS
-from commitsift.sources.csv_files import split_records
+from commitsift.sources.csv_files import QUARANTINE_COLUMNS, split_records
 
 _COLUMNS = list(RESULT_HEADERS)
 _LEGACY_COLUMNS = ["project_name", "commit_url", *FIGURES]
@@ -104,5 +104,4 @@ def good_result_records(files: DataFrame) -> DataFrame:
 
 def bad_records(parsed_records: DataFrame) -> DataFrame:
     """The unusable records as they were written, with the file and place they came from."""
-    bad = parsed_records.where(F.col("layout") == "bad")
-    return bad.select("file_id", "file_name", "record_no", "record")
+    return parsed_records.where(F.col("layout") == "bad").select(QUARANTINE_COLUMNS)

@@ -1,6 +1,6 @@
 """Raw answers of the repository search, landed as one row per request."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitsift.frames import evaluate_once
@@ -27,6 +27,18 @@ _STRICT_JSON = {
 }
 
 
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers saved as one ``*.json`` file each, taken as fetched when the file was written."""
+    reader = spark.read.format("binaryFile")
+    return reader.load(folder, pathGlobFilter="*.json", recursiveFileLookup=True).select(
+        F.xxhash64("path", "modificationTime").alias("page_id"),
+        "path",
+        F.col("modificationTime").alias("fetched_at"),
+        F.lit(200).alias("status_code"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+    )
+
+
 def parse_pages(pages: DataFrame, fail_fast: bool = False) -> DataFrame:
     """Add each page's typed ``items`` and its ``error_kind``, which is null for a good page.
 

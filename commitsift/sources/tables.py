@@ -65,7 +65,7 @@ class Tables:
 
 
 def read_arriving(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int = 10_000
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1_000
 ) -> DataFrame:
     """Stream the Parquet files that arrive in ``folder``, a bounded number per micro-batch."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)

@@ -4,10 +4,12 @@ Intermediate data lives under the folder named by ``spark.checkpoint.dir``, whic
 can reach, so losing an executor never loses data.
 """
 
+import os
 import tempfile
 import uuid
+from collections.abc import Sequence
 from functools import cache
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,20 +86,25 @@ def _session_folder(spark: SparkSession, parent: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused location on shared storage that lasts as long as the application."""
-    return f"{_session_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """An unused location in the shared folder, or ``parent``, that lasts until the JVM exits."""
+    own_folder = _session_folder(spark, parent or _shared_folder(spark))
+    return f"{own_folder}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def mounted_scratch_folder(spark: SparkSession, label: str) -> str:
-    """A scratch folder as an operating system path, for programs that tasks start."""
-    location = urlsplit(scratch_folder(spark, label))
-    if location.scheme != "file":
+def mounted_scratch_folder(spark: SparkSession, label: str, mount: str | None = None) -> str:
+    """A scratch folder as an operating system path, for programs that tasks start.
+
+    It lies under ``mount``, which must be given where the shared folder is not mounted.
+    """
+    parent = f"file:{os.path.abspath(mount)}" if mount else None
+    scheme, _, path = scratch_folder(spark, label, parent).partition(":")
+    if scheme != "file":
         raise ValueError(
-            f"{_SHARED_FOLDER_SETTING} is on {location.scheme}, which git cannot open; "
+            f"{_SHARED_FOLDER_SETTING} is on {scheme}, which git cannot open; "
             "pass a workspace folder that is mounted on every executor"
         )
-    return location.path
+    return path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -106,11 +113,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` now into a scratch Parquet table.
 
-    Unlike a checkpoint, the table can be read by column and tells the planner its true size.
+    Unlike a checkpoint, the table can be read in part and tells the planner its true size.
     """
     location = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(location)
+    rows.write.partitionBy(*partition_by).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -8,6 +8,7 @@ from commitsift.functions import changes
 from commitsift.functions.dates import MICROS_PER_HOUR, utc_day
 from commitsift.functions.patterns import PatternSets
 from commitsift.operators.mining import DEFAULT_GATE, CommitGate, match_records, matches
+from commitsift.operators.skew import first_copies
 from commitsift.schemas import COMMIT_KEY
 from commitsift.streaming.sinks import start_appending, start_upserting
 
@@ -34,8 +35,7 @@ def start_commit_counts(
     """Keep each repository's commit count, newest commit and last delivery in ``table``."""
     newest = F.max(F.struct("commit_date", "commit_hash"))
     counts = (
-        commits.select(*COMMIT_KEY, "commit_date", "ingested_at")
-        .dropDuplicates(COMMIT_KEY)
+        first_copies(commits.select(*COMMIT_KEY, "commit_date", "ingested_at"), COMMIT_KEY)
         .groupBy(*COMMIT_COUNTS_KEY)
         .agg(
             F.count("*").alias("commit_number"),

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from commitsift.operators.ordering import greatest_per_group
 from commitsift.operators.search import CATALOG_NAMES
+from commitsift.operators.skew import first_copies
 from commitsift.schemas import MATCH_COLUMNS
 from commitsift.sources.results import bad_records, is_good_record, parse_result_files
 from commitsift.sources.search_pages import bad_pages, page_items, parse_pages
@@ -55,12 +56,8 @@ def start_consolidating(
     """
     records = parse_result_files(result_files)
     digest = F.unhex(F.sha2(F.to_json(F.struct(*MATCH_COLUMNS), {"timeZone": "UTC"}), 256))
-    unseen = (
-        records.where(is_good_record())
-        .select(*MATCH_COLUMNS, digest.alias("digest"))
-        .dropDuplicates(["digest"])
-        .drop("digest")
-    )
+    good = records.where(is_good_record()).select(*MATCH_COLUMNS, digest.alias("digest"))
+    unseen = first_copies(good, ["digest"]).drop("digest")
     return [
         start_appending(unseen, table, interval),
         start_appending(bad_records(records), quarantine, interval),

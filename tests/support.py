@@ -127,3 +127,8 @@ def csv_paths(spark, location) -> list[Path]:
 def csv_rows(path: Path) -> list[list[str]]:
     with path.open(newline="", encoding="utf-8") as file:
         return list(csv.reader(file))
+
+
+def csv_records(spark, location) -> list[list[str]]:
+    """The records of an output's current version, in order and without headers."""
+    return [row for path in csv_paths(spark, location) for row in csv_rows(path)[1:]]

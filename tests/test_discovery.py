@@ -33,7 +33,8 @@ def test_the_horizon_is_six_calendar_months_back(run_date, horizon):
 
 def test_only_whole_windows_count_unless_asked_otherwise():
     after_44_days = date(2010, 2, 14)
-    whole, partial = (CreationWindows(after_44_days, include_partial=flag) for flag in (False, True))
+    whole = CreationWindows(after_44_days)
+    partial = CreationWindows(after_44_days, include_partial=True)
     assert (whole.count, whole.last_day) == (2, date(2010, 1, 30))
     assert (partial.count, partial.last_day) == (3, date(2010, 2, 13))
 
@@ -58,7 +59,7 @@ def test_unset_filters_and_a_half_open_creation_range_are_ignored(spark):
 def test_result_limits(spark, limit, kept_per_window):
     stars = [range(300, 50, -1), range(905, 900, -1)]
     days = [at("2010-01-01"), at("2010-01-16")]
-    repos = [repo(n, stargazers_count=n, created_at=day) for ns, day in zip(stars, days) for n in ns]
+    repos = [repo(n, stargazers_count=n, created_at=d) for ns, d in zip(stars, days) for n in ns]
     windows = CreationWindows.for_run(RUN_DATE)
     catalog = build_catalog(table(spark, "repos", repos), DEFAULT_SEARCH, windows, limit)
     expected = [n for ns, kept in zip(stars, kept_per_window) for n in ns[:kept]]
@@ -101,7 +102,8 @@ def test_fail_fast_stops_at_a_bad_page(spark):
 
 
 def test_applying_pages_again_changes_no_stored_value(spark, tmp_path):
-    pages, repos = table(spark, "search_pages", odd_rows.PAGES), table(spark, "repos", odd_rows.REPOS)
+    pages = table(spark, "search_pages", odd_rows.PAGES)
+    repos = table(spark, "repos", odd_rows.REPOS)
     once, twice = (
         upsert_repos(pages, str(tmp_path / "repos"), str(tmp_path / "quarantine"), initial=repos)
         for _ in range(2)

@@ -1,4 +1,4 @@
-"""Generations, components and follow-ups against brute force, with blocks far smaller than usual."""
+"""Generations, components and follow-ups against brute force, with tiny blocks."""
 
 import random
 from collections import defaultdict
@@ -26,9 +26,7 @@ def key(row):
 
 def brute_force_generations(commits):
     known = {key(row) for row in commits}
-    parents = {
-        key(row): {(row["repo_url"], parent) for parent in row["parents"]} & known for row in commits
-    }
+    parents = {key(row): {(row["repo_url"], p) for p in row["parents"]} & known for row in commits}
     found = {}
     for node in TopologicalSorter(parents).static_order():
         found[node] = 1 + max((found[parent] for parent in parents[node]), default=0)

@@ -13,7 +13,7 @@ from commitsift.operators.reviews import categories, verdicts
 from commitsift.plans.statements import statement
 from commitsift.sources.tables import Tables
 from tests import odd_rows
-from tests.support import assert_same_rows, csv_paths, csv_rows, run_sql, sha, table
+from tests.support import assert_same_rows, csv_records, run_sql, sha, table
 
 
 @pytest.fixture
@@ -64,10 +64,11 @@ def test_categories_of_held_out_matches(tables, tmp_path):
 
 
 def test_repository_yield_and_its_work_list(spark, tables, tmp_path):
-    scores, auc = predict_yield(tables["repos"], tables["commits"], tables.patterns(), str(tmp_path))
+    patterns = tables.patterns()
+    scores, auc = predict_yield(tables["repos"], tables["commits"], patterns, str(tmp_path))
     assert auc == pytest.approx(pairwise_auc(scores, "has_match"), abs=1e-3)
     assert auc >= 0.65
-    listed = [row for path in csv_paths(spark, tmp_path / "work_list") for row in csv_rows(path)[1:]]
+    listed = csv_records(spark, tmp_path / "work_list")
     unscanned = [row.score for row in scores.collect() if row.has_match is None]
     assert [float(row[-1]) for row in listed] == sorted(unscanned, reverse=True)
 

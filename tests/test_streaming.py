@@ -1,4 +1,4 @@
-"""Streams give the batch result however their input is ordered, batched, replayed or interrupted."""
+"""Streams give the batch result however input is ordered, batched, replayed or interrupted."""
 
 import random
 
@@ -65,7 +65,7 @@ def test_daily_totals(spark, data_dir, restarts, output):
     assert_same_rows(read_upserted(spark, output, commits.DAILY_TOTALS_KEY), expected)
 
 
-def test_commit_counts_survive_a_crash_after_storing(spark, data_dir, restarts, output, monkeypatch):
+def test_counts_survive_a_crash_after_storing(spark, data_dir, restarts, output, monkeypatch):
     def store_and_crash(*arguments):
         upsert_batch(*arguments)
         raise OSError("lost before the batch was checkpointed")
