@@ -102,8 +102,7 @@ def scan(spark: SparkSession, args: Namespace) -> str:
     if args.mirrors:
         found = read_table(spark, f"file:{os.path.abspath(args.mirrors)}/histories")
     else:
-        bundles = read_table(spark, args.bundles, schemas.REPO_BUNDLES)
-        found = unpack_bundles(bundles, args.workspace)
+        found = unpack_bundles(read_table(spark, args.bundles, schemas.REPO_BUNDLES))
     histories.scan_commits(found, args.output, args.run_time)
     return f"{args.output}/commits"
 
@@ -244,7 +243,6 @@ def build_parser() -> ArgumentParser:
     source = scanning.add_mutually_exclusive_group(required=True)
     source.add_argument("--mirrors", help="output folder of the mirror command")
     source.add_argument("--bundles", help="Parquet table of git bundles")
-    scanning.add_argument("--workspace", help="mounted shared folder in which to unpack bundles")
 
     batch_mining = command(mine, "catalog", "commits", "output")
     following = command(follow, "commits", "output")

@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commitsift.functions import text
 from commitsift.functions.dates import utc_day
 from commitsift.functions.patterns import PatternSets
 from commitsift.learning.performance import Scoring
@@ -29,17 +28,20 @@ logger = logging.getLogger(__name__)
 
 
 def repo_tokens() -> Column:
-    """A repository's description words, language, popularity and years of activity."""
-    created, pushed = utc_day("created_at"), utc_day("pushed_at")
+    """A repository's language, popularity and span of activity.
+
+    It has a token for every power of two that its stars reach, so neighbouring levels share weight.
+    Description words are left out: in cross-validation they only added noise.
+    """
+    star_levels = F.sequence(F.lit(0), F.coalesce(magnitude(F.col("stargazers_count")), F.lit(0)))
+    active_days = F.datediff(utc_day("pushed_at"), utc_day("created_at"))
     facts = F.array(
         token("language", F.lower("language")),
         token("fork", F.col("fork")),
-        token("stars", magnitude(F.col("stargazers_count"), 4.0)),
         token("forks", magnitude(F.col("forks_count"), 4.0)),
-        token("created", F.year(created)),
-        token("active_days", magnitude(F.datediff(pushed, created), 4.0)),
+        token("active_days", magnitude(active_days, 4.0)),
     )
-    return F.concat(text.word_set("description"), facts)
+    return F.concat(facts, F.transform(star_levels, lambda level: token("stars", level)))
 
 
 def predict_yield(
@@ -62,7 +64,7 @@ def predict_yield(
             {"held_out": F.col("repo_id") % 4 == 0, "tokens": repo_tokens()}
         )
     )
-    model = fit_scorer(rows, "has_match", regularization=0.05)
+    model = fit_scorer(rows, "has_match", regularization=0.01)
     scored = with_score(rows, model)
     with saving(repos.sparkSession, model, f"{output_dir}/model"):
         unscanned = scored.where(F.col("has_match").isNull()).withColumnsRenamed(CATALOG_NAMES)

@@ -13,7 +13,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commitsift.session import is_local
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_MOUNTED_FOLDER_SETTING = "spark.commitsift.mountedDir"
 
 
 def _hadoop_path(spark: SparkSession, location: str):
@@ -69,10 +72,11 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = _session_folder(spark, f"file:{tempfile.gettempdir()}")
-    if context.getCheckpointDir() is None:
+    in_use = context.getCheckpointDir()
+    if in_use is None or not is_within(spark, in_use, folder):
         context.setCheckpointDir(folder)
     return folder
 
@@ -86,23 +90,27 @@ def _session_folder(spark: SparkSession, parent: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
-    """An unused location in the shared folder, or ``parent``, that lasts until the JVM exits."""
-    own_folder = _session_folder(spark, parent or _shared_folder(spark))
-    return f"{own_folder}/{label}-{uuid.uuid4().hex[:12]}"
+def _unused_location(spark: SparkSession, parent: str, label: str) -> str:
+    return f"{_session_folder(spark, parent)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused location in the shared folder that lasts as long as the application."""
+    return _unused_location(spark, _shared_folder(spark), label)
 
 
-def mounted_scratch_folder(spark: SparkSession, label: str, mount: str | None = None) -> str:
+def mounted_scratch_folder(spark: SparkSession, label: str) -> str:
     """A scratch folder as an operating system path, for programs that tasks start.
 
-    It lies under ``mount``, which must be given where the shared folder is not mounted.
+    Where the shared folder is not mounted, ``spark.commitsift.mountedDir`` must name one that is.
     """
-    parent = f"file:{os.path.abspath(mount)}" if mount else None
-    scheme, _, path = scratch_folder(spark, label, parent).partition(":")
+    mount = spark.conf.get(_MOUNTED_FOLDER_SETTING, None)
+    parent = f"file:{os.path.abspath(mount)}" if mount else _shared_folder(spark)
+    scheme, _, path = _unused_location(spark, parent, label).partition(":")
     if scheme != "file":
         raise ValueError(
-            f"{_SHARED_FOLDER_SETTING} is on {scheme}, which git cannot open; "
-            "pass a workspace folder that is mounted on every executor"
+            f"{_SHARED_FOLDER_SETTING} is on {scheme}, which git cannot open; set "
+            f"{_MOUNTED_FOLDER_SETTING} to a shared folder that is mounted on every executor"
         )
     return path
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from commitsift.session import build_session
+from tests.support import planned_as_if_large
 
 
 @pytest.fixture(scope="session")
@@ -30,13 +31,5 @@ def data_root() -> Path:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan small inputs the way large ones are planned: no broadcasts and many partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with planned_as_if_large(spark):
+        yield

@@ -3,6 +3,7 @@
 import csv
 import hashlib
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -19,6 +20,22 @@ HOST = "https://git.example.com"
 REPO = f"{HOST}/owner/repo"
 
 
+@contextmanager
+def planned_as_if_large(spark):
+    """Plan small inputs the way large ones are planned: no broadcasts and many partitions."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
