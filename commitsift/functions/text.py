@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD = "[A-Za-z]{3,}"
+_WORD = "[a-z]{3,}"
 
 
 def empty_to_null(text: Column) -> Column:
@@ -26,7 +26,7 @@ def lines(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The runs of three or more ASCII letters, lower-cased, in order."""
-    return F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), lambda word: F.lower(word))
+    return F.regexp_extract_all(ascii_lower(text), F.lit(_WORD), 0)
 
 
 def word_set(text: Column | str) -> Column:

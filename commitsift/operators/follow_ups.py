@@ -116,7 +116,7 @@ def _time_line(commits: DataFrame, span: int) -> DataFrame:
     time_line = with_running_totals(
         touches.unionByName(readings, allowMissingColumns=True),
         {"touches_so_far": (F.col("side") == _TOUCH).cast("int")},
-        order_by=["clock", F.col("side") != _TOUCH, "commit_hash"],
+        order_by=["clock", F.col("side") != _TOUCH, "commit_hash", "commit_id"],
         within=["file_set"],
     )
     return materialize(time_line.withColumn("set_size", F.regexp_count("file_set", F.lit(","))))

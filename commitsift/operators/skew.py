@@ -26,7 +26,8 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str], weight: Column, capacit
     Only as many keys as there are tasks are collected. Any other key weighs less than a task's
     even share, so it stays whole.
     """
-    fingerprint = F.xxhash64(*keys) if keys else F.lit(0)
+    # Keys are hashed as text, so that the expression also fits a table with other number types.
+    fingerprint = F.xxhash64(F.lit(""), *(F.col(key).cast("string") for key in keys))
     heaviest = (
         rows.groupBy(fingerprint.alias("key"))
         .agg(F.ceil(F.sum(weight) / capacity).alias("pieces"))
