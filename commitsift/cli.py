@@ -21,12 +21,14 @@ from commitsift.sinks.csv import DEFAULT_SIZE_CAP
 from commitsift.sinks.tables import publish_table, read_table
 from commitsift.sinks.versions import resolve
 from commitsift.sources.catalogs import read_catalog, read_catalog_text
-from commitsift.sources.csv_files import read_input_folder
+from commitsift.sources.csv_files import read_arriving_csv_files, read_input_folder
 from commitsift.sources.git.repositories import DEFAULT_FETCH_POLICY, FetchPolicy, unpack_bundles
 from commitsift.sources.patterns import load_pattern_files, read_pattern_files
 from commitsift.sources.search_pages import read_page_files
 from commitsift.sources.tables import read_arriving
-from commitsift.streaming.commits import start_mining
+from commitsift.streaming.commits import start_commit_counts, start_daily_totals, start_mining
+from commitsift.streaming.deliveries import start_consolidating, start_repo_updates
+from commitsift.streaming.sinks import await_all
 
 
 def _search(args: Namespace) -> Search:
@@ -116,16 +118,32 @@ def mine(spark: SparkSession, args: Namespace) -> str:
 
 
 def follow(spark: SparkSession, args: Namespace) -> str:
-    """Mine commit files as they arrive in a folder."""
-    arriving = read_arriving(spark, args.commits, schemas.COMMITS)
-    query = start_mining(arriving, _patterns(spark, args), args.output, _gate(args), args.interval)
-    query.awaitTermination()
-    return args.output
+    """Keep a table current as files arrive in a folder."""
+    table, interval = args.output.rstrip("/"), args.interval
+    quarantine = f"{table}.quarantine"
+    if args.table == "results":
+        files = read_arriving_csv_files(spark, args.arriving)
+        queries = start_consolidating(files, table, quarantine, interval)
+    elif args.table == "repos":
+        pages = read_arriving(spark, args.arriving, schemas.SEARCH_PAGES)
+        queries = start_repo_updates(pages, table, quarantine, interval)
+    elif args.table == "commit-counts":
+        commits = read_arriving(spark, args.arriving, schemas.COMMITS)
+        queries = [start_commit_counts(commits, table, interval)]
+    else:
+        commits = read_arriving(spark, args.arriving, schemas.COMMITS)
+        start = start_mining if args.table == "matches" else start_daily_totals
+        queries = [start(commits, _patterns(spark, args), table, _gate(args), interval)]
+    await_all(queries)
+    return table
 
 
 def consolidate(spark: SparkSession, args: Namespace) -> str:
     """Merge a folder of result files into one de-duplicated, size-capped dataset."""
-    results.consolidate_folder(spark, args.results, args.output, args.run_time, args.size_cap)
+    if args.per_file:
+        results.merge_per_file(read_input_folder(spark, args.results, args.output), args.output)
+    else:
+        results.consolidate_folder(spark, args.results, args.output, args.run_time, args.size_cap)
     return args.output
 
 
@@ -158,6 +176,7 @@ _LOCATIONS = {
     "catalogs": "folder of CSV catalogs",
     "commits": "Parquet table of commits",
     "results": "folder of result CSV files",
+    "arriving": "folder of Parquet commits or search answers, or of result CSV files",
     "data": "folder that holds the input tables as NAME.parquet",
     "output": "where to write",
 }
@@ -245,9 +264,17 @@ def build_parser() -> ArgumentParser:
     source.add_argument("--bundles", help="Parquet table of git bundles")
 
     batch_mining = command(mine, "catalog", "commits", "output")
-    following = command(follow, "commits", "output")
+
+    following = command(follow, "arriving", "output")
+    tables = ["matches", "daily-totals", "commit-counts", "repos", "results"]
+    following.add_argument("table", choices=tables, help="what to keep current")
     following.add_argument("--interval", help="keep polling, for example every '1 minute'")
+
     consolidating = command(consolidate, "results", "output")
+    consolidating.add_argument(
+        "--per-file", action="store_true", help="keep repeats across files, in a Parquet table"
+    )
+
     studying = command(study, "repos", "commits", "output")
     querying = command(query, "data", "output")
     querying.add_argument("plan", choices=sorted(all_plans()), metavar="PLAN", help="%(choices)s")

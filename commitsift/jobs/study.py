@@ -22,6 +22,7 @@ from commitsift.session import alongside
 from commitsift.sinks.csv import DEFAULT_SIZE_CAP, publish_catalog, publish_size_capped
 from commitsift.sinks.tables import publish_table, read_table
 from commitsift.sinks.versions import current_version
+from commitsift.sources.csv_files import count_records
 
 logger = logging.getLogger(__name__)
 
@@ -65,30 +66,32 @@ def run_study(
     def discover(location: str) -> None:
         publish_table(build_catalog(repos, search, CreationWindows.for_run(run_date)), location)
 
-    discovered = read_table(spark, stage("discovered", discover), CATALOG)
-
     def enrich(location: str) -> None:
         publish_table(with_commit_counts(discovered, commits), location)
 
-    def prepare_work_lists() -> None:
-        catalog = read_table(spark, stage("enriched", enrich), _ENRICHED)
-        stage("catalog", partial(publish_catalog, catalog))
-        stage("shards", partial(write_equal_shards, catalog, shards))
-
     def mine(location: str) -> None:
         publish_table(match_records(commits, patterns, discovered, gate), location, _BY_SET)
 
+    def prepare_work_lists() -> None:
+        enriched = read_table(spark, stage("enriched", enrich), _ENRICHED)
+        stage("catalog", partial(publish_catalog, enriched))
+        stage("shards", partial(write_equal_shards, enriched, shards))
+
+    discovered = read_table(spark, stage("discovered", discover), CATALOG)
     # Mining needs only the discovered URLs, so it does not wait for the counts and the shards.
     with alongside(spark, prepare_work_lists):
         matches = read_table(spark, stage("matches", mine), MATCHES)
         consolidate = partial(publish_size_capped, matches, size_cap=size_cap, split_by=_BY_SET)
-        stage("consolidated", consolidate)
+        consolidated_rows = count_records(spark, stage("consolidated", consolidate))
     catalog = read_table(spark, f"{root}/enriched", _ENRICHED)
 
-    # Enriching and sharding keep every listing, and the matches are distinct to begin with.
-    listings, records = catalog.count(), matches.count()
-    stage_rows = dict.fromkeys(["discover", "enrich", "shard"], listings)
-    stage_rows |= dict.fromkeys(["mine", "consolidate"], records)
+    stage_rows = {
+        "discover": discovered.count(),
+        "enrich": catalog.count(),
+        "shard": count_records(spark, f"{root}/shards"),
+        "mine": matches.count(),
+        "consolidate": consolidated_rows,
+    }
     logger.info("Rows per stage: %s", stage_rows)
 
     figures = catalog.select("repo_url", "serial_no", "stars", "commit_number")

@@ -14,9 +14,15 @@ from commitsift.frames import collect_settings
 from commitsift.functions.patterns import PatternSets
 from commitsift.learning.performance import is_held_out
 from commitsift.learning.tokens import commit_tokens, paths_only, saving, with_features
-from commitsift.operators.mining import DEFAULT_GATE, CommitGate, performance_matches
+from commitsift.operators.mining import (
+    DEFAULT_GATE,
+    CommitGate,
+    distinct_commits,
+    performance_matches,
+)
 from commitsift.operators.reviews import categories, reviewed_commits
 from commitsift.schemas import COMMIT_KEY, HASH_FIRST_KEY
+from commitsift.sinks.versions import resolve
 from commitsift.storage import checkpoint, materialize
 
 logger = logging.getLogger(__name__)
@@ -76,3 +82,10 @@ def categorize_matches(
     accuracy = dict(sorted(collect_settings(shares, MAX_CATEGORIES, "categories")))
     logger.info("Category model: held-out accuracy %s", accuracy)
     return Categorization(result, accuracy)
+
+
+def categorize_commits(commits: DataFrame, model_dir: str) -> DataFrame:
+    """Label commits with the model that :func:`categorize_matches` saved."""
+    model = PipelineModel.load(resolve(commits.sparkSession, model_dir))
+    tokenized = commits.select(*COMMIT_KEY, commit_tokens().alias("tokens"))
+    return distinct_commits(model.transform(with_features(tokenized)), "predicted_category")

@@ -2,6 +2,7 @@
 
 import logging
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from commitsift.operators.search import CATALOG_NAMES
 from commitsift.operators.skew import lookup
 from commitsift.schemas import CATALOG_HEADERS
 from commitsift.sinks.csv import publish_csv
+from commitsift.sinks.versions import resolve
 from commitsift.storage import materialize
 
 logger = logging.getLogger(__name__)
@@ -73,3 +75,9 @@ def predict_yield(
         auc = held_out_auc(scored, "has_match")
     logger.info("Repository yield model: held-out AUC %s", auc)
     return Scoring(scored.select("repo_id", "held_out", "has_match", "score"), auc)
+
+
+def score_repos(repos: DataFrame, output_dir: str) -> DataFrame:
+    """Add a ``score`` to repositories, with the model that :func:`predict_yield` saved."""
+    model = LogisticRegressionModel.load(resolve(repos.sparkSession, f"{output_dir}/model"))
+    return with_score(repos.withColumn("tokens", repo_tokens()), model)

@@ -47,6 +47,10 @@ def _is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def _needs_shuffle(rows: DataFrame) -> bool:
+    return "Exchange " in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
@@ -56,7 +60,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     """
     if _is_small(table) or _is_small(rows):
         return rows.join(table, list(on), how)
-    rows = materialize(rows)
+    if _needs_shuffle(rows):
+        # The rows are read three times, which is cheap only if they come straight from storage.
+        rows = materialize(rows)
     capacity = max(_MIN_ROWS_PER_PIECE, rows.count() // (4 * task_count(rows.sparkSession)))
     pieces = pieces_per_key(rows, on, F.lit(1), capacity)
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64("*"), pieces))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from commitsift.frames import evaluate_once
 from commitsift.functions import changes, code
 from commitsift.functions.patterns import PatternSets
+from commitsift.functions.text import empty_to_null
 from commitsift.operators.mining import DEFAULT_GATE, CommitGate, distinct_commits
 from commitsift.schemas import COMMIT_KEY, FILE_KEY, HASH_FIRST_KEY
 
@@ -61,33 +62,27 @@ def changed_functions(pairs: DataFrame) -> DataFrame:
     found = evaluate_once(
         pairs, before=code.functions("source_before"), after=code.functions("source_after")
     )
-
-    def only_in(side: str, other_side: str) -> Column:
-        return F.transform(
-            F.array_except(side, other_side),
-            lambda text: F.struct(code.function_name(text).alias("name"), text.alias("text")),
-        )
+    side_by_side = F.create_map(
+        F.lit("before"),
+        F.array_except("before", "after"),
+        F.lit("after"),
+        F.array_except("after", "before"),
+    )
 
     def text_in(side: str) -> Column:
-        named = F.filter(side, lambda function: function["name"] == F.col("method_name"))
-        return F.when(F.array_size(named) > 0, F.array_join(named["text"], "\n"))
+        on_side = F.when(F.col("side") == side, F.struct("place", "text"))
+        return empty_to_null(F.array_join(F.sort_array(F.collect_list(on_side))["text"], "\n"))
 
-    change_type = (
-        F.when(F.col("method_before").isNull(), "added")
-        .when(F.col("method_after").isNull(), "deleted")
-        .otherwise("modified")
-    )
+    before, after = text_in("before"), text_in("after")
+    change_type = F.when(before.isNull(), "added").when(after.isNull(), "deleted")
     return (
-        evaluate_once(found, gone=only_in("before", "after"), new=only_in("after", "before"))
-        .withColumn("method_name", F.explode(F.array_union("gone.name", "new.name")))
-        .withColumns({"method_before": text_in("gone"), "method_after": text_in("new")})
-        .select(
-            *FILE_KEY,
-            "pattern_sets",
-            "method_name",
-            change_type.alias("change_type"),
-            "method_before",
-            "method_after",
+        found.select("*", F.explode(side_by_side).alias("side", "texts"))
+        .select("*", F.posexplode("texts").alias("place", "text"))
+        .groupBy(*FILE_KEY, "pattern_sets", code.function_name(F.col("text")).alias("method_name"))
+        .agg(
+            change_type.otherwise("modified").alias("change_type"),
+            before.alias("method_before"),
+            after.alias("method_after"),
         )
     )
 

@@ -20,7 +20,10 @@ def parse_repo_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add each listed repository's commit count and write the enriched catalog."""
+    """Add each listed repository's commit count and write the enriched catalog.
+
+    :func:`commitsift.jobs.catalogs.enrich_in_place` does this to a catalog stored as CSV.
+    """
     tables = Tables(spark, data_dir)
     return jobs.enrich(tables["repo_catalog"], tables["commits"], scratch_folder(spark, "catalog"))
 

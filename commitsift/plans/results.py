@@ -25,7 +25,10 @@ def audit_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidate_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the gathered files into one de-duplicated, size-capped dataset."""
+    """Merge the gathered files into one de-duplicated, size-capped dataset.
+
+    :func:`commitsift.jobs.results.consolidate_folder` does this for files that lie in a folder.
+    """
     files = Tables(spark, data_dir)["result_files"]
     return jobs.consolidate(files, scratch_folder(spark, "consolidated"), RUN_TIME)
 

@@ -18,6 +18,21 @@ from commitsift.storage import is_within
 # What is kept of a record that cannot be used: where it stood and how it was written.
 QUARANTINE_COLUMNS = ["file_id", "file_name", "record_no", "record"]
 
+_ALL_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def _as_text_files(binary_files: DataFrame) -> DataFrame:
+    logical_path = F.regexp_replace("path", rf"(\.csv\.versions)?/{VERSION_NAME}/.*", ".csv")
+    return binary_files.select(
+        F.xxhash64("path").alias("file_id"),
+        "path",
+        F.regexp_replace(logical_path, "/[^/]*$", "").alias("folder"),
+        F.substring_index(logical_path, "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("collected_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+    )
+
 
 def read_csv_files(spark: SparkSession, *locations: str) -> DataFrame:
     """One row per non-empty ``*.csv`` file at or below the locations.
@@ -27,20 +42,26 @@ def read_csv_files(spark: SparkSession, *locations: str) -> DataFrame:
     folder and name from the output.
     """
     roots = [resolve(spark, location) for location in locations]
-    reader = spark.read.format("binaryFile")
-    files = reader.load(roots, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    files = spark.read.format("binaryFile").load(roots, **_ALL_CSV_FILES)
     stale = stale_version_names(spark, files.inputFiles())
     unwanted = [name for name in stale if not any(name in root for root in roots)]
     version = F.regexp_extract("_metadata.file_path", VERSION_NAME, 0)
-    logical_path = F.regexp_replace("path", rf"(\.csv\.versions)?/{VERSION_NAME}/.*", ".csv")
-    return files.where(~version.isin(unwanted)).select(
-        F.xxhash64("path").alias("file_id"),
-        "path",
-        F.regexp_replace(logical_path, "/[^/]*$", "").alias("folder"),
-        F.substring_index(logical_path, "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("collected_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
+    return _as_text_files(files.where(~version.isin(unwanted)))
+
+
+def read_arriving_csv_files(
+    spark: SparkSession, folder: str, files_per_batch: int = 1_000
+) -> DataFrame:
+    """Stream the CSV files that arrive, whole, at or below ``folder``, one row per file."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+    return _as_text_files(reader.load(folder, maxFilesPerTrigger=files_per_batch, **_ALL_CSV_FILES))
+
+
+def count_records(spark: SparkSession, location: str) -> int:
+    """The records in a CSV output whose every file starts with a header."""
+    in_file = F.array_size(csv.records("content")) - 1
+    (total,) = read_csv_files(spark, location).agg(F.sum(in_file)).first()
+    return total or 0
 
 
 def read_input_folder(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:

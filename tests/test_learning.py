@@ -5,9 +5,9 @@ import re
 import numpy as np
 import pytest
 
-from commitsift.learning.categories import categorize_matches
+from commitsift.learning.categories import categorize_commits, categorize_matches
 from commitsift.learning.performance import classify_commits, is_held_out, score_commits
-from commitsift.learning.repo_yield import predict_yield
+from commitsift.learning.repo_yield import predict_yield, score_repos
 from commitsift.learning.topics import cluster_matches
 from commitsift.operators.reviews import categories, verdicts
 from commitsift.plans.statements import statement
@@ -61,6 +61,8 @@ def test_categories_of_held_out_matches(tables, tmp_path):
     assert len(tested) >= 50
     assert np.mean([row.predicted_category == row.reviewed_category for row in tested]) >= 0.75
     assert {row.predicted_category for row in rows} == accuracy.keys()
+    reused = categorize_commits(tables["commits"], str(tmp_path)).collect()
+    assert set(reused) >= {(*row[:2], row.predicted_category) for row in rows}
 
 
 def test_repository_yield_and_its_work_list(spark, tables, tmp_path):
@@ -71,6 +73,8 @@ def test_repository_yield_and_its_work_list(spark, tables, tmp_path):
     listed = csv_records(spark, tmp_path / "work_list")
     unscanned = [row.score for row in scores.collect() if row.has_match is None]
     assert [float(row[-1]) for row in listed] == sorted(unscanned, reverse=True)
+    reused = score_repos(tables["repos"], str(tmp_path))
+    assert_same_rows(reused.select("repo_id", "score"), scores.select("repo_id", "score"))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
