@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 
 from commitsift.frames import map_partition_rows
 from commitsift.operators.skew import lookup
+from commitsift.session import task_count
 from commitsift.storage import checkpoint, materialize
 
 EDGES_PER_BLOCK = 100_000
 
+# The first level does most of the work, so it is spread out even if fewer blocks would hold it.
+_EDGES_WORTH_A_TASK = 10_000
+
 
 def _smallest_connected(edges: Iterable[tuple[str, str]]) -> Iterator[tuple[str, str]]:
     """Union-find: each node of the edges with the smallest node it is connected to."""
@@ -45,7 +49,10 @@ def _components(edges: DataFrame, block_size: int, level: int) -> DataFrame:
                 yield from ((scope, *label) for label in labels)
 
     edges = checkpoint(edges.where(F.col("one") != F.col("other")).distinct())
-    blocks = max(1, math.ceil(edges.count() / block_size))
+    size = edges.count()
+    blocks = max(1, math.ceil(size / block_size))
+    if level == 0:
+        blocks = max(blocks, min(task_count(edges.sparkSession), size // _EDGES_WORTH_A_TASK))
     # Sorting by the lower hash of an edge's ends brings together edges that meet in that end.
     meeting_point = F.least(F.xxhash64(F.lit(level), "one"), F.xxhash64(F.lit(level), "other"))
     order = ["scope", meeting_point, "one", "other"]
