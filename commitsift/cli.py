@@ -114,7 +114,7 @@ def mine(spark: SparkSession, args: Namespace) -> str:
     patterns, catalog = _patterns(spark, args), read_catalog(spark, args.catalog)
     run_date = args.run_time.date()
     mining.mine(catalog, _commits(spark, args), patterns, args.output, run_date, _gate(args))
-    return args.output
+    return f"{args.output}/{mining.result_name(run_date)}"
 
 
 def follow(spark: SparkSession, args: Namespace) -> str:
@@ -142,9 +142,9 @@ def consolidate(spark: SparkSession, args: Namespace) -> str:
     """Merge a folder of result files into one de-duplicated, size-capped dataset."""
     if args.per_file:
         results.merge_per_file(read_input_folder(spark, args.results, args.output), args.output)
-    else:
-        results.consolidate_folder(spark, args.results, args.output, args.run_time, args.size_cap)
-    return args.output
+        return args.output
+    results.consolidate_folder(spark, args.results, args.output, args.run_time, args.size_cap)
+    return f"{args.output}/{results.merged_name(args.run_time)}"
 
 
 def study(spark: SparkSession, args: Namespace) -> str:

@@ -45,6 +45,11 @@ class MiningRun(NamedTuple):
     counts: dict[str, int]
 
 
+def result_name(run_date: date) -> str:
+    """``result_MMddyyyy``, the name of one run's CSV output."""
+    return f"result_{run_date:{RUN_DATE_FORMAT}}"
+
+
 def store_matches(matches: DataFrame, table: str) -> DataFrame:
     """Add matches with a ``run_date`` to a table split by date and set; return the whole table."""
     return append_new(matches, table, HASH_FIRST_KEY, _RUN_PARTITIONS)
@@ -66,7 +71,7 @@ def mine(
     found = match_records(commits, patterns, catalog, gate).withColumn("run_date", F.lit(run_date))
     table = store_matches(found, f"{output_dir}/matches")
     stored = table.where(F.col("run_date") == run_date).drop("run_date")
-    csv_location = f"{output_dir}/result_{run_date:{RUN_DATE_FORMAT}}"
+    csv_location = f"{output_dir}/{result_name(run_date)}"
     counts = dict.fromkeys(patterns.names, 0)
     with alongside(commits.sparkSession, publish_results, stored, csv_location):
         counts.update(stored.groupBy("pattern_set").count().collect())
@@ -122,7 +127,7 @@ def mine_unseen(
     """Mine the commits that no result file names yet, and add them to ``results_dir`` as CSV."""
     found = match_records(commits, patterns, catalog, gate)
     unseen = materialize(drop_seen(found, good_result_records(result_files)))
-    name = f"result_{run_date:{RUN_DATE_FORMAT}}_{uuid.uuid4().hex[:8]}"
+    name = f"{result_name(run_date)}_{uuid.uuid4().hex[:8]}"
     publish_results(unseen, f"{results_dir}/{name}")
     return unseen
 

@@ -19,23 +19,28 @@ from commitsift.sources.csv_files import QUARANTINE_COLUMNS, read_csv_files, rea
 from commitsift.sources.results import good_result_records, is_good_record, parse_result_files
 
 
+def merged_name(run_time: datetime) -> str:
+    """``merged_yyyyMMddHHmmss``, the name of one consolidation's output."""
+    return f"merged_{run_time:{RUN_TIME_FORMAT}}"
+
+
 def consolidate(
     result_files: DataFrame, output_dir: str, run_time: datetime, size_cap: int = DEFAULT_SIZE_CAP
 ) -> DataFrame:
     """Publish the distinct good records as CSV files of at most ``size_cap`` bytes.
 
     The files go to ``merged_yyyyMMddHHmmss``, one subfolder per pattern set, and the bad records
-    to the table ``quarantine_yyyyMMddHHmmss``.
+    to the table ``merged_yyyyMMddHHmmss.quarantine``.
     """
-    stamp = f"{run_time:{RUN_TIME_FORMAT}}"
+    location = f"{output_dir}/{merged_name(run_time)}"
     # Bad records keep their origin and so stay distinct, which lets one pass serve both outputs.
     origin = [F.when(~is_good_record(), F.col(name)).alias(name) for name in QUARANTINE_COLUMNS]
     records = parse_result_files(result_files).select(*MATCH_COLUMNS, *origin)
     records = storage.materialize(records.distinct())
     merged = records.where(F.col("record").isNull()).select(MATCH_COLUMNS)
     bad = records.where(F.col("record").isNotNull()).select(QUARANTINE_COLUMNS)
-    with alongside(records.sparkSession, publish_table, bad, f"{output_dir}/quarantine_{stamp}"):
-        publish_size_capped(merged, f"{output_dir}/merged_{stamp}", size_cap, ["pattern_set"])
+    with alongside(records.sparkSession, publish_table, bad, f"{location}.quarantine"):
+        publish_size_capped(merged, location, size_cap, ["pattern_set"])
     return merged
 
 

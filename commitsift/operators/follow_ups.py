@@ -10,7 +10,6 @@ sets of busy files and combined by inclusion and exclusion.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commitsift.frames import evaluate_once
 from commitsift.functions.dates import MICROS_PER_HOUR, seconds_between
 from commitsift.operators.mining import distinct_commits
 from commitsift.operators.ordering import with_running_totals
@@ -158,7 +157,7 @@ def follow_ups(
     ``seconds_to_first``. Watched commits should have only a handful of paths.
     """
     span = hours * MICROS_PER_HOUR
-    with_paths = evaluate_once(commits, paths=F.array_distinct(F.array_compact(paths)))
+    with_paths = commits.withColumn("paths", F.array_distinct(F.array_compact(paths)))
     commits = materialize(
         distinct_commits(
             with_paths.where(F.array_size("paths") > 0),

@@ -26,10 +26,12 @@ def matched_sources(
     ``skip_reason`` is null where the pair is usable, ``missing`` where no version was stored, and
     otherwise the error met when reading the file.
     """
-    tagged = evaluate_once(commits.where(gate.admits()), sets=patterns.matched_sets())
+    paths = F.col("files.path").alias("paths")
+    admitted = commits.where(gate.admits()).select(*COMMIT_KEY, "message", paths)
+    tagged = evaluate_once(admitted, sets=patterns.matched_sets())
     wanted = distinct_commits(
         tagged.where(F.array_size("sets") > 0),
-        F.explode(gate.source_paths()).alias("path"),
+        F.explode(F.filter("paths", gate.is_source)).alias("path"),
         F.array_join("sets", ",").alias("pattern_sets"),
     )
     key = [*HASH_FIRST_KEY, "path"]

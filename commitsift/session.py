@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # These only tune speed and resource use. Results are the same in any session and time zone.
@@ -31,11 +31,15 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("commitsift")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    """Start a session with ``settings``, and with the recommended ones where nothing else is set.
+
+    What ``spark-submit`` or ``spark-defaults.conf`` sets also takes precedence.
+    """
+    chosen = {**(settings or {}), **({"spark.master": master} if master else {})}
+    # Those two sources become visible only once the JVM is up, and it needs its own options first.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(chosen.items())))
+    all_settings = {**RECOMMENDED_SETTINGS, **dict(SparkConf().getAll()), **chosen}
+    return SparkSession.builder.config(map=all_settings).appName("commitsift").getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

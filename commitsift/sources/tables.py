@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from commitsift import schemas
 from commitsift.functions.patterns import PatternSets
+from commitsift.sinks.versions import resolve
 from commitsift.sources.patterns import load_patterns
 from commitsift.storage import row_group_count
 
@@ -51,13 +52,14 @@ class Tables:
         return _spread_if_tiny(rows) if name in _COSTLY_PER_ROW else rows
 
     def location(self, name: str) -> str:
-        """Where a table lies."""
-        return f"{self.data_dir}/{name}.parquet"
+        """Where a table lies, or its current version if a job has replaced it."""
+        return resolve(self.spark, f"{self.data_dir}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files."""
         # Braces make the path a glob, which a stream accepts for a single file too.
-        return read_arriving(self.spark, f"{self.data_dir}/{{{name}.parquet}}", SCHEMAS[name])
+        parent, _, last = self.location(name).rpartition("/")
+        return read_arriving(self.spark, f"{parent}/{{{last}}}", SCHEMAS[name])
 
     def patterns(self) -> PatternSets:
         """The pattern sets in use."""

@@ -30,7 +30,7 @@ def test_a_folder_consolidates_like_a_table_and_the_output_reads_back(spark, tmp
     assert all(path.stat().st_size <= 500 for path in csv_paths(spark, written))
     again = results.consolidate_folder(spark, str(written), str(tmp_path / "again"), RUN_TIME)
     assert_same_rows(again, expected)
-    bad = read_table(spark, str(output / "quarantine_20240331080910"))
+    bad = read_table(spark, f"{written}.quarantine")
     assert ("result_01012024_b_p2.csv", "a log line") in bad.select("file_name", "record").collect()
 
 

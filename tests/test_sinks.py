@@ -1,11 +1,13 @@
 import shutil
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from commitsift import storage
+from commitsift import schemas, storage
 from commitsift.frames import literal_frame
+from commitsift.session import alongside
 from commitsift.sinks.csv import publish_csv
 from commitsift.sinks.tables import (
     append_new,
@@ -17,7 +19,8 @@ from commitsift.sinks.tables import (
 )
 from commitsift.sinks.versions import current_version, new_version
 from commitsift.sources.csv_files import read_csv_files
-from tests.support import column
+from commitsift.sources.tables import Tables
+from tests.support import arrow_table, column, repo, table
 
 
 def pairs(spark, *rows):
@@ -46,6 +49,20 @@ def test_a_table_can_be_replaced_by_rows_read_from_it(spark, tmp_path):
     assert column(read_table(spark, str(tmp_path)), "id") == [1, 2]
 
 
+def test_a_data_folder_shows_the_version_that_replaced_a_table(spark, tmp_path):
+    location = tmp_path / "repos.parquet"
+    pq.write_table(arrow_table([repo(1)], schemas.REPOS), location)
+    publish_table(table(spark, "repos", [repo(2)]), str(location))
+    assert column(Tables(spark, str(tmp_path))["repos"], "repo_id") == [2]
+
+
+def test_an_error_in_a_side_output_fails_the_job(spark, tmp_path):
+    doomed = spark.range(1).where(F.assert_true(F.col("id") < 0, "side output").isNull())
+    with pytest.raises(Exception, match="side output"):
+        with alongside(spark, publish_table, doomed, str(tmp_path / "side")):
+            publish_table(spark.range(1), str(tmp_path / "main"))
+
+
 def test_a_folder_scan_skips_superseded_and_unfinished_versions(spark, tmp_path):
     folder = tmp_path / "C++ lists"
     for value in ("old", "new"):

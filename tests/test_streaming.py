@@ -12,7 +12,7 @@ from commitsift.sinks.tables import read_table, read_upserted, upsert_batch
 from commitsift.sources.tables import SCHEMAS, Tables, read_arriving
 from commitsift.streaming import commits, deliveries, sinks
 from commitsift.streaming.sinks import await_all
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, commit, run_sql, table
 
 
 @pytest.fixture
@@ -79,6 +79,16 @@ def test_counts_survive_a_crash_after_storing(spark, data_dir, restarts, output,
     assert_same_rows(read_upserted(spark, output, commits.COMMIT_COUNTS_KEY), expected)
 
 
+def test_a_flood_of_copies_is_dropped_before_the_shuffle(spark, tmp_path, output):
+    arriving = str(tmp_path / "arriving")
+    table(spark, "commits", [commit(1)] * 5_000 + [commit(2)]).write.parquet(arriving)
+    query = commits.start_commit_counts(read_arriving(spark, arriving, SCHEMAS["commits"]), output)
+    query.awaitTermination()
+    (dedupe,) = (op for op in query.lastProgress.stateOperators if op.operatorName == "dedupe")
+    assert dedupe.numRowsTotal == 2
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 100
+
+
 def test_repo_updates(spark, data_dir, restarts, output, quarantine):
     for stream in restarts("search_pages"):
         await_all(deliveries.start_repo_updates(stream, output, quarantine))
