@@ -38,7 +38,8 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str], weight: Column, capacit
     if not heaviest:
         return F.lit(1)
     pieces = F.create_map(*(F.lit(value).cast("bigint") for row in heaviest for value in row))
-    return F.coalesce(pieces[fingerprint], F.lit(1))
+    # A map is searched entry by entry, so ordinary keys are first ruled out by a hashed set.
+    return F.when(fingerprint.isin([row.key for row in heaviest]), pieces[fingerprint]).otherwise(1)
 
 
 def _is_small(rows: DataFrame) -> bool:

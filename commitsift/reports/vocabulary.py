@@ -5,15 +5,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitsift.frames import literal_frame
 from commitsift.functions import text
 from commitsift.functions.patterns import PERFORMANCE_SET, PatternSets
 from commitsift.operators.mining import DEFAULT_GATE, CommitGate, candidates, performance_matches
 from commitsift.operators.skew import lookup
 from commitsift.storage import checkpoint, materialize
 
-_TERMS = "term string, round_no int, selected_commits bigint, all_commits bigint"
-
 
 def frequent_phrases(
     commits: DataFrame,
@@ -75,13 +72,14 @@ def grow_terms(
         selected * min_share.denominator >= total * min_share.numerator
     )
 
-    accepted = literal_frame(commits.sparkSession, [], _TERMS)
-    qualified = vocabulary.where(qualifies)
-    for pass_no in range(1, max_passes + 1):
-        if qualified.isEmpty():
-            break
-        accepted = accepted.unionByName(qualified.withColumn("round_no", F.lit(pass_no)))
-        if pass_no == max_passes:
+    def accept(counts: DataFrame, pass_no: int) -> DataFrame:
+        number = F.lit(pass_no).alias("round_no")
+        return counts.where(qualifies).select("term", number, selected, total)
+
+    accepted, known = accept(vocabulary, 1), 0
+    for pass_no in range(2, max_passes + 1):
+        known, known_before = accepted.count(), known
+        if known == known_before:
             break
         entered = lookup(outside, accepted.select("term"), ["term"], "left_semi")
         gains = (
@@ -89,10 +87,10 @@ def grow_terms(
             .groupBy("term")
             .agg(F.sum("commits").alias("gain"))
         )
-        qualified = materialize(
+        counts = (
             vocabulary.join(accepted, "term", "left_anti")
             .join(gains, "term")
-            .select("term", (selected + F.col("gain")).alias("selected_commits"), total)
-            .where(qualifies)
+            .withColumn("selected_commits", selected + F.col("gain"))
         )
+        accepted = materialize(accepted.unionByName(accept(counts, pass_no)))
     return accepted

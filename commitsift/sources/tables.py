@@ -32,7 +32,8 @@ def _spread_if_tiny(scan: DataFrame) -> DataFrame:
     """Partition a table by commit if it is a single row group, which only one task can read.
 
     Removing replays then needs no shuffle of its own, so this just moves a shuffle ahead of the
-    per-row work. Any larger table is returned as it is and filtered before it is shuffled.
+    per-row work, and however skewed the copies are, no task gets more than that one had. Any larger
+    table is returned as it is and filtered before it is shuffled.
     """
     spark, files = scan.sparkSession, scan.inputFiles()
     if len(files) != 1 or row_group_count(spark, files[0]) != 1:
