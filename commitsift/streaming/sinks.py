@@ -1,12 +1,34 @@
 """Restartable sinks for streams."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from commitsift.session import task_count
 from commitsift.sinks.tables import upsert_batch
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_starting = Lock()
+
+
+@contextmanager
+def _state_sized_for_tasks(spark: SparkSession) -> Iterator[None]:
+    """Give a query started in the block one state store per task that the session can use.
+
+    A query copies the session's settings when it first starts and keeps that number of stores for
+    good. Each store costs files in every batch, and too few leave cores idle.
+    """
+    with _starting:
+        original = spark.conf.get(_PARTITIONS_SETTING)
+        spark.conf.set(_PARTITIONS_SETTING, task_count(spark))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, original)
+
 
 def _writer(rows: DataFrame, location: str, interval: str | None) -> DataStreamWriter:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -20,7 +42,8 @@ def start_appending(rows: DataFrame, location: str, interval: str | None = None)
     The query looks for new input every ``interval``, such as ``"1 minute"``. Without one it stops
     when it has worked off what is there.
     """
-    return _writer(rows, location, interval).format("parquet").start(location)
+    with _state_sized_for_tasks(rows.sparkSession):
+        return _writer(rows, location, interval).format("parquet").start(location)
 
 
 def start_upserting(
@@ -31,7 +54,9 @@ def start_upserting(
     def store(changes: DataFrame, batch_id: int) -> None:
         upsert_batch(changes, batch_id, location, key)
 
-    return _writer(aggregates, location, interval).outputMode("update").foreachBatch(store).start()
+    writer = _writer(aggregates, location, interval).outputMode("update").foreachBatch(store)
+    with _state_sized_for_tasks(aggregates.sparkSession):
+        return writer.start()
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:

@@ -89,6 +89,16 @@ def test_a_flood_of_copies_is_dropped_before_the_shuffle(spark, tmp_path, output
     assert dedupe.customMetrics["numDroppedDuplicateRows"] < 100
 
 
+def test_state_is_sized_for_the_cores_and_the_session_is_left_as_it_was(spark, data_dir, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    query = commits.start_commit_counts(Tables(session, str(data_dir)).stream("commits"), output)
+    query.awaitTermination()
+    stores = {operator.numShufflePartitions for operator in query.lastProgress.stateOperators}
+    assert stores == {spark.sparkContext.defaultParallelism}
+    assert session.conf.get("spark.sql.shuffle.partitions") == "200"
+
+
 def test_repo_updates(spark, data_dir, restarts, output, quarantine):
     for stream in restarts("search_pages"):
         await_all(deliveries.start_repo_updates(stream, output, quarantine))
