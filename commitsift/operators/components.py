@@ -57,8 +57,9 @@ def _components(edges: DataFrame, block_size: int, level: int) -> DataFrame:
     meeting_point = F.least(F.xxhash64(F.lit(level), "one"), F.xxhash64(F.lit(level), "other"))
     order = ["scope", meeting_point, "one", "other"]
     arranged = edges.repartitionByRange(blocks, *order).sortWithinPartitions(*order)
+    kind = dict(edges.dtypes)["one"]
     labels = materialize(
-        map_partition_rows(arranged, label_blocks, "scope string, node string, component string")
+        map_partition_rows(arranged, label_blocks, f"scope string, node {kind}, component {kind}")
     )
     if blocks == 1:
         return labels
@@ -78,9 +79,9 @@ def _components(edges: DataFrame, block_size: int, level: int) -> DataFrame:
 def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
     """Label every linked node with the smallest node of its component.
 
-    ``edges`` has the text columns ``scope``, ``one`` and ``other``. Equal names in different scopes
-    are different nodes. The result has ``scope``, ``node`` and ``component``; a node that is linked
-    only to itself is left out.
+    ``edges`` has a text ``scope`` and the nodes ``one`` and ``other``, both text or both numbers.
+    Equal names in different scopes are different nodes. The result has ``scope``, ``node`` and
+    ``component``; a node that is linked only to itself is left out.
     """
     if block_size < 2:
         raise ValueError("A block must hold at least two edges")

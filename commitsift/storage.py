@@ -7,7 +7,9 @@ can reach, so losing an executor never loses data.
 import os
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from urllib.parse import unquote
 
@@ -18,6 +20,8 @@ from commitsift.session import is_local
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _MOUNTED_FOLDER_SETTING = "spark.commitsift.mountedDir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch locations of the innermost scope")
+
 
 def _hadoop_path(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -91,11 +95,27 @@ def _session_folder(spark: SparkSession, parent: str) -> str:
 
 
 def _unused_location(spark: SparkSession, parent: str, label: str) -> str:
-    return f"{_session_folder(spark, parent)}/{label}-{uuid.uuid4().hex[:12]}"
+    location = f"{_session_folder(spark, parent)}/{label}-{uuid.uuid4().hex[:12]}"
+    _made_in_scope.get([]).append(location)
+    return location
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, when the block ends, the scratch folders and tables that this thread made in it."""
+    made = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for location in made:
+            file_system, path = _hadoop_path(spark, location)
+            file_system.delete(path, True)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused location in the shared folder that lasts as long as the application."""
+    """An unused location in the shared folder that lasts to the end of its scope or session."""
     return _unused_location(spark, _shared_folder(spark), label)
 
 
@@ -129,3 +149,12 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     location = scratch_folder(rows.sparkSession, "table")
     rows.write.partitionBy(*partition_by).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def settle(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a computation in several steps, and free the steps' own tables."""
+    location = scratch_folder(spark, "table")
+    with scratch_scope(spark):
+        rows = build()
+        rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
