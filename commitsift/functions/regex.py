@@ -1,9 +1,19 @@
-"""Run user-written search patterns, given in Python's regex dialect, as Spark expressions."""
+"""Run user-written search patterns, given in Python's regex dialect, as Spark expressions.
+
+Patterns run in the JVM, except those that repeat a group. Java's matcher takes a stack frame for
+each repetition, so a long message would end the executor. Such patterns run in an Arrow function on
+matchers that need no stack, and only on the messages that pass the substring test.
+"""
 
 import re
 import warnings
+from contextlib import suppress
+from string import ascii_lowercase
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from commitsift.functions.logic import any_of
 
@@ -16,6 +26,12 @@ _JAVA_SPELLING = {"{": r"\{", r"\Z": r"\z"}
 _FLAGS = "(?dU)"
 _CASELESS_FLAGS = "(?dUi-u)"
 
+# Java may also take a frame for each counted repetition of a single character.
+_MOST_COUNTED_REPEATS = 200
+
+# Syntax that RE2 accepts but reads differently than Python does.
+_DIFFERS_IN_RE2 = re.compile(r"\\[0-9A-Za-z]|\(\?[^:]|\$|\{,|\[:")
+
 
 def problem(pattern: str) -> str | None:
     """Why a pattern cannot be used, ``'empty'`` or ``'malformed'``, or None if it can."""
@@ -70,24 +86,75 @@ def required_literals(pattern: str) -> list[str]:
     return list(dict.fromkeys(literals)) if all(literals) else []
 
 
+def needs_deep_stack(pattern: str) -> bool:
+    """Whether Java's matcher could recurse as deep as the message is long."""
+    tokens = _TOKEN.findall(pattern)
+    return any(
+        repeated == ")" or any(int(n) > _MOST_COUNTED_REPEATS for n in re.findall(r"\d+", token))
+        for repeated, token in zip(tokens, tokens[1:])
+        if token in ("*", "+") or (token[0], token[-1]) == ("{", "}")
+    )
+
+
+def _for_lowered_text(pattern: str) -> str:
+    """A pattern that finds in lowered text what this one finds there when ASCII case is ignored."""
+
+    def lowered(token: str) -> str:
+        if not token.startswith("["):
+            return token.lower() if len(token) == 1 and token.isascii() else token
+        taken = "".join(re.findall(token, ascii_lowercase, re.IGNORECASE | re.ASCII))
+        if not token.startswith("[^"):
+            return f"(?:{'|'.join([token, *taken])})"
+        refused = "".join(letter for letter in ascii_lowercase if letter not in taken)
+        return re.sub(r"(?<!\\)-\Z", r"\\-", token[:-1]) + refused + "]"
+
+    return "".join(map(lowered, _TOKEN.findall(pattern)))
+
+
+def _leftmost_offset(text: Column, pattern: str) -> Column:
+    """The byte offset of the first occurrence, or -1.
+
+    RE2 takes a whole batch in linear time. What it cannot express is left to Python's matcher.
+    """
+
+    def offset(text: str | None) -> int | None:
+        if text is None:
+            return None
+        return len(text[: hit.start()].encode()) if (hit := re.search(pattern, text)) else -1
+
+    def find(texts: pa.Array) -> pa.Array:
+        if not _DIFFERS_IN_RE2.search(pattern):
+            with suppress(pa.ArrowInvalid):
+                return pc.find_substring_regex(texts, pattern).cast(pa.int32())
+        return pa.array(map(offset, texts.to_pylist()), pa.int32())
+
+    return F.arrow_udf(find, "int")(text)
+
+
+def _screened_search(text: Column, pattern: str, literals: list[str], any_case: bool) -> Column:
+    screen = any_of([text.contains(literal) for literal in literals]) if literals else F.lit(True)
+    if needs_deep_stack(pattern):
+        exact = _for_lowered_text(pattern) if any_case else pattern
+        return screen & (_leftmost_offset(F.when(screen, text), exact) >= 0)
+    return screen & text.rlike((_CASELESS_FLAGS if any_case else _FLAGS) + _java_body(pattern))
+
+
 def occurs(text: Column, pattern: str) -> Column:
     """Whether the pattern occurs anywhere in the text.
 
     Most texts are ruled out by a substring test, which is several times cheaper than the regex.
     """
-    search = text.rlike(_FLAGS + _java_body(pattern))
-    literals = required_literals(pattern)
-    return any_of([text.contains(literal) for literal in literals]) & search if literals else search
+    return _screened_search(text, pattern, required_literals(pattern), any_case=False)
 
 
 def occurs_in_any_case(lowered_text: Column, pattern: str) -> Column:
     """Like :func:`occurs` but ignoring ASCII case, for a text whose ASCII letters are lowered."""
-    search = lowered_text.rlike(_CASELESS_FLAGS + _java_body(pattern))
     literals = [literal.encode().lower().decode() for literal in required_literals(pattern)]
-    screens = [lowered_text.contains(literal) for literal in literals]
-    return any_of(screens) & search if screens else search
+    return _screened_search(lowered_text, pattern, literals, any_case=True)
 
 
-def lead_up_regex(pattern: str) -> str:
-    """A Java regex that matches everything before the pattern's leftmost occurrence."""
-    return rf"{_FLAGS}\A(?s:.*?)(?={_java_body(pattern)})"
+def lead_up(text: Column, pattern: str) -> Column:
+    """Everything before the pattern's leftmost occurrence; empty if there is none."""
+    if needs_deep_stack(pattern):
+        return F.substring(text.cast("binary"), 1, _leftmost_offset(text, pattern)).cast("string")
+    return F.regexp_extract(text, rf"{_FLAGS}\A(?s:.*?)(?={_java_body(pattern)})", 0)

@@ -4,7 +4,6 @@ Several reports first count commits by their combination of hits. There are few
 whatever is done per pattern or per pair of patterns is done on a handful of rows.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +21,7 @@ from commitsift.operators.mining import (
     set_hits,
 )
 from commitsift.operators.ordering import top_per_group
+from commitsift.operators.prefilter import possibly_among
 from commitsift.operators.reviews import reviewed_commits, verdicts
 from commitsift.schemas import COMMIT_KEY, HASH_FIRST_KEY, MATCH_KEY
 from commitsift.storage import checkpoint, materialize
@@ -46,7 +46,7 @@ def explain_matches(
             pattern_id == pattern.pattern_id,
             F.struct(
                 F.lit(pattern.text).alias("pattern"),
-                F.regexp_extract("message", regex.lead_up_regex(pattern.text), 0).alias("lead_up"),
+                regex.lead_up(F.col("message"), pattern.text).alias("lead_up"),
             ),
         )
         for pattern in patterns.patterns
@@ -174,24 +174,9 @@ def compare_drafts(
 
 
 def estimate_rates(
-    commits: DataFrame,
-    drafts: PatternSets,
-    tolerance: float = 0.005,
-    risk: float = 1e-9,
-    gate: CommitGate = DEFAULT_GATE,
+    commits: DataFrame, drafts: PatternSets, gate: CommitGate = DEFAULT_GATE
 ) -> DataFrame:
-    """The share of candidates that each set would match, from a repeatable sample of them.
-
-    The sample is drawn by a hash of the commit key. By Hoeffding's inequality its size keeps the
-    chance of an error above ``tolerance`` below ``risk``; fewer candidates are all searched.
-    """
-    sample_size = math.log(2 / risk) / (2 * tolerance**2)
-    draw = F.xxhash64(*COMMIT_KEY)
-    if commits.count() > sample_size:
-        (population,) = commits.where(gate.admits()).agg(F.approx_count_distinct(draw)).first()
-        # The margin covers the error of the estimated population.
-        fraction = 1.25 * sample_size / max(population, 1)
-        commits = commits.where(draw / 2.0**64 + 0.5 <= fraction)
+    """The share of all candidates that each set would match, in one pass that stores nothing."""
     tagged = candidates(commits, drafts.matched_sets().alias("sets"), gate=gate)
     rates = [
         F.struct(
@@ -244,12 +229,17 @@ def review_sample(
     size: int = 20,
     gate: CommitGate = DEFAULT_GATE,
 ) -> DataFrame:
-    """Up to ``size`` unreviewed hits per pattern, drawn by the SHA-256 digest of their links."""
+    """Up to ``size`` unreviewed hits per pattern, drawn by the SHA-256 digest of their links.
+
+    Only keys are ranked. The messages of the few that are drawn are fetched afterwards.
+    """
     pattern_id = F.explode(patterns.hit_ids()).alias("pattern_id")
-    hits = candidates(commits, pattern_id, "message", gate=gate)
+    hits = candidates(commits, pattern_id, gate=gate)
     unreviewed = materialize(hits.join(distinct_commits(reviews), HASH_FIRST_KEY, "left_anti"))
     order = [F.sha2(urls.commit_url(), 256), "repo_url"]
-    drawn = top_per_group(unreviewed, size, "sample_rank", order, ["pattern_id"])
+    drawn = materialize(top_per_group(unreviewed, size, "sample_rank", order, ["pattern_id"]))
+    messages = distinct_commits(possibly_among(commits, drawn, HASH_FIRST_KEY), "message")
+    drawn = drawn.join(messages, HASH_FIRST_KEY)
     populations = unreviewed.groupBy("pattern_id").agg(F.count("*").alias("population"))
     return drawn.join(populations, "pattern_id").select(
         "pattern_id",

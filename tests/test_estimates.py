@@ -7,9 +7,6 @@ import pytest
 
 from commitsift.plans import findings, histories, patterns
 from commitsift.plans.statements import statement
-from commitsift.reports.patterns import estimate_rates
-from commitsift.sources.patterns import load_pattern_files
-from commitsift.sources.tables import Tables
 from tests.support import run_sql
 
 
@@ -65,7 +62,8 @@ def true_rates(data_dir):
     return {name: (len(texts), rate(texts)) for name, texts in usable.items()}
 
 
-def test_rates_of_a_small_table_are_exact(spark, data_dir):
+def test_rates_are_exact(spark, data_root):
+    data_dir = data_root / "sf0.1"
     expected = true_rates(data_dir)
     estimates = patterns.estimate_pattern_rates(spark, str(data_dir)).collect()
     assert {row.pattern_set for row in estimates} > expected.keys()
@@ -73,18 +71,6 @@ def test_rates_of_a_small_table_are_exact(spark, data_dir):
         assert figures == pytest.approx(expected.get(name, (0, 0)))
 
 
-def test_sampled_rates_are_repeatable_and_within_the_tolerance(spark, data_root):
-    tables, expected = Tables(spark, str(data_root / "sf0.1")), true_rates(data_root / "sf0.1")
-    drafts = load_pattern_files(tables["pattern_files"])
-    once, twice = (
-        estimate_rates(commits, drafts, tolerance=0.03).collect()
-        for commits in (tables["commits"], tables["commits"].repartition(3))
-    )
-    assert once == twice
-    errors = [abs(rate - expected.get(name, (0, 0))[1]) for name, _, rate in once]
-    assert 0 < max(errors) <= 0.03
-
-
 def test_grown_terms(spark, data_dir):
     words = {
         (row["repo_url"], row["commit_hash"]): {

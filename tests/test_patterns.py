@@ -10,7 +10,10 @@ from commitsift.frames import literal_frame
 from commitsift.functions import regex, text
 from commitsift.functions.default_patterns import default_pattern_sets
 from commitsift.functions.patterns import PatternSets
+from commitsift.operators.mining import match_records
+from commitsift.reports.patterns import explain_matches, near_misses
 from commitsift.sources.patterns import load_pattern_files, read_pattern_files
+from tests.support import column, commit, sha, table
 
 PATTERN_PIECES = [
     *"aabbB. ^$|?*+(){}-é🚀",
@@ -29,6 +32,8 @@ def samples():
     rng = random.Random(6)
     drawn = ("".join(rng.choices(PATTERN_PIECES, k=rng.randint(1, 5))) for _ in range(700))
     patterns = sorted({pattern for pattern in drawn if not regex.problem(pattern)})
+    repeated = (f"({pattern}|b){rng.choice(['*a', '+', '{2,}'])}" for pattern in patterns[::3])
+    patterns += [pattern for pattern in repeated if not regex.problem(pattern)]
     messages = {"".join(rng.choices(MESSAGE_PIECES, k=rng.randint(0, 10))) for _ in range(300)}
     return patterns, sorted(messages)
 
@@ -122,3 +127,18 @@ def test_pattern_files_on_disk(spark, tmp_path):
     assert [pattern.text for pattern in sets.patterns] == ["x{1,3}", "#z "]
     with pytest.raises(ValueError, match="malformed"):
         load_pattern_files(files, skip_unusable=False)
+
+
+@pytest.mark.parametrize(
+    "pattern",
+    ["cut([a-z]| )*latency", "cut( [a-z]+)+ latency", r"cut(\w| ){2,}latency", "cut.{9,99999}cy"],
+)
+def test_repeated_groups_on_very_long_messages(spark, pattern):
+    long = "cut" + " the" * 24_000 + " latency"
+    messages = ["é\n" + long, long.upper(), long.replace(" ", "\n", 1), "latency cut", None]
+    commits = table(spark, "commits", [commit(n, message) for n, message in enumerate(messages)])
+    sets = PatternSets.of({"p": [pattern]})
+    assert column(match_records(commits, sets), "commit_hash") == [sha(0)]
+    assert explain_matches(commits, sets).select("line_no", "line_text").collect() == [(2, long)]
+    reasons = dict(near_misses(commits, sets).select("commit_hash", "reason").collect())
+    assert reasons == {sha(1): "case", sha(2): "line_break"}
