@@ -1,65 +1,131 @@
-"""Lines and functions of C, C++ and CUDA source text."""
+"""Lines and functions of C, C++ and CUDA source text, with built-in functions only.
+
+No expression here backtracks, so a source of any length takes linear time and constant stack.
+"""
 
 import re
-from collections import Counter
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A definition starts in the first column: an optional return type, a name, a parameter list, any
-# qualifiers or initialisers, and an opening brace. It runs to a closing brace in the first column,
-# or else up to the next definition, so unbalanced braces spoil only one function.
-_NAME = r"(?:[\w:~]*operator *+(?:\(\)|[^\w\s(]++)|[A-Za-z_~][\w:~]*+)"
-_NOT_NAMES = "if|else|for|while|switch|catch|return|__attribute__|__launch_bounds__"
-_PARAMETERS = r"\((?:[^;{}()]++|\([^;{}()]*+\))*+\)"
-_HEAD = (
-    rf"^(?=[A-Za-z_])(?>[^;{{}}=\n]*?(?<![\w:~])(?!(?:{_NOT_NAMES})\b)({_NAME})\s*+{_PARAMETERS})"
-    r"[^;{}=\n]*+(?:\n[ \t][^;{}=\n]*+)*+\s*+\{"
+# What is not code: comments, preprocessor lines and quoted literals.
+_COMMENT = r"//[^\n]*+|/\*(?:[^*]++|\*(?!/))*+(?:\*/)?+"
+_DIRECTIVE = r"(?<![^\n])[ \t]*+#(?:[^\n\\]++|\\\r?\n|\\)*+"
+_LITERAL = r""""(?:[^"\\\n]++|\\[^\n])*+"|'(?:[^'\\\n]++|\\[^\n])*+'"""
+_NOT_CODE = f"{_COMMENT}|{_DIRECTIVE}|{_LITERAL}"
+
+_STRETCH = rf"""(?:{_NOT_CODE}|[^{{}};/"'\n]++|[/"'\n])*+[{{}};]?+"""
+_LEAD_IN = rf"\A(?:{_DIRECTIVE}|{_COMMENT}|\s|(?:public|protected|private)\s*+:(?!:))*+"
+_ANNOTATION = r"\b(?:__attribute__|__launch_bounds__|__declspec|alignas)\s*+" + (
+    r"\((?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+\)"
+)
+_NAME = (
+    r"(?<![\w:~])((?:\w++(?:<[^<>()]*+>)?+::)*+(?:operator\b(?:\s*+\(\)|[^(]++)|~?+\w++))\s*+\("
 )
-_ONE_LINE_BODY = r".*\}(?=[ \t\r;]*+(?://.*)?$)"
-_BODY = rf".*+(?:\n(?!\}}|\z|{_HEAD}).*+)*+(?:\n\}})?"
-_FUNCTION = rf"(?dm){_HEAD}(?:{_ONE_LINE_BODY}|{_BODY})"
+_SCOPE_NAME = r"\b(?:class|struct|union|namespace)\s++(\w++(?:::\w++)*+)(?!\s*+[,>=])"
 
+_WALK = """
+    struct<
+        place: int, scopes: array<string>, depth: int, start: int, name: string, strays: int,
+        found: array<struct<name: string, start: int, stop: int>>
+    >
+"""
 
-def functions(source: Column | str) -> Column:
-    """The text of each unindented function definition; empty for null.
 
-    Like the hunk headers of a diff, this goes by layout and needs no compilable code.
-    """
-    return F.regexp_extract_all(F.coalesce(source, F.lit("")), F.lit(_FUNCTION), 0)
+def _with_final_line_feed(source: Column | str) -> Column:
+    return F.concat(F.coalesce(source, F.lit("")), F.lit("\n"))
+
+
+def stretches(source: Column | str) -> Column:
+    """The source and one more line feed, cut after each brace and semicolon of its code."""
+    return F.regexp_extract_all(_with_final_line_feed(source), F.lit(_STRETCH), 0)
 
 
-def function_name(function: Column) -> Column:
-    """The name, with any class prefix, in the text of one definition."""
-    return F.regexp_extract(function, f"(?dm){_HEAD}", 1)
+def _ended(walk: Column, stop: Column) -> Column:
+    begun = (walk[name].alias(name) for name in ("name", "start"))
+    return F.array_append(walk["found"], F.struct(*begun, stop.alias("stop")))
 
 
-def _line_counts(source: str | None) -> Counter:
-    return Counter(f"{source or ''}\n".replace("\r\n", "\n").split("\n"))
+def _step(walk: Column, stretch: Column) -> Column:
+    """Outside functions, a brace opens a function if a parameter list precedes it, else a scope."""
+    place, scopes, depth = walk["place"] + 1, walk["scopes"], walk["depth"]
 
+    def then(**changed: Column) -> Column:
+        names = ("scopes", "depth", "start", "name", "strays", "found")
+        return F.struct(place, *(changed.get(name, walk[name]) for name in names)).cast(_WALK)
 
-def _differing_lines(before: str | None, after: str | None) -> list[str]:
-    old, new = _line_counts(before), _line_counts(after)
-    texts = sorted({line for line, _ in old.items() ^ new.items() if line})
-    return [line for line in texts for _ in range(abs(old[line] - new[line]))]
+    opens, closes = stretch.endswith("{"), stretch.endswith("}")
+    head = F.regexp_replace(stretch, f"{_NOT_CODE}|{_ANNOTATION}", " ")
+    name = F.array_append(F.array_remove(scopes, ""), F.rtrim(F.regexp_extract(head, _NAME, 1)))
+    return (
+        F.when(~opens & ~closes, then())
+        .when(closes & (depth == 1), then(depth=F.lit(0), found=_ended(walk, place)))
+        .when(depth > 0, then(depth=F.when(opens, depth + 1).otherwise(depth - 1)))
+        .when(closes & (F.size(scopes) == 0), then(strays=walk["strays"] + 1))
+        .when(closes, then(scopes=F.slice(scopes, 1, F.size(scopes) - 1)))
+        .when(
+            head.contains("(") & ~head.rlike(r"=\s*+\{\z"),
+            then(depth=F.lit(1), start=place, name=F.array_join(name, "::")),
+        )
+        .otherwise(then(scopes=F.array_append(scopes, F.regexp_extract(head, _SCOPE_NAME, 1))))
+    )
 
 
-def changed_lines(before: Column | str, after: Column | str) -> Column:
-    """Each line text as often as its number of occurrences differs between two sources.
+def functions(pieces: Column | str) -> Column:
+    """The ``functions`` in the :func:`stretches` of a source, and whether it ``is_balanced``.
 
-    Empty lines and a final carriage return are ignored, and a null source has no lines. Spark's
-    array functions treat arrays as sets, so the counting is done in an Arrow UDF.
+    Definitions are found by brace depth, so layout does not matter and nothing needs to compile.
+    Each has a ``name``, prefixed with its classes and namespaces, and its ``text`` from the
+    template or return type on. A body that is never closed runs to the end of the source.
     """
 
-    def compare(befores: pa.Array, afters: pa.Array) -> pa.Array:
-        differences = map(_differing_lines, befores.to_pylist(), afters.to_pylist())
-        return pa.array(differences, pa.list_(pa.string()))
+    def with_text(function: Column) -> Column:
+        own = F.slice(pieces, function["start"], function["stop"] - function["start"] + 1)
+        text = F.regexp_replace(F.array_join(own, ""), rf"{_LEAD_IN}|\n\z", "")
+        return F.struct(function["name"].alias("name"), text.alias("text"))
 
-    return F.arrow_udf(compare, "array<string>")(before, after)
+    def finish(walk: Column) -> Column:
+        found = F.when(walk["depth"] > 0, _ended(walk, walk["place"])).otherwise(walk["found"])
+        unmatched = walk["depth"] + F.size(walk["scopes"]) + walk["strays"]
+        return F.struct(
+            F.transform(found, with_text).alias("functions"), (unmatched == 0).alias("is_balanced")
+        )
+
+    zero, none = F.lit(0), F.array()
+    outset = F.struct(zero, none, zero, zero, F.lit(""), zero, none).cast(_WALK)
+    return F.aggregate(pieces, outset, _step, finish)
 
 
 def has_keyword(line: Column, keywords: Sequence[str]) -> Column:
     """Whether a line contains any of the keywords, in any ASCII case."""
     return line.rlike("(?i)" + "|".join(map(re.escape, keywords))) if keywords else F.lit(False)
+
+
+def line_changes(before: Column | str, after: Column | str, keywords: Sequence[str]) -> Column:
+    """``changed_lines`` between two sources, and the ``keyword_lines`` among them.
+
+    A line text changes by the difference in how often it occurs. Empty lines and a final carriage
+    return are ignored, and a null source has no lines. Both sides' lines are sorted together with
+    opposite signs, so one pass adds up each text's balance.
+    """
+
+    def signed_lines(source: Column | str, sign: int) -> Column:
+        lines = F.split(F.replace(_with_final_line_feed(source), F.lit("\r\n"), F.lit("\n")), "\n")
+        return F.transform(lines, lambda line: F.struct(line.alias("line"), F.lit(sign).alias("n")))
+
+    def step(tally: Column, entry: Column) -> Column:
+        is_same = tally["line"] == entry["line"]
+        settled = F.when(is_same, 0).otherwise(F.abs(tally["n"]))
+        with_keyword = F.when((settled > 0) & has_keyword(tally["line"], keywords), settled)
+        return F.struct(
+            entry["line"].alias("line"),
+            (F.when(is_same, tally["n"]).otherwise(0) + entry["n"]).alias("n"),
+            (tally["changed_lines"] + settled).alias("changed_lines"),
+            (tally["keyword_lines"] + with_keyword.otherwise(0)).alias("keyword_lines"),
+        )
+
+    # Every side has an empty line, which sorts last: it settles the others and is never counted.
+    entries = F.sort_array(F.concat(signed_lines(before, -1), signed_lines(after, 1)), asc=False)
+    counts = (F.lit(0).alias(name) for name in ("n", "changed_lines", "keyword_lines"))
+    return F.aggregate(entries, F.struct(F.lit("").alias("line"), *counts), step)

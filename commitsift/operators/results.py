@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitsift.operators.ordering import greatest_per_group
+from commitsift.operators.prefilter import possibly_among
 from commitsift.schemas import COMMIT_KEY, FIGURES, HASH_FIRST_KEY, MATCH_COLUMNS, MATCH_KEY
+from commitsift.storage import materialize
 
 _DETAILS = ["message", "commit_date", "author_name"]
 
@@ -40,8 +42,10 @@ def backfill(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
     is_full = F.col("layout") == "full"
     preference = [is_full, "collected_at", "file_id", "record_no"]
-    winners = greatest_per_group(deliveries, [*HASH_FIRST_KEY, "pattern_set"], preference)
-    history = commits.select(*COMMIT_KEY, F.struct(*_DETAILS).alias("history"))
+    match_key = [*HASH_FIRST_KEY, "pattern_set"]
+    winners = materialize(greatest_per_group(deliveries, match_key, preference))
+    needed = possibly_among(commits, winners.where(~is_full), HASH_FIRST_KEY)
+    history = needed.select(*COMMIT_KEY, F.struct(*_DETAILS).alias("history"))
     details = F.when(is_full, F.struct(*_DETAILS)).otherwise(F.col("history"))
     filled_from = F.when(is_full, "file").when(F.col("history").isNotNull(), "history")
     return winners.join(history.dropDuplicates(HASH_FIRST_KEY), HASH_FIRST_KEY, "left").select(

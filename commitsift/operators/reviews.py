@@ -3,15 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commitsift.operators.prefilter import possibly_among
 from commitsift.schemas import COMMIT_KEY, HASH_FIRST_KEY
 
 
 def reviewed_commits(commits: DataFrame, reviews: DataFrame, *columns: Column | str) -> DataFrame:
     """The commit key and ``columns`` of each commit that has a review.
 
-    If the reviews are small enough to broadcast, the planner applies them directly to the scan.
+    Nearly all other commits are dropped where they are read, before anything is shuffled.
     """
-    unique = commits.select(*COMMIT_KEY, *columns).dropDuplicates(HASH_FIRST_KEY)
+    likely = possibly_among(commits, reviews, HASH_FIRST_KEY)
+    unique = likely.select(*COMMIT_KEY, *columns).dropDuplicates(HASH_FIRST_KEY)
     return unique.join(reviews.select(HASH_FIRST_KEY).distinct(), HASH_FIRST_KEY, "left_semi")
 
 

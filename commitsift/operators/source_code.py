@@ -10,7 +10,9 @@ from commitsift.functions import changes, code
 from commitsift.functions.patterns import PatternSets
 from commitsift.functions.text import empty_to_null
 from commitsift.operators.mining import DEFAULT_GATE, CommitGate, distinct_commits
+from commitsift.operators.prefilter import possibly_among
 from commitsift.schemas import COMMIT_KEY, FILE_KEY, HASH_FIRST_KEY
+from commitsift.storage import materialize
 
 CONCURRENCY_KEYWORDS = ("mutex", "atomic", "barrier", "thread")
 
@@ -24,7 +26,7 @@ def matched_sources(
     """The text before and after of each source file of each matching commit.
 
     ``skip_reason`` is null where the pair is usable, ``missing`` where no version was stored, and
-    otherwise the error met when reading the file.
+    otherwise the error met when reading the file. The texts of other commits are not shuffled.
     """
     paths = F.col("files.path").alias("paths")
     admitted = commits.where(gate.admits()).select(*COMMIT_KEY, "message", paths)
@@ -34,9 +36,9 @@ def matched_sources(
         F.explode(F.filter("paths", gate.is_source)).alias("path"),
         F.array_join("sets", ",").alias("pattern_sets"),
     )
-    key = [*HASH_FIRST_KEY, "path"]
+    wanted, key = materialize(wanted), [*HASH_FIRST_KEY, "path"]
     versions = (
-        file_versions.where(gate.is_source(F.col("path")))
+        possibly_among(file_versions.where(gate.is_source(F.col("path"))), wanted, key)
         .dropDuplicates(key)
         .withColumn("is_stored", F.lit(True))
     )
@@ -58,18 +60,23 @@ def usable_pairs(sources: DataFrame) -> DataFrame:
 def changed_functions(pairs: DataFrame) -> DataFrame:
     """One row per function that a pair of sources adds, deletes or modifies, with both texts.
 
-    Functions are matched by name within a file. Of several with one name, such as overloads, those
-    that are unchanged are set aside and the rest are reported together.
+    Functions are matched by their qualified name within a file. Of several with one name, such as
+    overloads, those that are unchanged are set aside and the rest are reported together. Moving a
+    function or changing line endings is no change. Where the braces of a side do not pair up,
+    ``is_balanced`` is false and the rows are a best effort.
     """
-    found = evaluate_once(
-        pairs, before=code.functions("source_before"), after=code.functions("source_after")
-    )
-    side_by_side = F.create_map(
-        F.lit("before"),
-        F.array_except("before", "after"),
-        F.lit("after"),
-        F.array_except("after", "before"),
-    )
+    sides = ("before", "after")
+    cut = evaluate_once(pairs, **{f"cut_{s}": code.stretches(f"source_{s}") for s in sides})
+    found = evaluate_once(cut, **{side: code.functions(f"cut_{side}") for side in sides})
+
+    def digest(function: Column) -> Column:
+        return F.xxhash64(function["name"], F.replace(function["text"], F.lit("\r\n"), F.lit("\n")))
+
+    digests = (F.transform(f"{side}.functions", digest) for side in sides)
+    found = evaluate_once(found, unchanged=F.array_intersect(*digests))
+
+    def changed_in(side: str) -> Column:
+        return F.filter(f"{side}.functions", lambda f: ~F.array_contains("unchanged", digest(f)))
 
     def text_in(side: str) -> Column:
         on_side = F.when(F.col("side") == side, F.struct("place", "text"))
@@ -77,10 +84,14 @@ def changed_functions(pairs: DataFrame) -> DataFrame:
 
     before, after = text_in("before"), text_in("after")
     change_type = F.when(before.isNull(), "added").when(after.isNull(), "deleted")
+    side_by_side = F.map_from_arrays(F.lit(list(sides)), F.array(*map(changed_in, sides)))
+    is_balanced = (F.col("before.is_balanced") & F.col("after.is_balanced")).alias("is_balanced")
+    file = [*FILE_KEY, "pattern_sets"]
     return (
-        found.select("*", F.explode(side_by_side).alias("side", "texts"))
-        .select("*", F.posexplode("texts").alias("place", "text"))
-        .groupBy(*FILE_KEY, "pattern_sets", code.function_name(F.col("text")).alias("method_name"))
+        found.select(*file, is_balanced, F.explode(side_by_side).alias("side", "functions"))
+        .select("*", F.posexplode("functions").alias("place", "function"))
+        .withColumn("text", F.col("function.text"))
+        .groupBy(*file, "is_balanced", F.col("function.name").alias("method_name"))
         .agg(
             change_type.otherwise("modified").alias("change_type"),
             before.alias("method_before"),
@@ -100,13 +111,9 @@ def keyword_line_changes(
     file is reduced to two numbers where it is read, and no source text is shuffled.
     """
     readable = file_versions.where(F.col("read_error").isNull() & gate.is_source(F.col("path")))
-    diffs = evaluate_once(readable, changed=code.changed_lines("source_before", "source_after"))
-    with_keyword = F.filter("changed", lambda line: code.has_keyword(line, keywords))
-    files = diffs.select(
-        *FILE_KEY,
-        F.array_size("changed").alias("changed_lines"),
-        F.array_size(with_keyword).alias("keyword_lines"),
-    ).distinct()
+    counts = code.line_changes("source_before", "source_after", keywords)
+    counted = evaluate_once(readable, counts=counts)
+    files = counted.select(*FILE_KEY, "counts.changed_lines", "counts.keyword_lines").distinct()
     return (
         files.groupBy(*COMMIT_KEY)
         .agg(

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from commitsift.jobs import mining as jobs
 from commitsift.jobs.study import run_study
@@ -103,12 +104,16 @@ def source_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changed_methods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the functions that matching commits add, delete or modify."""
+    """List the functions that matching commits add, delete or modify, in both tables of texts."""
     tables = Tables(spark, data_dir)
-    sources = source_code.matched_sources(
-        tables["commits"], tables.patterns(), tables["file_versions"]
-    )
-    return source_code.changed_functions(source_code.usable_pairs(sources))
+    commits, patterns = tables["commits"], tables.patterns()
+
+    def changed_in(name: str) -> DataFrame:
+        sources = source_code.matched_sources(commits, patterns, tables[name])
+        changed = source_code.changed_functions(source_code.usable_pairs(sources))
+        return changed.withColumn("source_table", F.lit(name))
+
+    return changed_in("code_versions").unionByName(changed_in("file_versions"))
 
 
 def keyword_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:

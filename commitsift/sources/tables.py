@@ -9,7 +9,6 @@ from commitsift import schemas
 from commitsift.functions.patterns import PatternSets
 from commitsift.sinks.versions import resolve
 from commitsift.sources.patterns import load_patterns
-from commitsift.storage import row_group_count
 
 SCHEMAS = {
     "repos": schemas.REPOS,
@@ -19,27 +18,13 @@ SCHEMAS = {
     "commits": schemas.COMMITS,
     "repo_bundles": schemas.REPO_BUNDLES,
     "file_versions": schemas.FILE_VERSIONS,
+    "code_versions": schemas.FILE_VERSIONS,
     "result_files": schemas.RESULT_FILES,
     "commit_reviews": schemas.COMMIT_REVIEWS,
     "message_patterns": schemas.MESSAGE_PATTERNS,
     "pattern_files": schemas.PATTERN_FILES,
 }
 
-_COSTLY_PER_ROW = ("commits", "file_versions")
-
-
-def _spread_if_tiny(scan: DataFrame) -> DataFrame:
-    """Partition a table by commit if it is a single row group, which only one task can read.
-
-    Removing replays then needs no shuffle of its own, so this just moves a shuffle ahead of the
-    per-row work, and however skewed the copies are, no task gets more than that one had. Any larger
-    table is returned as it is and filtered before it is shuffled.
-    """
-    spark, files = scan.sparkSession, scan.inputFiles()
-    if len(files) != 1 or row_group_count(spark, files[0]) != 1:
-        return scan
-    return scan.repartition(spark.sparkContext.defaultParallelism, *schemas.HASH_FIRST_KEY)
-
 
 @dataclass(frozen=True)
 class Tables:
@@ -49,8 +34,7 @@ class Tables:
     data_dir: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
-        return _spread_if_tiny(rows) if name in _COSTLY_PER_ROW else rows
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
 
     def location(self, name: str) -> str:
         """Where a table lies, or its current version if a job has replaced it."""

@@ -3,7 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from commitsift.frames import literal_frame
+from commitsift.frames import evaluate_once, literal_frame
 from commitsift.functions import code
 from commitsift.operators.source_code import changed_functions
 
@@ -35,23 +35,55 @@ Grid::Grid(int n)
 bool Grid::operator==(const Grid &other) const {
     return true;
 }
-void never_closed() {
-    work();
-void after_it() {
+namespace outer::inner {
+namespace {
+    template <class T, class U = int>
+    class Box final : public Base<T> {
+    public:
+        // A brace in a comment: {
+        template <typename V>
+        V get(V fallback = V()) const { return log("} \\" }", '{'), fallback; }
+        ~Box() { /* } */ }
+        int operator()(int n) { struct Local { void f() {} }; return [&] { return n; }(); }
+    };
+}
+#define OPEN(x) \\
+    x() {
+extern "C" {
+    void bridge(void) {}
+}
 }
 """
 
 
-def test_functions_are_found_by_layout(spark):
-    frame = literal_frame(spark, [(SOURCE,)], "source string")
-    found = frame.select(F.explode(code.functions("source")).alias("text"))
-    texts = dict(found.select(code.function_name(F.col("text")), "text").collect())
-    assert list(texts) == [
-        *("sum", "blur", "one", "Grid::Grid", "Grid::operator==", "never_closed", "after_it")
+def functions_in(spark, source):
+    frame = literal_frame(spark, [(source,)], "source string")
+    cut = evaluate_once(frame, pieces=code.stretches("source"))
+    (found,) = cut.select(code.functions("pieces")).first()
+    return dict(found.functions), found.is_balanced
+
+
+def test_functions_are_found_by_brace_depth(spark):
+    texts, is_balanced = functions_in(spark, SOURCE)
+    in_namespace = ["Box::get", "Box::~Box", "Box::operator()", "bridge"]
+    assert is_balanced and list(texts) == [
+        *("sum", "blur", "one", "Grid::Grid", "Grid::operator=="),
+        *(f"outer::inner::{name}" for name in in_namespace),
     ]
+    assert texts["sum"].startswith("static inline int\nsum(")
     assert texts["sum"].endswith("return i; }\n    }\n}")
     assert texts["one"] == "int one() { return 1; }"
-    assert texts["never_closed"] == "void never_closed() {\n    work();"
+    assert texts["outer::inner::Box::get"].startswith("template <typename V>")
+    assert texts["outer::inner::Box::get"].endswith("fallback; }")
+
+
+def test_unbalanced_sources_are_flagged(spark):
+    assert functions_in(spark, "void cut() { work(); /* }") == (
+        {"cut": "void cut() { work(); /* }"},
+        False,
+    )
+    assert functions_in(spark, "}\nvoid f() {}") == ({"f": "void f() {}"}, False)
+    assert functions_in(spark, None) == ({}, True)
 
 
 def test_only_changed_functions_are_listed(spark):
@@ -64,22 +96,25 @@ def test_only_changed_functions_are_listed(spark):
             ("a.c", "\n".join([same, overload, old, gone]), "\n".join([new, overload, same])),
             ("b.c", None, fresh),
             ("c.c", None, None),
+            ("d.c", same, same.replace("\n", "\r\n")),
+            ("e.h", "struct S {\n  int\n  g() {}\n};", "struct S {\n  long\n  g() {}\n};"),
         ],
         "path string, source_before string, source_after string",
     ).withColumns({name: F.lit("x") for name in ("repo_url", "commit_hash", "pattern_sets")})
     changed = changed_functions(pairs).drop("repo_url", "commit_hash", "pattern_sets")
+    changed = changed.where("is_balanced").drop("is_balanced")
     assert sorted(changed.collect()) == [
         ("a.c", "f", "modified", old, new),
         ("a.c", "gone", "deleted", gone, None),
         ("b.c", "fresh", "added", None, fresh),
+        ("e.h", "S::g", "modified", "int\n  g() {}", "long\n  g() {}"),
     ]
 
 
 def test_large_and_minified_sources_are_handled(spark):
     long_body = "void big() {\n" + "    step();\n" * 50_000 + "}"
-    one_long_line = "data " + "item(1), " * 30_000
-    frame = literal_frame(spark, [(f"{one_long_line}\n{long_body}",)], "source string")
-    assert frame.select(code.functions("source")).first()[0] == [long_body]
+    one_long_line = "data " + 'item("1"), ' * 30_000 + "/*" + "* " * 50_000 + "*/;"
+    assert functions_in(spark, f"{one_long_line}\n{long_body}") == ({"big": long_body}, True)
 
 
 def test_changed_lines_are_the_multiset_difference(spark):
@@ -92,6 +127,8 @@ def test_changed_lines_are_the_multiset_difference(spark):
         return Counter(filter(None, (line.removesuffix("\r") for line in (text or "").split("\n"))))
 
     frame = literal_frame(spark, [(source(), source()) for _ in range(300)], "a string, b string")
-    for before, after, changed in frame.select("*", code.changed_lines("a", "b")).collect():
+    for before, after, counts in frame.select("*", code.line_changes("a", "b", ["AB"])).collect():
         old, new = line_counts(before), line_counts(after)
-        assert Counter(changed) == (old - new) + (new - old)
+        changed = list(((old - new) + (new - old)).elements())
+        assert counts.changed_lines == len(changed)
+        assert counts.keyword_lines == sum("ab" in line for line in changed)
