@@ -4,15 +4,19 @@ Pairing a commit with each later touch of its files is quadratic on a busy file,
 for quiet files, where the pairs per commit are few. Touches of busy files are counted with running
 totals along the time line instead: the count within a span is the difference of two totals. A
 follow-up may share several busy files with the commit and must count once, so totals are kept for
-sets of busy files and combined by inclusion and exclusion.
+sets of busy files and combined by inclusion and exclusion. Only sets that a watched commit of the
+time has are kept, and sets that the very same commits have share one time line.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitsift.functions.dates import MICROS_PER_HOUR, seconds_between
 from commitsift.operators.mining import distinct_commits
 from commitsift.operators.ordering import with_running_totals
+from commitsift.operators.prefilter import possibly_among
 from commitsift.operators.skew import lookup
 from commitsift.schemas import COMMIT_KEY
 from commitsift.storage import materialize
@@ -20,11 +24,8 @@ from commitsift.storage import materialize
 # A file is busy in a repository if some period, one span long, has more touches of it than this.
 BUSY_TOUCHES = 256
 
-# A commit stands on the time line for every subset of at most this many of its busiest files.
-# Its other files are paired like quiet ones.
-TALLIED_FILES = 9
-
 _FILE = ["path", "repo_url"]
+_SET = ["file_set", "period"]
 
 # What a row of the time line is: a touch, or a reading of the total at either end of a span.
 _START, _TOUCH, _END = -1, 0, 1
@@ -62,84 +63,143 @@ def _busy_files(commits: DataFrame, span: int, busy_touches: int) -> DataFrame:
 
 
 def _with_busy_files(commits: DataFrame, busy_files: DataFrame) -> DataFrame:
-    """Add ``busy``, the commit's busy files from the busiest down, and the ``tallied`` ones."""
-    busiest_first = F.sort_array(F.collect_list(F.struct("peak", "file_id", "path")), asc=False)
+    """Move each commit's busy files out of its ``paths`` and into the sorted ids ``busy``."""
     per_commit = (
         lookup(_touches(commits), busy_files, _FILE)
         .groupBy("commit_id")
-        .agg(busiest_first.alias("busy"))
+        .agg(F.sort_array(F.collect_list("file_id")), F.collect_list("path"))
+        .toDF("commit_id", "busy", "busy_paths")
     )
+    quiet = F.coalesce(F.array_except("paths", "busy_paths"), "paths")
     joined = commits.join(per_commit, "commit_id", "left")
-    return materialize(joined).withColumn("tallied", F.slice("busy", 1, TALLIED_FILES))
+    return materialize(joined.withColumn("paths", quiet).drop("busy_paths"))
 
 
-def _paired(commits: DataFrame, span: int, tallied_paths: Column) -> DataFrame:
-    """One row per watched commit and follow-up that shares no tallied file with it."""
+def _paired(commits: DataFrame, span: int) -> DataFrame:
+    """Each watched commit with each ``follower`` that has one of its ``paths``."""
     period = _period(span)
-    watches = (
-        commits.where("is_watched")
-        .select("commit_id", "repo_url", "clock", "paths", F.explode("paths").alias("path"))
-        .withColumn("period", F.explode(F.array(period, period + span)))
+    watches = _touches(commits.where("is_watched")).withColumn(
+        "period", F.explode(F.array(period, period + span))
     )
     touches = commits.select(
         "repo_url",
+        F.col("commit_id").alias("follower"),
         F.struct("clock", "commit_hash").alias("first"),
-        tallied_paths.alias("tallied_paths"),
         period.alias("period"),
-        F.explode(F.array_except("paths", tallied_paths)).alias("path"),
+        F.explode("paths").alias("path"),
     )
     delay = F.col("first.clock") - F.col("clock")
     return (
         lookup(watches, touches, ["period", *_FILE])
-        .where((delay > 0) & (delay <= span) & ~F.arrays_overlap("paths", "tallied_paths"))
-        .select("commit_id", "first")
+        .where((delay > 0) & (delay <= span))
+        .select("commit_id", "follower", "first")
         .distinct()
         .withColumn("follow_ups", F.lit(1).cast("bigint"))
     )
 
 
-def _time_line(commits: DataFrame, span: int) -> DataFrame:
-    """Touches of and readings for each ``file_set``, with the ``touches_so_far`` of that set."""
-    touches = commits.select(
-        F.explode(_subsets("tallied.file_id")).alias("file_set"),
-        "clock",
-        F.lit(_TOUCH).alias("side"),
-        "commit_hash",
+def _not_tallied(pairs: DataFrame, commits: DataFrame) -> DataFrame:
+    """The pairs that share no busy file, since the others are counted on the time lines."""
+    busy = commits.select("commit_id", "busy").dropna()
+    both = pairs.join(busy, "commit_id", "left").join(
+        busy.toDF("follower", "also_busy"), "follower", "left"
     )
-    readings = (
-        commits.where("is_watched")
-        .select(F.explode(_subsets("busy.file_id")).alias("file_set"), "clock", "commit_id")
-        .withColumn("side", F.explode(F.lit([_START, _END])))
-        .withColumn("clock", F.col("clock") + F.when(F.col("side") == _END, span).otherwise(0))
+    is_tallied = F.coalesce(F.arrays_overlap("busy", "also_busy"), F.lit(False))
+    return both.where(~is_tallied).select("commit_id", "follow_ups", "first")
+
+
+def _held_sets(shapes: DataFrame) -> DataFrame:
+    """Each shape with each of its subsets that a watched shape of its period has too.
+
+    Sets grow by one file at a time, and only while they are still wanted, so a shape of many files
+    never lists all its subsets.
+    """
+    watched = shapes.where("is_watched")
+    wanted = materialize(
+        watched.select(F.explode(_subsets("busy")).alias("file_set"), "period").distinct()
+    )
+    (largest,) = watched.agg(F.max(F.array_size("busy"))).first()
+    levels = [shapes.select("shape_id", F.lit("").alias("file_set"), F.lit(-1).alias("last"))]
+    for _ in range(largest or 1):
+        later = F.explode(F.filter("busy", lambda file_id: file_id > F.col("last"))).alias("last")
+        grown = (
+            levels[-1]
+            .drop("period")
+            .join(shapes, "shape_id")
+            .select("shape_id", *_SET, later)
+            .withColumn("file_set", F.concat("file_set", F.col("last").cast("string"), F.lit(",")))
+        )
+        held = possibly_among(grown, wanted, _SET).join(wanted, _SET, "left_semi")
+        levels.append(materialize(held))
+    return reduce(DataFrame.unionByName, levels[1:])
+
+
+def _memberships(commits: DataFrame, span: int) -> DataFrame:
+    """Each commit with each ``line_id`` that it stands on, and that line's ``weight``.
+
+    A commit belongs to its own period and, as a possible follow-up, to the one before. A *shape*
+    is a set of busy files that commits have in a period. A line's weight is the sum of the signs
+    that inclusion and exclusion give to its sets.
+    """
+    periods = F.posexplode(F.array(_period(span), _period(span) - span)).alias("back", "period")
+    placed = (
+        commits.dropna(subset="busy")
+        .select("commit_id", "commit_hash", "clock", "busy", "is_watched", periods)
+        .withColumn("is_watched", F.col("is_watched") & (F.col("back") == 0))
     )
-    time_line = with_running_totals(
-        touches.unionByName(readings, allowMissingColumns=True),
-        {"touches_so_far": (F.col("side") == _TOUCH).cast("int")},
-        order_by=["clock", F.col("side") != _TOUCH, "commit_hash", "commit_id"],
-        within=["file_set"],
+    shapes = materialize(
+        placed.groupBy("period", "busy")
+        .agg(F.bool_or("is_watched").alias("is_watched"))
+        .withColumn("shape_id", F.monotonically_increasing_id())
     )
-    return materialize(time_line.withColumn("set_size", F.regexp_count("file_set", F.lit(","))))
+    held, set_size = _held_sets(shapes), F.regexp_count("file_set", F.lit(","))
+    holders = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "shape_id")) for seed in (0, 1)))
+    lines = materialize(
+        held.groupBy(*_SET)
+        .agg(holders.alias("holders"))
+        .groupBy("period", "holders")
+        .agg(
+            F.min("file_set").alias("file_set"),
+            F.sum(set_size % 2 * 2 - 1).alias("weight"),
+            F.bool_or(set_size == 1).alias("is_of_one_file"),
+        )
+        .where("weight != 0 OR is_of_one_file")
+        .withColumn("line_id", F.monotonically_increasing_id())
+    )
+    lines_of_shapes = held.join(lines, _SET).join(shapes.select("shape_id", "busy"), "shape_id")
+    return lookup(placed, materialize(lines_of_shapes), ["period", "busy"])
+
+
+def _time_lines(members: DataFrame, span: int) -> DataFrame:
+    """The touches of and the readings for each line, with the ``touches_so_far`` on it."""
+    sides = F.when(F.col("is_watched"), F.lit([_TOUCH, _START, _END])).otherwise(F.lit([_TOUCH]))
+    side = F.col("side")
+    events = members.select(
+        *("line_id", "weight", "is_of_one_file", "commit_id", "commit_hash", "clock"),
+        F.explode(sides).alias("side"),
+    ).withColumn("clock", F.col("clock") + F.when(side == _END, span).otherwise(0))
+    order = ["clock", side != _TOUCH, "commit_hash", side]
+    amounts = {"touches_so_far": (side == _TOUCH).cast("int")}
+    return materialize(with_running_totals(events, amounts, order, within=["line_id"]))
 
 
 def _tallied(commits: DataFrame, span: int) -> DataFrame:
-    """Signed counts of the follow-ups that share a tallied file, and the first one on each file."""
-    time_line = _time_line(commits, span)
-    side, set_size, so_far = F.col("side"), F.col("set_size"), F.col("touches_so_far")
-    sign = F.when(set_size % 2 == 1, side).otherwise(-side)
+    """Signed counts of the follow-ups that share a busy file, and the first one on each file."""
+    events = _time_lines(_memberships(commits, span), span)
+    side, so_far = F.col("side"), F.col("touches_so_far")
     counts = (
-        time_line.where(side != _TOUCH)
+        events.where(side != _TOUCH)
         .groupBy("commit_id")
-        .agg(F.sum(sign * so_far).alias("follow_ups"))
+        .agg(F.sum(side * F.col("weight") * so_far).alias("follow_ups"))
     )
-    next_touches = time_line.where((side == _TOUCH) & (set_size == 1)).select(
-        "file_set",
+    on_files = events.where("is_of_one_file")
+    next_touches = on_files.where(side == _TOUCH).select(
+        "line_id",
         (so_far - 1).alias("touches_so_far"),
         F.struct("clock", "commit_hash").alias("first"),
     )
-    starts = time_line.where((side == _START) & (set_size == 1))
-    firsts = lookup(starts, next_touches, ["touches_so_far", "file_set"]).where(
-        F.col("first.clock") - F.col("clock") <= span
-    )
+    firsts = lookup(on_files.where(side == _START), next_touches, ["touches_so_far", "line_id"])
+    firsts = firsts.where(F.col("first.clock") - F.col("clock") <= span)
     return counts.unionByName(firsts.select("commit_id", "first"), allowMissingColumns=True)
 
 
@@ -166,13 +226,12 @@ def follow_ups(
             is_watched.alias("is_watched"),
         ).withColumn("commit_id", F.monotonically_increasing_id())
     )
-    no_paths = F.array().cast("array<string>")
     busy_files = _busy_files(commits, span, busy_touches)
     if busy_files.isEmpty():
-        found = _paired(commits, span, no_paths)
+        found = _paired(commits, span)
     else:
         commits = _with_busy_files(commits, busy_files)
-        found = _paired(commits, span, F.coalesce("tallied.path", no_paths))
+        found = _not_tallied(_paired(commits, span), commits)
         found = found.unionByName(_tallied(commits, span))
 
     totals = found.groupBy("commit_id").agg(

@@ -50,7 +50,7 @@ def grow_terms(
     Each pass accepts the words that are in at least ``min_commits`` selected candidates, these
     being at least ``min_share`` of all candidates with the word, and then selects every candidate
     that has an accepted word. Candidates with the same words are handled as one weighted row, and
-    the matches that the selection starts from are counted only once.
+    the counts are carried forward, so a pass looks only at its new words and new candidates.
     """
     is_seed = F.coalesce(patterns.matches(PERFORMANCE_SET), F.lit(False)).alias("is_selected")
     wordings = materialize(
@@ -61,36 +61,35 @@ def grow_terms(
     )
     selected, total = F.col("selected_commits"), F.col("all_commits")
     seeded = F.sum(F.when(F.col("is_selected"), F.col("commits")).otherwise(0))
-    vocabulary = materialize(
+    qualifies = (selected >= min_commits) & (
+        selected * min_share.denominator >= total * min_share.numerator
+    )
+    terms = materialize(
         _postings(wordings)
         .groupBy("term")
         .agg(seeded.alias("selected_commits"), F.sum("commits").alias("all_commits"))
         .where(total >= min_commits)
+        .select("term", F.when(qualifies, 1).alias("round_no"), selected, total)
     )
-    outside = _postings(wordings.where(~F.col("is_selected")))
-    qualifies = (selected >= min_commits) & (
-        selected * min_share.denominator >= total * min_share.numerator
-    )
-
-    def accept(counts: DataFrame, pass_no: int) -> DataFrame:
-        number = F.lit(pass_no).alias("round_no")
-        return counts.where(qualifies).select("term", number, selected, total)
-
-    accepted, known = accept(vocabulary, 1), 0
+    outside, entered = wordings.where(~F.col("is_selected")), wordings.select("wording_id").limit(0)
+    is_open = F.col("round_no").isNull()
     for pass_no in range(2, max_passes + 1):
-        known, known_before = accepted.count(), known
-        if known == known_before:
+        new_terms = terms.where(F.col("round_no") == pass_no - 1).select("term")
+        holders = lookup(_postings(outside), new_terms, ["term"], "left_semi").select("wording_id")
+        entering = materialize(holders.subtract(entered))
+        if entering.isEmpty():
             break
-        entered = lookup(outside, accepted.select("term"), ["term"], "left_semi")
+        entered = entered.union(entering)
         gains = (
-            _postings(wordings.join(entered.select("wording_id"), "wording_id", "left_semi"))
+            _postings(outside.join(entering, "wording_id"))
             .groupBy("term")
             .agg(F.sum("commits").alias("gain"))
         )
-        counts = (
-            vocabulary.join(accepted, "term", "left_anti")
-            .join(gains, "term")
-            .withColumn("selected_commits", selected + F.col("gain"))
+        grown = F.coalesce(F.when(is_open, selected + F.col("gain")), selected)
+        terms = materialize(
+            terms.join(gains, "term", "left")
+            .withColumn("selected_commits", grown)
+            .withColumn("round_no", F.coalesce("round_no", F.when(qualifies, pass_no)))
+            .drop("gain")
         )
-        accepted = materialize(accepted.unionByName(accept(counts, pass_no)))
-    return accepted
+    return terms.where(~is_open)

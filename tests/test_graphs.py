@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from commitsift.frames import literal_frame
+from commitsift.operators import follow_ups as follow_up_module
 from commitsift.operators.components import connected_components
 from commitsift.operators.follow_ups import follow_ups
 from commitsift.operators.generations import generations
 from commitsift.plans.histories import order_commit_history
+from commitsift.storage import materialize
 from tests import odd_rows
 from tests.support import HOST, at, commit, dicts, table
 
@@ -138,3 +140,29 @@ def test_follow_ups(spark, busy_touches):
         busy_touches=busy_touches,
     )
     assert sorted(found.collect()) == sorted(brute_force_follow_ups(commits, 24))
+
+
+def test_many_commits_on_many_busy_files_make_few_rows(spark, monkeypatch):
+    files, sizes = [f"f{number}.c" for number in range(14)], []
+    commits = [
+        commit(
+            number,
+            *(("watch", files[number % 6 :][:9]) if number % 2 else ("bulk", files)),
+            commit_date=START + timedelta(minutes=number),
+        )
+        for number in range(1_200)
+    ]
+
+    def counted(step):
+        def run(*arguments):
+            sizes.append((rows := step(*arguments)).count())
+            return rows
+
+        return run
+
+    monkeypatch.setattr(follow_up_module, "materialize", counted(materialize))
+    monkeypatch.setattr(follow_up_module, "_paired", counted(follow_up_module._paired))
+    rows, is_watched = table(spark, "commits", commits), F.col("message") == "watch"
+    found = follow_ups(rows, F.col("files.path"), is_watched, hours=24)
+    assert sorted(found.collect()) == sorted(brute_force_follow_ups(commits, 24))
+    assert max(sizes) < 20 * len(commits)
