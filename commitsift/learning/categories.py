@@ -27,9 +27,6 @@ from commitsift.storage import checkpoint, materialize
 
 logger = logging.getLogger(__name__)
 
-# The model holds a weight for every category and hashed feature.
-MAX_CATEGORIES = 500
-
 
 class Categorization(NamedTuple):
     """Categorised matches, and per category the share of held-out ones predicted right."""
@@ -38,10 +35,10 @@ class Categorization(NamedTuple):
     held_out_accuracy: dict[str, float]
 
 
-def _fit(examples: DataFrame) -> PipelineModel | None:
+def _fit(examples: DataFrame, max_categories: int) -> PipelineModel | None:
     """Naive Bayes needs one pass and only counts, so equal input gives an equal model."""
     seen = examples.select("reviewed_category").distinct()
-    names = sorted(name for (name,) in collect_settings(seen, MAX_CATEGORIES, "categories"))
+    names = sorted(name for (name,) in collect_settings(seen, max_categories, "categories"))
     if not names:
         return None
     label = F.array_position(F.lit(names), F.col("reviewed_category")) - 1
@@ -57,12 +54,17 @@ def categorize_matches(
     reviews: DataFrame,
     model_dir: str,
     gate: CommitGate = DEFAULT_GATE,
+    max_categories: int = 500,
 ) -> Categorization:
-    """Learn from categorised commits, matches or not, save the model and label every match."""
+    """Learn from categorised commits, matches or not, save the model and label every match.
+
+    The model holds a weight for every category and hashed feature and must fit in one process. More
+    than ``max_categories`` distinct ones are refused; raise it together with that process's memory.
+    """
     labels, tokens = categories(reviews), commit_tokens().alias("tokens")
     reviewed = reviewed_commits(commits.where(~is_held_out()), reviews, "message", paths_only())
     examples = reviewed.join(labels, HASH_FIRST_KEY).select("reviewed_category", tokens)
-    model = _fit(checkpoint(examples))
+    model = _fit(checkpoint(examples), max_categories)
 
     matches = performance_matches(commits, patterns, tokens, gate=gate)
     if model is None:
@@ -79,7 +81,7 @@ def categorize_matches(
     is_right = F.col("predicted_category").eqNullSafe(F.col("reviewed_category"))
     tested = result.where("held_out").dropna(subset="reviewed_category")
     shares = tested.groupBy("reviewed_category").agg(F.avg(is_right.cast("int")))
-    accuracy = dict(sorted(collect_settings(shares, MAX_CATEGORIES, "categories")))
+    accuracy = dict(sorted(collect_settings(shares, max_categories, "categories")))
     logger.info("Category model: held-out accuracy %s", accuracy)
     return Categorization(result, accuracy)
 

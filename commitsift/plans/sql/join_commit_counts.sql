@@ -1,4 +1,2 @@
-SELECT
-    serial_no, repo_url,
-    CASE WHEN commit_number > 30 THEN 30 ELSE commit_number END AS commit_number
+SELECT serial_no, repo_url, commit_number
 FROM repo_catalog LEFT JOIN commit_counts USING (repo_url)

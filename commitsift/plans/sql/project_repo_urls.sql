@@ -1 +1 @@
-SELECT DISTINCT repo_url FROM repo_catalog WHERE repo_url IS NOT NULL
+SELECT serial_no, repo_url FROM repo_catalog

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from commitsift.functions import changes, dates, urls
 from commitsift.operators import mining
-from commitsift.operators.catalog import FIRST_PAGE_COMMITS, with_commit_counts
+from commitsift.operators.catalog import with_commit_counts
 from commitsift.operators.mining import DEFAULT_GATE, distinct_commits
 from commitsift.operators.ordering import with_position
 from commitsift.operators.results import distinct_results
@@ -106,14 +106,14 @@ def number_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_repo_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that a mining run visits, each once."""
-    return mining.listed_urls(Tables(spark, data_dir)["repo_catalog"])
+    """The address of every listing, repeats included."""
+    return Tables(spark, data_dir)["repo_catalog"].select("serial_no", "repo_url")
 
 
 def join_commit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's commit count as a single-page lookup would report it."""
+    """Each listing's commit count; null where the repository is unknown."""
     tables = Tables(spark, data_dir)
-    counted = with_commit_counts(tables["repo_catalog"], tables["commits"], FIRST_PAGE_COMMITS)
+    counted = with_commit_counts(tables["repo_catalog"], tables["commits"])
     return counted.select("serial_no", "repo_url", "commit_number")
 
 

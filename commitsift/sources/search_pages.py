@@ -18,7 +18,7 @@ ITEM_FIELDS = {
 }
 
 _ITEM = "struct<id: bigint, {}>".format(", ".join(map(": ".join, ITEM_FIELDS.items())))
-_ENVELOPE = "page struct<items: string>, is_closed boolean, corrupt string"
+_ENVELOPE = "page struct<items: string>, corrupt string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -46,15 +46,14 @@ def parse_pages(pages: DataFrame, fail_fast: bool = False) -> DataFrame:
     object. A bad page has no items; with ``fail_fast`` it stops the query instead.
     """
     # The JSON reader ignores whatever follows the first value. Reading the body as a field of an
-    # outer object makes it check that nothing does.
-    enveloped = F.concat(F.lit('{"page":'), "body", F.lit(',"is_closed":true}'))
+    # outer object makes it check that nothing does. The only other key is one that no body can
+    # supply, because it is the body's own hash.
+    last_key = F.hex(F.xxhash64("body"))
+    enveloped = F.concat(F.lit('{"page":'), "body", F.lit(',"'), last_key, F.lit('":0}'))
     answered = F.col("status_code").eqNullSafe(200)
-    envelope = F.when(answered, F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
-    is_whole = (
-        F.col("envelope.page").isNotNull()
-        & F.col("envelope.is_closed").isNotNull()
-        & F.col("envelope.corrupt").isNull()
-    )
+    is_closed = F.json_object_keys(enveloped) == F.array(F.lit("page"), last_key)
+    envelope = F.when(answered & is_closed, F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
+    is_whole = F.col("envelope.page").isNotNull() & F.col("envelope.corrupt").isNull()
     error_kind = F.when(~answered, "http").when(~is_whole, "json")
     checked = evaluate_once(pages, envelope=envelope).withColumn("error_kind", error_kind)
     is_good = F.col("error_kind").isNull()

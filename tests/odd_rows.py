@@ -162,6 +162,8 @@ PAGES = [
     page(17, [], crawl_id=3, page_no=3, has_next=False),
     page(18, [{"id": 102, "forks_count": "many"}, 7], crawl_id=3, page_no=4),
     page(19, '{"items": {"id": 9}}', crawl_id=4, page_no=2),
+    page(20, '{"items":[{"id":1}]},"total_count":5', crawl_id=2),
+    page(21, '{"items":[{"id":1}]},"is_closed":true} and more', crawl_id=2),
 ]
 
 _FULL = f'repo,{link(1)},x,"two\r\nlines, ""quoted""",2020-01-31T08:00:00Z, Ada ,1,2,3,4'
