@@ -35,6 +35,14 @@ def _search(args: Namespace) -> Search:
     return Search(args.language, args.stars, args.forks, args.last_commit, fork_status=args.forked)
 
 
+def _limit(args: Namespace) -> ResultLimit:
+    return ResultLimit(args.result_limit, not args.limit_overall, args.whole_pages)
+
+
+def _policy(args: Namespace) -> FetchPolicy:
+    return FetchPolicy(tuple(args.protocols), args.attempts)
+
+
 def _gate(args: Namespace) -> CommitGate:
     return CommitGate(tuple(args.suffixes), args.file_limit)
 
@@ -61,8 +69,7 @@ def update(spark: SparkSession, args: Namespace) -> str:
 
 def discover(spark: SparkSession, args: Namespace) -> str:
     """Search repository metadata and write a numbered CSV catalog."""
-    search = _search(args)
-    limit = ResultLimit(args.result_limit, not args.limit_overall, args.whole_pages)
+    search, limit = _search(args), _limit(args)
     repos = read_table(spark, args.repos, schemas.REPOS)
     discovery.discover(repos, args.output, args.run_time.date(), search, limit)
     return f"{args.output}/{discovery.run_name(search, args.run_time.date())}"
@@ -94,8 +101,7 @@ def shard(spark: SparkSession, args: Namespace) -> str:
 def mirror(spark: SparkSession, args: Namespace) -> str:
     """Clone or update the listed repositories in a folder mounted on all executors."""
     mirror_dir = os.path.abspath(args.output)
-    policy = FetchPolicy(tuple(args.protocols), args.attempts)
-    histories.mirror(read_catalog(spark, args.catalog), mirror_dir, policy)
+    histories.mirror(read_catalog(spark, args.catalog), mirror_dir, _policy(args))
     return f"file:{mirror_dir}/histories"
 
 
@@ -110,10 +116,14 @@ def scan(spark: SparkSession, args: Namespace) -> str:
 
 
 def mine(spark: SparkSession, args: Namespace) -> str:
-    """Find the listed repositories' matching commits."""
-    patterns, catalog = _patterns(spark, args), read_catalog(spark, args.catalog)
-    run_date = args.run_time.date()
-    mining.mine(catalog, _commits(spark, args), patterns, args.output, run_date, _gate(args))
+    """Find the listed repositories' matching commits, in a commit table or by fetching them."""
+    patterns, gate, run_date = _patterns(spark, args), _gate(args), args.run_time.date()
+    if args.mirrors:
+        places = (args.catalog, os.path.abspath(args.mirrors), args.output)
+        histories.mine_remotes(spark, *places, run_date, patterns, gate, _policy(args))
+    else:
+        catalog = read_catalog(spark, args.catalog)
+        mining.mine(catalog, _commits(spark, args), patterns, args.output, run_date, gate)
     return f"{args.output}/{mining.result_name(run_date)}"
 
 
@@ -160,6 +170,7 @@ def study(spark: SparkSession, args: Namespace) -> str:
         shards=args.shards,
         gate=_gate(args),
         size_cap=args.size_cap,
+        limit=_limit(args),
     )
     return f"{args.output}/{discovery.run_name(search, run_date)}"
 
@@ -212,6 +223,9 @@ def _add_search_options(parser: ArgumentParser) -> None:
         default=default.fork_status,
         help="what to do with repositories that are forks (%(default)s)",
     )
+    add("--result-limit", type=int, help="repositories per creation window")
+    add("--limit-overall", action="store_true", help="limit the total instead")
+    add("--whole-pages", action="store_true", help="raise it to a full 100")
 
 
 def _add_mining_options(parser: ArgumentParser) -> None:
@@ -243,10 +257,6 @@ def build_parser() -> ArgumentParser:
     answers.add_argument("--page-files", help="folder with one JSON file per answer")
 
     discovering = command(discover, "repos", "output")
-    discovering.add_argument("--result-limit", type=int, help="repositories per creation window")
-    discovering.add_argument("--limit-overall", action="store_true", help="limit the total instead")
-    discovering.add_argument("--whole-pages", action="store_true", help="raise it to a full 100")
-
     command(merge, "catalogs", "output")
     enriching = command(enrich, "catalog", "commits")
     enriching.add_argument("--cap", type=int, help="greatest count to report")
@@ -254,16 +264,16 @@ def build_parser() -> ArgumentParser:
     sharding = command(shard, "catalog", "output")
     sharding.add_argument("--commits", help="balance by the commits in this table, not by rows")
 
-    mirroring, policy = command(mirror, "catalog", "output"), DEFAULT_FETCH_POLICY
-    mirroring.add_argument("--protocols", nargs="+", default=policy.protocols, help="allow-list")
-    mirroring.add_argument("--attempts", type=int, default=policy.attempts, help="per repository")
-
+    mirroring = command(mirror, "catalog", "output")
     scanning = command(scan, "output")
     source = scanning.add_mutually_exclusive_group(required=True)
     source.add_argument("--mirrors", help="output folder of the mirror command")
     source.add_argument("--bundles", help="Parquet table of git bundles")
 
-    batch_mining = command(mine, "catalog", "commits", "output")
+    batch_mining = command(mine, "catalog", "output")
+    source = batch_mining.add_mutually_exclusive_group(required=True)
+    source.add_argument("--commits", help=_LOCATIONS["commits"])
+    source.add_argument("--mirrors", help="mounted folder in which to keep fetched repositories")
 
     following = command(follow, "arriving", "output")
     tables = ["matches", "daily-totals", "commit-counts", "repos", "results"]
@@ -283,6 +293,10 @@ def build_parser() -> ArgumentParser:
         _add_search_options(options)
     for options in (batch_mining, following, studying):
         _add_mining_options(options)
+    for options in (mirroring, batch_mining):
+        policy = DEFAULT_FETCH_POLICY
+        options.add_argument("--protocols", nargs="+", default=policy.protocols, help="allow-list")
+        options.add_argument("--attempts", type=int, default=policy.attempts, help="per repository")
     for options in (sharding, studying):
         options.add_argument("--shards", type=int, default=9, help="how many (%(default)s)")
     for options in (consolidating, studying):

@@ -28,6 +28,11 @@ def first_record(text: Column | str) -> Column:
     return F.regexp_extract(text, _RECORD, 0)
 
 
+def ends_in_quotes(text: Column) -> Column:
+    """Whether a CSV text that ends in a line feed leaves a quoted cell open."""
+    return ~text.rlike(rf'\A(?:[^"]+|(?<![^,\n])"{_QUOTED_TEXT}"|(?<=[^,\n])")*+\z')
+
+
 def _unquote(raw: Column) -> Column:
     parts = rf'(?s)\A"({_QUOTED_TEXT})"?+(.*)'
     inside = F.replace(F.regexp_extract(raw, parts, 1), F.lit('""'), F.lit('"'))

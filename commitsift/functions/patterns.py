@@ -49,6 +49,10 @@ class PatternSets:
         if unusable:
             raise ValueError("Unusable patterns: " + "; ".join(unusable))
 
+    def __repr__(self) -> str:
+        texts = {name: sorted({each.text for each in self.members(name)}) for name in self.names}
+        return f"PatternSets.of({texts})"
+
     @classmethod
     def of(cls, texts_by_set: Mapping[str, Sequence[str]]) -> Self:
         """Build sets from plain texts, numbering the patterns from 1 in the order given."""

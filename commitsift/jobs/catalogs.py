@@ -10,11 +10,11 @@ from commitsift.operators.ordering import greatest_per_group
 from commitsift.operators.search import DEFAULT_SEARCH, CreationWindows, Search
 from commitsift.schemas import CATALOG, ENRICHED_CATALOG_HEADERS
 from commitsift.session import alongside
-from commitsift.sinks.csv import catalog_headers, publish_catalog, publish_csv
+from commitsift.sinks.csv import catalog_headers, publish_catalog, publish_csv, publish_csv_file
 from commitsift.sinks.tables import publish_table, read_or_seed
 from commitsift.sources.catalogs import parse_catalog_files, read_catalog, read_catalog_text
 from commitsift.sources.csv_files import QUARANTINE_COLUMNS
-from commitsift.storage import materialize
+from commitsift.storage import is_file, materialize
 
 
 def export(catalog: DataFrame, output_dir: str) -> DataFrame:
@@ -35,13 +35,16 @@ def enrich_in_place(location: str, commits: DataFrame, cap: int | None = None) -
     """Replace the CSV catalog at ``location`` with one whose last column is the commit count.
 
     All other cells, also those of extra columns, stay as they were written. Earlier counts are
-    dropped. Returns the folder that now holds the catalog.
+    dropped. A file stays a file and a folder a folder, and the old one is kept as a hidden backup.
     """
     count_header = ENRICHED_CATALOG_HEADERS["commit_number"]
     rows, headers = read_catalog_text(commits.sparkSession, location)
     kept = {name: header for name, header in headers.items() if header != count_header}
-    enriched = operators.with_commit_counts(rows, commits, cap).orderBy("serial_no")
-    return publish_csv(enriched, location, {**kept, "commit_number": count_header})
+    enriched = operators.with_commit_counts(rows, commits, cap)
+    headers = {**kept, "commit_number": count_header}
+    if is_file(commits.sparkSession, location):
+        return publish_csv_file(enriched, location, headers, order_by=["serial_no"])
+    return publish_csv(enriched.orderBy("serial_no"), location, headers)
 
 
 def _publish_shards(

@@ -19,9 +19,10 @@ from commitsift.operators.search import (
 from commitsift.schemas import CATALOG_HEADERS, REPOS
 from commitsift.session import alongside, task_count
 from commitsift.sinks.csv import publish_catalog, write_csv, write_headers_only
+from commitsift.sinks.replacing import staging_for, swap_in
 from commitsift.sinks.tables import append_new, publish_table, read_or_seed
-from commitsift.sinks.versions import new_version
 from commitsift.sources.search_pages import bad_pages, parse_pages
+from commitsift.storage import list_names
 
 
 def run_name(search: Search, run_date: date) -> str:
@@ -51,8 +52,8 @@ def _quarantining(parsed_pages: DataFrame, quarantine: str) -> AbstractContextMa
 def catalog_crawls(pages: DataFrame, output_dir: str, quarantine: str) -> DataFrame:
     """Publish one CSV catalog per crawl in ``pages``, and add its bad pages to ``quarantine``.
 
-    A crawl's catalog is ``current_version(spark, output_dir, "crawl_id=N")``, so a later run
-    replaces the crawls it has pages of and no others.
+    A crawl's catalog is the folder ``crawl_id=N`` under ``output_dir``. A later run replaces
+    the crawls it has pages of and no others.
     """
     spark = pages.sparkSession
     parsed = parse_pages(pages)
@@ -61,9 +62,11 @@ def catalog_crawls(pages: DataFrame, output_dir: str, quarantine: str) -> DataFr
     order = ["crawl_id", "serial_no"]
     in_order = catalogs.repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order)
     crawls, fruitful = (rows.select("crawl_id").distinct() for rows in (pages, catalogs))
-    with new_version(spark, output_dir) as folder:
+    with staging_for(spark, output_dir) as folder:
         write_csv(in_order, folder, CATALOG_HEADERS, split_by=["crawl_id"])
         write_headers_only(crawls.join(fruitful, "crawl_id", "left_anti"), folder, CATALOG_HEADERS)
+        for crawl in list_names(spark, folder, "crawl_id=*"):
+            swap_in(spark, f"{folder}/{crawl}", f"{output_dir}/{crawl}")
     return catalogs
 
 

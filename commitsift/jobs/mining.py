@@ -18,6 +18,7 @@ from commitsift.reports.patterns import review_sample
 from commitsift.schemas import CATALOG_COLUMNS, FILE_KEY, HASH_FIRST_KEY
 from commitsift.session import alongside, task_count
 from commitsift.sinks.csv import publish_csv, publish_results
+from commitsift.sinks.settings import require_same_settings
 from commitsift.sinks.tables import append_new, publish_table
 from commitsift.sources.catalogs import catalog_cells
 from commitsift.sources.csv_files import QUARANTINE_COLUMNS
@@ -55,6 +56,19 @@ def store_matches(matches: DataFrame, table: str) -> DataFrame:
     return append_new(matches, table, HASH_FIRST_KEY, _RUN_PARTITIONS)
 
 
+def report_run(
+    matches: DataFrame, patterns: PatternSets, output_dir: str, run_date: date
+) -> MiningRun:
+    """Publish one run date's rows of a match table as CSV, and count them by pattern set."""
+    stored = matches.where(F.col("run_date") == run_date).drop("run_date")
+    csv_location = f"{output_dir}/{result_name(run_date)}"
+    counts = dict.fromkeys(patterns.names, 0)
+    with alongside(matches.sparkSession, publish_results, stored, csv_location):
+        counts.update(stored.groupBy("pattern_set").count().collect())
+    logger.info("Matches per pattern set: %s", counts)
+    return MiningRun(stored, counts)
+
+
 def mine(
     catalog: DataFrame,
     commits: DataFrame,
@@ -66,17 +80,13 @@ def mine(
     """Mine the listed repositories.
 
     Under ``output_dir``, the matches are added to the table ``matches``, and those of the run date
-    are published as CSV in ``result_MMddyyyy``, one subfolder per pattern set.
+    are published as CSV in ``result_MMddyyyy``, one subfolder per pattern set. A run date can be
+    repeated, but not with other patterns or another gate.
     """
+    noted_in = f"{output_dir}/_runs/{run_date}"
+    require_same_settings(commits.sparkSession, noted_in, patterns, gate)
     found = match_records(commits, patterns, catalog, gate).withColumn("run_date", F.lit(run_date))
-    table = store_matches(found, f"{output_dir}/matches")
-    stored = table.where(F.col("run_date") == run_date).drop("run_date")
-    csv_location = f"{output_dir}/{result_name(run_date)}"
-    counts = dict.fromkeys(patterns.names, 0)
-    with alongside(commits.sparkSession, publish_results, stored, csv_location):
-        counts.update(stored.groupBy("pattern_set").count().collect())
-    logger.info("Matches per pattern set: %s", counts)
-    return MiningRun(stored, counts)
+    return report_run(store_matches(found, f"{output_dir}/matches"), patterns, output_dir, run_date)
 
 
 def _report_skipped_patterns(pattern_files: DataFrame, table: str) -> None:
@@ -165,7 +175,7 @@ def export_source_pairs(
     gate: CommitGate = DEFAULT_GATE,
 ) -> DataFrame:
     """Publish the matches' code before and after as ``pairs``, and the files ``skipped``."""
-    sources = materialize(matched_sources(commits, patterns, file_versions, gate))
+    sources = matched_sources(commits, patterns, file_versions, gate)
     skipped = sources.dropna(subset="skip_reason").select(*FILE_KEY, "skip_reason")
     with alongside(commits.sparkSession, publish_table, skipped, f"{output_dir}/skipped"):
         return publish_table(usable_pairs(sources), f"{output_dir}/pairs")

@@ -15,7 +15,12 @@ from commitsift.schemas import MATCH_COLUMNS, MATCH_KEY, RESULT_HEADERS
 from commitsift.session import alongside
 from commitsift.sinks.csv import DEFAULT_SIZE_CAP, publish_size_capped
 from commitsift.sinks.tables import publish_table, upsert
-from commitsift.sources.csv_files import QUARANTINE_COLUMNS, read_csv_files, read_input_folder
+from commitsift.sources.csv_files import (
+    QUARANTINE_COLUMNS,
+    read_csv_files,
+    read_input_folder,
+    starts_file,
+)
 from commitsift.sources.results import good_result_records, is_good_record, parse_result_files
 
 
@@ -76,10 +81,11 @@ def export_commits(
     """
     folder = publish_size_capped(storage.materialize(commit_records(commits)), location, size_cap)
     files = read_csv_files(commits.sparkSession, folder)
-    records = files.select("path", F.posexplode(csv.records("content")).alias("index", "record"))
+    records = files.select("*", F.posexplode(csv.records("content")).alias("index", "record"))
+    records = records.where((F.col("index") > 0) | ~starts_file(files))
     link_cell = csv.cell(csv.cells(F.col("record")), list(RESULT_HEADERS).index("commit_url"))
     link = F.col("link")
-    return evaluate_once(records.where(F.col("index") > 0), link=link_cell).select(
+    return evaluate_once(records, link=link_cell).select(
         urls.linked_repo_url(link).alias("repo_url"),
         urls.linked_commit_hash(link).alias("commit_hash"),
         (F.octet_length("record") + 1).cast("bigint").alias("record_bytes"),

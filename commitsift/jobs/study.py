@@ -15,14 +15,21 @@ from commitsift.jobs.discovery import run_name
 from commitsift.operators.catalog import with_commit_counts
 from commitsift.operators.mining import DEFAULT_GATE, CommitGate, match_records
 from commitsift.operators.ordering import greatest_per_group
-from commitsift.operators.search import CreationWindows, Search, build_catalog
+from commitsift.operators.search import (
+    NO_LIMIT,
+    CreationWindows,
+    ResultLimit,
+    Search,
+    build_catalog,
+)
 from commitsift.operators.skew import lookup
 from commitsift.schemas import CATALOG, MATCHES
 from commitsift.session import alongside
 from commitsift.sinks.csv import DEFAULT_SIZE_CAP, publish_catalog, publish_size_capped
+from commitsift.sinks.settings import settings_marker
 from commitsift.sinks.tables import publish_table, read_table
-from commitsift.sinks.versions import current_version
-from commitsift.sources.csv_files import count_records
+from commitsift.sinks.versions import resolve
+from commitsift.storage import exists, touch
 
 logger = logging.getLogger(__name__)
 
@@ -47,24 +54,27 @@ def run_study(
     shards: int = 9,
     gate: CommitGate = DEFAULT_GATE,
     size_cap: int = DEFAULT_SIZE_CAP,
+    limit: ResultLimit = NO_LIMIT,
 ) -> Study:
     """Run all stages into a folder under ``output_dir`` that is named by language and run date.
 
-    Every output is published atomically and later stages read only published outputs. An output
-    that exists is therefore finished and is not made again, so calling this after a stop resumes
-    the study. To start afresh with other settings, use another folder or run date.
+    A finished output is marked with the settings that it depends on, and is not made again while
+    they stay the same. So calling this after a stop resumes the study, and calling it with other
+    settings makes anew just the outputs that these affect.
     """
     spark = repos.sparkSession
     root = f"{output_dir}/{run_name(search, run_date)}"
 
-    def stage(output: str, publish: Callable[[str], object]) -> str:
-        location = f"{root}/{output}"
-        if current_version(spark, location) is None:
+    def stage(output: str, publish: Callable[[str], object], *settings: object) -> str:
+        location, marker = f"{root}/{output}", settings_marker(search, limit, *settings)
+        if not exists(spark, f"{resolve(spark, location)}/{marker}"):
             publish(location)
+            touch(spark, f"{resolve(spark, location)}/{marker}")
         return location
 
     def discover(location: str) -> None:
-        publish_table(build_catalog(repos, search, CreationWindows.for_run(run_date)), location)
+        windows = CreationWindows.for_run(run_date)
+        publish_table(build_catalog(repos, search, windows, limit), location)
 
     def enrich(location: str) -> None:
         publish_table(with_commit_counts(discovered, commits), location)
@@ -75,22 +85,21 @@ def run_study(
     def prepare_work_lists() -> None:
         enriched = read_table(spark, stage("enriched", enrich), _ENRICHED)
         stage("catalog", partial(publish_catalog, enriched))
-        stage("shards", partial(write_equal_shards, enriched, shards))
+        stage("shards", partial(write_equal_shards, enriched, shards), shards)
 
     discovered = read_table(spark, stage("discovered", discover), CATALOG)
     # Mining needs only the discovered URLs, so it does not wait for the counts and the shards.
     with alongside(spark, prepare_work_lists):
-        matches = read_table(spark, stage("matches", mine), MATCHES)
+        matches = read_table(spark, stage("matches", mine, patterns, gate), MATCHES)
         consolidate = partial(publish_size_capped, matches, size_cap=size_cap, split_by=_BY_SET)
-        consolidated_rows = count_records(spark, stage("consolidated", consolidate))
+        stage("consolidated", consolidate, patterns, gate, size_cap)
     catalog = read_table(spark, f"{root}/enriched", _ENRICHED)
 
+    # The shards and the consolidated files are written from these tables, row for row.
     stage_rows = {
         "discover": discovered.count(),
-        "enrich": catalog.count(),
-        "shard": count_records(spark, f"{root}/shards"),
-        "mine": matches.count(),
-        "consolidate": consolidated_rows,
+        **dict.fromkeys(["enrich", "shard"], catalog.count()),
+        **dict.fromkeys(["mine", "consolidate"], matches.count()),
     }
     logger.info("Rows per stage: %s", stage_rows)
 

@@ -28,8 +28,8 @@ def audit_result_files(files: DataFrame) -> DataFrame:
             F.count("repo_url").alias("distinct_repos"),
         )
     )
-    size = F.octet_length("content").cast("bigint").alias("size_bytes")
-    described = with_pattern_set(files).select("file_id", "file_name", "pattern_set", size)
+    size = F.sum(F.octet_length("content")).alias("size_bytes")
+    described = with_pattern_set(files).groupBy("file_id", "file_name", "pattern_set").agg(size)
     return described.join(counts, "file_id", "left").fillna(0)
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from commitsift import storage
 from commitsift.functions import csv
 from commitsift.functions.dates import format_instant
 from commitsift.operators.skew import pieces_per_key
 from commitsift.schemas import CATALOG_HEADERS, ENRICHED_CATALOG_HEADERS, RESULT_HEADERS
-from commitsift.sinks.versions import new_version
+from commitsift.sinks.replacing import replacing, staging_for, swap_in
 
 DEFAULT_SIZE_CAP = 49 * 1024 * 1024
 
@@ -26,6 +27,12 @@ _DIALECT = {
     "comment": "\r",
 }
 
+# People edit these files, and a checksum file beside an edited one would make it unreadable.
+_NO_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 # A size-capped export gives each task about this many files to fill.
 _FILES_PER_BUCKET = 4
 
@@ -40,22 +47,36 @@ def write_csv(
 ) -> None:
     """Write the columns in ``headers`` under their display names, as the rows are partitioned."""
     cells = [_cell_text(rows, name).alias(header) for name, header in headers.items()]
-    rows.select(*cells, *split_by).write.options(**_DIALECT).partitionBy(*split_by).csv(folder)
+    writer = rows.select(*cells, *split_by).write.options(**_DIALECT, **_NO_LOCAL_CHECKSUMS)
+    writer.partitionBy(*split_by).csv(folder)
 
 
 def write_headers_only(groups: DataFrame, folder: str, headers: Mapping[str, str]) -> None:
     """Add a file with just the header for each row of ``groups``, split by all their columns."""
     cells = [F.lit(header).alias(header) for header in headers.values()]
-    groups.select(*cells, "*").write.mode("append").partitionBy(groups.columns).csv(folder)
+    writer = groups.select(*cells, "*").write.options(**_NO_LOCAL_CHECKSUMS).mode("append")
+    writer.partitionBy(groups.columns).csv(folder)
 
 
 def publish_csv(
     rows: DataFrame, location: str, headers: Mapping[str, str], split_by: Sequence[str] = ()
 ) -> str:
-    """Replace the CSV output at ``location``, atomically, and return the folder of its files."""
-    with new_version(rows.sparkSession, location) as folder:
+    """Replace the CSV output at ``location`` with a folder of files, and return the location."""
+    with replacing(rows.sparkSession, location) as folder:
         write_csv(rows, folder, headers, split_by)
-    return folder
+    return location
+
+
+def publish_csv_file(
+    rows: DataFrame, location: str, headers: Mapping[str, str], order_by: Sequence[str]
+) -> str:
+    """Replace a single CSV file. One task has to write it, so a large output should be a folder."""
+    spark = rows.sparkSession
+    with staging_for(spark, location) as folder:
+        write_csv(rows.repartition(1).sortWithinPartitions(*order_by), folder, headers)
+        (name,) = storage.list_names(spark, folder, "part-*.csv")
+        swap_in(spark, f"{folder}/{name}", location)
+    return location
 
 
 def catalog_headers(catalog: DataFrame) -> Mapping[str, str]:

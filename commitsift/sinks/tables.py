@@ -1,7 +1,7 @@
 """Parquet tables that can be replaced, appended to and upserted into any number of times."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ def read_or_seed(
     """A table that is about to be replaced; ``initial``, or no rows, if it has no data yet."""
     if storage.exists(spark, location):
         stored = read_table(spark, location, schema)
-        if stored.inputFiles():
+        if current_version(spark, location) or not stored.isEmpty():
             return stored
     return literal_frame(spark, [], schema) if initial is None else initial
 
@@ -81,40 +81,54 @@ def append_new(
 
     Repeating a load, or one that was interrupted, adds just what is missing.
     """
-    append(drop_stored(rows, location, key, partition_by), location, partition_by)
+    with storage.scratch_scope(rows.sparkSession):
+        append(drop_stored(rows, location, key, partition_by), location, partition_by)
     return read_table(rows.sparkSession, location, rows.schema)
 
 
 def upsert(rows: DataFrame, location: str, key: Sequence[str]) -> DataFrame:
     """Publish ``rows`` together with the stored rows whose ``key`` they do not replace."""
     spark = rows.sparkSession
-    if current_version(spark, location):
-        stored = read_table(spark, location, rows.schema)
-        rows = storage.materialize(rows)
-        rows = rows.unionByName(stored.join(rows, list(key), "left_anti"))
-    return publish_table(rows, location)
+    if not current_version(spark, location):
+        return publish_table(rows, location)
+    with storage.scratch_scope(spark):
+        stored, rows = read_table(spark, location, rows.schema), storage.materialize(rows)
+        return publish_table(rows.unionByName(stored.join(rows, list(key), "left_anti")), location)
 
 
-def upsert_batch(
-    changes: DataFrame, batch_id: int, location: str, key: Sequence[str], compact_every: int = 50
-) -> None:
-    """Record one micro-batch's changed rows in a table that :func:`read_upserted` reads.
+def batch_upserter(
+    location: str, key: Sequence[str], compact_every: int = 50
+) -> Callable[[DataFrame, int], None]:
+    """A function that records a micro-batch's changed rows in a table for :func:`read_upserted`.
 
     Most batches only append their changes. Every ``compact_every`` batches the table is rewritten
-    with one row per key. A batch that runs twice stores equal rows, of which readers keep one.
+    with one row per key. A batch that runs twice stores equal rows, of which readers keep one. Of
+    the versions that the function itself publishes it keeps the last two, so readers can finish.
     """
-    spark = changes.sparkSession
-    changes = changes.withColumn(_BATCH_ID, F.lit(batch_id).cast("bigint"))
-    folder = current_version(spark, location)
-    if folder is None:
-        publish_table(changes, location)
-    elif batch_id % compact_every:
-        append(changes, folder)
-    else:
-        history = read_table(spark, location, changes.schema).unionByName(changes)
-        publish_table(greatest_per_group(history, key, [_BATCH_ID]), location)
+    own_versions = []
+
+    def publish(rows: DataFrame) -> None:
+        with new_version(rows.sparkSession, location) as folder:
+            rows.write.parquet(folder)
+        own_versions.append(folder)
+        if len(own_versions) > 2:
+            storage.remove_own(rows.sparkSession, own_versions.pop(0))
+
+    def upsert_batch(changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
+        changes = changes.withColumn(_BATCH_ID, F.lit(batch_id).cast("bigint"))
+        folder = current_version(spark, location)
+        if folder is None:
+            publish(changes)
+        elif batch_id % compact_every:
+            append(changes, folder)
+        else:
+            history = read_table(spark, location, changes.schema).unionByName(changes)
+            publish(greatest_per_group(history, key, [_BATCH_ID]))
+
+    return upsert_batch
 
 
 def read_upserted(spark: SparkSession, location: str, key: Sequence[str]) -> DataFrame:
-    """The latest row for each ``key`` of a table written by :func:`upsert_batch`."""
+    """The latest row for each ``key`` of a table written by :func:`batch_upserter`."""
     return greatest_per_group(read_table(spark, location), key, [_BATCH_ID]).drop(_BATCH_ID)

@@ -1,4 +1,4 @@
-"""Replacing an output atomically by publishing a new version of it.
+"""Replacing a table atomically by publishing a new version of it.
 
 A versioned location holds folders named ``version-NNNNNN-xxxxxxxx``. A version counts once its
 marker file exists, and readers use the highest one that counts. So a job that stops halfway leaves
@@ -8,16 +8,14 @@ which object stores lack. Superseded versions stay until their owner expires the
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 from commitsift import storage
 
-VERSION_NAME = r"version-\d{6}-[0-9a-f]{8}"
-
+_VERSION_NAME = r"version-\d{6}-[0-9a-f]{8}"
 _MARKER = "_PUBLISHED"
 
 
@@ -25,7 +23,7 @@ def _versions(spark: SparkSession, location: str) -> tuple[str, list[str]]:
     """The folder that holds the versions of ``location``, and their names, oldest first."""
     root = f"{location}.versions" if storage.is_file(spark, location) else location.rstrip("/")
     names = storage.list_names(spark, root, "version-*")
-    return root, [name for name in names if re.fullmatch(VERSION_NAME, name)]
+    return root, [name for name in names if re.fullmatch(_VERSION_NAME, name)]
 
 
 @contextmanager
@@ -38,26 +36,21 @@ def new_version(spark: SparkSession, location: str) -> Iterator[str]:
     storage.touch(spark, f"{folder}/{_MARKER}")
 
 
-def current_version(spark: SparkSession, location: str, part: str | None = None) -> str | None:
+def current_version(spark: SparkSession, location: str) -> str | None:
     """The folder of the newest published version, or None.
 
-    With ``part``, the subfolder of that name in the newest published version that has one.
+    A file at ``location`` that was changed after that version was published counts instead of it.
     """
     root, names = _versions(spark, location)
-    for name in reversed(names):
-        folder = f"{root}/{name}/{part}" if part else f"{root}/{name}"
-        if storage.exists(spark, f"{root}/{name}/{_MARKER}") and storage.exists(spark, folder):
-            return folder
+    for folder in (f"{root}/{name}" for name in reversed(names)):
+        if storage.exists(spark, marker := f"{folder}/{_MARKER}"):
+            is_outdated = storage.is_file(spark, location) and (
+                storage.changed_at(spark, location) > storage.changed_at(spark, marker)
+            )
+            return None if is_outdated else folder
     return None
 
 
 def resolve(spark: SparkSession, location: str) -> str:
     """Where to read ``location``: its current version if it has one, otherwise itself."""
     return current_version(spark, location) or location
-
-
-def stale_version_names(spark: SparkSession, file_uris: Iterable[str]) -> set[str]:
-    """The names of the superseded or unfinished versions that hold any of these files."""
-    inside_version = re.compile(rf"(.*)/({VERSION_NAME})/")
-    versions = {hit.groups() for uri in file_uris if (hit := inside_version.match(unquote(uri)))}
-    return {name for root, name in versions if current_version(spark, root) != f"{root}/{name}"}

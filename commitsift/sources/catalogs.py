@@ -7,7 +7,7 @@ from commitsift.frames import evaluate_once
 from commitsift.functions import csv
 from commitsift.functions.dates import parse_instant, parse_run_stamp
 from commitsift.schemas import CATALOG_COLUMNS, ENRICHED_CATALOG_HEADERS
-from commitsift.sources.csv_files import read_csv_files, split_records
+from commitsift.sources.csv_files import read_csv_files, split_records, starts_file, with_header
 
 _FILE_NAME = r"(?s)\Arepositories_(.+)_(\d{8})\.csv\z"
 _COUNTS = ("serial_no", "stars", "forks", "commit_number")
@@ -25,7 +25,7 @@ def catalog_cell(name: str) -> Column:
 
 def catalog_cells(files: DataFrame) -> DataFrame:
     """The ``cells`` of every record after each file's first, which is its header."""
-    return split_records(files, keep=lambda _, index: index > 0)
+    return split_records(files, keep=lambda _, index: (index > 0) | ~starts_file(files))
 
 
 def parse_catalog_files(files: DataFrame) -> DataFrame:
@@ -49,17 +49,14 @@ def parse_catalog_files(files: DataFrame) -> DataFrame:
     return evaluate_once(records, **values).withColumn("is_valid", is_valid).drop("cells")
 
 
-def _header() -> Column:
-    return csv.cells(csv.first_record("content"))
-
-
 def read_catalog(spark: SparkSession, location: str) -> DataFrame:
     """Read the CSV catalog at ``location``; ``commit_number`` is null unless it was enriched.
 
     The count is found by its header, since extra columns may precede it.
     """
-    count_place = F.array_position(_header(), ENRICHED_CATALOG_HEADERS["commit_number"])
-    files = read_csv_files(spark, location).withColumn("count_index", count_place.cast("int") - 1)
+    count_place = F.array_position("header", ENRICHED_CATALOG_HEADERS["commit_number"])
+    files = with_header(read_csv_files(spark, location))
+    files = files.withColumn("count_index", count_place.cast("int") - 1)
     values = {name: catalog_cell(name) for name in CATALOG_COLUMNS}
     values["commit_number"] = csv.cell("cells", F.col("count_index"))
     values |= {name: values[name].try_cast("bigint") for name in _COUNTS}
@@ -74,7 +71,7 @@ def read_catalog_text(spark: SparkSession, location: str) -> tuple[DataFrame, di
     ``serial_no`` and ``repo_url``, found by their headers.
     """
     files = read_csv_files(spark, location)
-    layouts = files.select(_header()).distinct().take(2)
+    layouts = with_header(files).select("header").distinct().take(2)
     if len(layouts) != 1:
         raise ValueError(f"The files of {location} must have one and the same header")
     (header,) = layouts[0]

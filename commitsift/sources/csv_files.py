@@ -1,52 +1,87 @@
 """CSV files as a table with one row per file, and that table as one row per record.
 
 The parsers work on such a table, so gathered files are treated alike whether they lie in a folder
-or were packed into Parquet.
+or were packed into Parquet. A very large file of a folder has several rows, one for each piece.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commitsift.frames import evaluate_once
 from commitsift.functions import csv
 from commitsift.session import task_count
-from commitsift.sinks.versions import VERSION_NAME, resolve, stale_version_names
+from commitsift.sources.large_csv import read_in_pieces
 from commitsift.storage import is_within
 
 # What is kept of a record that cannot be used: where it stood and how it was written.
 QUARANTINE_COLUMNS = ["file_id", "file_name", "record_no", "record"]
 
+WHOLE_FILE_BYTES = 64 * 1024 * 1024
+
+_LINES_PER_BLOCK = 4_096
 _ALL_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_WRITTEN_BY_SPARK = r"(/[^/=]+=[^/]*)*/part-\d{5,}-[^/]+\.csv\z"
+
+
+def _path(uri: str) -> Column:
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, r"\A(\w+):///", "$1:/")
 
 
-def _as_text_files(binary_files: DataFrame) -> DataFrame:
-    logical_path = F.regexp_replace("path", rf"(\.csv\.versions)?/{VERSION_NAME}/.*", ".csv")
+def _read_whole(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(
-        F.xxhash64("path").alias("file_id"),
-        "path",
-        F.regexp_replace(logical_path, "/[^/]*$", "").alias("folder"),
-        F.substring_index(logical_path, "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("collected_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("modificationTime").alias("modified"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
+    )
+
+
+def _empty_files(binary_files: DataFrame) -> DataFrame:
+    """Scans skip empty files, so these are taken from the listing, which stays in the JVM."""
+    spark = binary_files.sparkSession
+    as_sequence = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray
+    uris = as_sequence(binary_files._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+    scanned = binary_files.select(F.col("_metadata.file_path").alias("scanned"))
+    unseen = listed.join(scanned, _path("uri") == _path("scanned"), "left_anti")
+    return unseen.withColumn("text", F.lit(""))
+
+
+def _described(texts: DataFrame) -> DataFrame:
+    output_path = F.regexp_replace(_path("uri"), _WRITTEN_BY_SPARK, ".csv")
+    return texts.select(
+        F.xxhash64(_path("uri")).alias("file_id"),
+        _path("uri").alias("path"),
+        F.regexp_replace(output_path, "/[^/]*$", "").alias("folder"),
+        F.substring_index(output_path, "/", -1).alias("file_name"),
+        F.col("modified").alias("collected_at"),
+        F.col("text").alias("content"),
+        *texts.drop("uri", "modified", "text").columns,
     )
 
 
-def read_csv_files(spark: SparkSession, *locations: str) -> DataFrame:
-    """One row per non-empty ``*.csv`` file at or below the locations.
+def read_csv_files(
+    spark: SparkSession, *locations: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """One row per ``*.csv`` file at or below the locations, empty ones included.
 
     The columns are ``file_id``, ``path``, ``folder``, ``file_name``, ``collected_at`` and
-    ``content``. Of a versioned output only the current version is read, and its files take their
-    folder and name from the output.
+    ``content``. The files of an output that Spark wrote take their folder and name from the output.
+    A file above ``whole_file_bytes`` is read by many tasks and has one row of whole records for
+    each ``piece``, numbered from 0; that column is there only if there is such a file.
     """
-    roots = [resolve(spark, location) for location in locations]
-    files = spark.read.format("binaryFile").load(roots, **_ALL_CSV_FILES)
-    stale = stale_version_names(spark, files.inputFiles())
-    unwanted = [name for name in stale if not any(name in root for root in roots)]
-    version = F.regexp_extract("_metadata.file_path", VERSION_NAME, 0)
-    return _as_text_files(files.where(~version.isin(unwanted)))
+    files = spark.read.format("binaryFile").load(list(locations), **_ALL_CSV_FILES)
+    is_large = F.col("length") > whole_file_bytes
+    texts = _read_whole(files.where(~is_large))
+    texts = texts.unionByName(_empty_files(files), allowMissingColumns=True)
+    if not files.where(is_large).isEmpty():
+        cut = read_in_pieces(spark, locations, _ALL_CSV_FILES, whole_file_bytes, _LINES_PER_BLOCK)
+        texts = texts.unionByName(cut, allowMissingColumns=True)
+    return _described(texts)
 
 
 def read_arriving_csv_files(
@@ -54,14 +89,23 @@ def read_arriving_csv_files(
 ) -> DataFrame:
     """Stream the CSV files that arrive, whole, at or below ``folder``, one row per file."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    return _as_text_files(reader.load(folder, maxFilesPerTrigger=files_per_batch, **_ALL_CSV_FILES))
+    arriving = reader.load(folder, maxFilesPerTrigger=files_per_batch, **_ALL_CSV_FILES)
+    return _described(_read_whole(arriving))
+
+
+def starts_file(files: DataFrame) -> Column:
+    """Whether a row's ``content`` is a whole file or the first piece of one."""
+    return F.coalesce("piece", F.lit(0)) == 0 if "piece" in files.columns else F.lit(True)
 
 
-def count_records(spark: SparkSession, location: str) -> int:
-    """The records in a CSV output whose every file starts with a header."""
-    in_file = F.array_size(csv.records("content")) - 1
-    (total,) = read_csv_files(spark, location).agg(F.sum(in_file)).first()
-    return total or 0
+def with_header(files: DataFrame) -> DataFrame:
+    """Add ``header``, the cells of the file's first record, to each row that has content."""
+    files, own = files.where(F.col("content") != ""), csv.cells(csv.first_record("content"))
+    if "piece" not in files.columns:
+        return files.withColumn("header", own)
+    headers = files.where("piece = 0").select("file_id", own.alias("header"))
+    later = files.where("piece > 0").join(headers, "file_id")
+    return files.where(starts_file(files)).withColumn("header", own).unionByName(later)
 
 
 def read_input_folder(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
@@ -71,22 +115,35 @@ def read_input_folder(spark: SparkSession, folder: str, output_dir: str) -> Data
     return read_csv_files(spark, folder)
 
 
+def _with_records_before(files: DataFrame, records: Column) -> DataFrame:
+    whole = files.withColumn("records_before", F.lit(0))
+    if "piece" not in files.columns:
+        return whole
+    cut, count = files.where("piece IS NOT NULL"), F.col("count")
+    so_far = F.sum(count).over(Window.partitionBy("file_id").orderBy("piece"))
+    before = cut.select("file_id", "piece", F.array_size(records).alias("count")).select(
+        "file_id", "piece", (so_far - count).cast("int").alias("records_before")
+    )
+    return whole.where("piece IS NULL").unionByName(cut.join(before, ["file_id", "piece"]))
+
+
 def split_records(
     files: DataFrame, keep: Callable[[Column, Column], Column] | None = None
 ) -> DataFrame:
     """Replace each file's ``content`` with one row per record: ``record_no`` and ``cells``.
 
     ``keep(record, index)`` drops records before they are numbered from 1. Finding the record
-    boundaries is the only step that takes a file whole. The records are then dealt out, so a very
+    boundaries is the only step that takes a row whole. The records are then dealt out, so a very
     long file is parsed by many tasks.
     """
     records = csv.records("content")
     if keep is not None:
         records = F.filter(records, keep)
     numbered = (
-        files.select("*", F.posexplode(records).alias("record_no", "record"))
-        .drop("content")
-        .withColumn("record_no", F.col("record_no") + 1)
+        _with_records_before(files, records)
+        .select("*", F.posexplode(records).alias("record_no", "record"))
+        .withColumn("record_no", F.col("records_before") + F.col("record_no") + 1)
+        .drop("content", "piece", "records_before")
         .repartition(task_count(files.sparkSession), "file_id", "record_no")
     )
     return evaluate_once(numbered, cells=csv.cells(F.col("record")))

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
-from urllib.parse import unquote
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,13 +40,21 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
+def changed_at(spark: SparkSession, location: str) -> int:
+    """When a file was last changed, in milliseconds since 1970."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.getFileStatus(path).getModificationTime()
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location in full, with its scheme and without a final slash."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.makeQualified(path).toString().rstrip("/")
+
+
 def is_within(spark: SparkSession, location: str, folder: str) -> bool:
     """Whether ``location`` is ``folder`` or lies below it, however the two are spelled."""
-    inner, outer = (
-        file_system.makeQualified(path).toString().rstrip("/") + "/"
-        for file_system, path in (_hadoop_path(spark, location), _hadoop_path(spark, folder))
-    )
-    return inner.startswith(outer)
+    return f"{qualified(spark, location)}/".startswith(f"{qualified(spark, folder)}/")
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -58,12 +66,18 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path, wanted))
 
 
-def row_group_count(spark: SparkSession, parquet_uri: str) -> int:
-    """The row groups of a Parquet file, which is how many tasks can share in reading it."""
-    _, path = _hadoop_path(spark, unquote(parquet_uri))
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    footer = parquet.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), path)
-    return footer.getBlocks().size()
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Move a file or folder to an unused location, creating the folders above that."""
+    file_system, path = _hadoop_path(spark, location)
+    _, new_path = _hadoop_path(spark, new_location)
+    if not (file_system.mkdirs(new_path.getParent()) and file_system.rename(path, new_path)):
+        raise OSError(f"Could not move {location} to {new_location}")
+
+
+def remove_own(spark: SparkSession, location: str) -> None:
+    """Remove a folder that this run itself has named and made."""
+    file_system, path = _hadoop_path(spark, location)
+    file_system.delete(path, True)
 
 
 def touch(spark: SparkSession, location: str) -> None:
@@ -110,8 +124,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(outer)
         for location in made:
-            file_system, path = _hadoop_path(spark, location)
-            file_system.delete(path, True)
+            remove_own(spark, location)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -120,7 +133,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def mounted_scratch_folder(spark: SparkSession, label: str) -> str:
-    """A scratch folder as an operating system path, for programs that tasks start.
+    """A new scratch folder as an operating system path, for programs that tasks start.
 
     Where the shared folder is not mounted, ``spark.commitsift.mountedDir`` must name one that is.
     """
@@ -132,9 +145,17 @@ def mounted_scratch_folder(spark: SparkSession, label: str) -> str:
             f"{_SHARED_FOLDER_SETTING} is on {scheme}, which git cannot open; set "
             f"{_MOUNTED_FOLDER_SETTING} to a shared folder that is mounted on every executor"
         )
+    os.makedirs(path)
     return path
 
 
+def shared_path(folder: str) -> Path:
+    """In a task: a folder that the application has made, which shows that the mount is shared."""
+    if not os.path.isdir(folder):
+        raise OSError(f"{folder} is not on storage that this executor shares with the application")
+    return Path(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them, with their partitions, on shared storage."""
     _shared_folder(rows.sparkSession)

@@ -10,7 +10,8 @@ from commitsift.functions.patterns import PatternSets
 from commitsift.operators.mining import DEFAULT_GATE, CommitGate, match_records, matches
 from commitsift.operators.skew import first_copies
 from commitsift.schemas import COMMIT_KEY
-from commitsift.streaming.sinks import start_appending, start_upserting
+from commitsift.sinks.settings import require_same_settings
+from commitsift.streaming.sinks import checkpoint_of, start_appending, start_upserting
 
 COMMIT_COUNTS_KEY = ["repo_url"]
 DAILY_TOTALS_KEY = ["pattern_set", "commit_day"]
@@ -26,6 +27,7 @@ def start_mining(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append each match to ``table`` the first time its commit arrives."""
+    require_same_settings(commits.sparkSession, checkpoint_of(table), patterns, gate)
     return start_appending(match_records(commits, patterns, gate=gate), table, interval)
 
 
@@ -55,6 +57,7 @@ def start_daily_totals(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep match totals per set and commit day in ``table``; late history corrects old days."""
+    require_same_settings(commits.sparkSession, checkpoint_of(table), patterns, gate)
     delay = F.unix_micros("ingested_at") - F.unix_micros("commit_date")
     found = matches(
         commits,

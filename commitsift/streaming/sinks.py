@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from commitsift.session import task_count
-from commitsift.sinks.tables import upsert_batch
+from commitsift.sinks.tables import batch_upserter
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _starting = Lock()
@@ -30,10 +30,14 @@ def _state_sized_for_tasks(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_PARTITIONS_SETTING, original)
 
 
+def checkpoint_of(location: str) -> str:
+    """Where the stream that writes ``location`` keeps its progress and state."""
+    return f"{location.rstrip('/')}.checkpoint"
+
+
 def _writer(rows: DataFrame, location: str, interval: str | None) -> DataStreamWriter:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    checkpoint = f"{location.rstrip('/')}.checkpoint"
-    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+    return rows.writeStream.option("checkpointLocation", checkpoint_of(location)).trigger(**trigger)
 
 
 def start_appending(rows: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
@@ -50,10 +54,7 @@ def start_upserting(
     aggregates: DataFrame, location: str, key: Sequence[str], interval: str | None = None
 ) -> StreamingQuery:
     """Upsert the groups that each micro-batch changes; ``interval`` is as for appending."""
-
-    def store(changes: DataFrame, batch_id: int) -> None:
-        upsert_batch(changes, batch_id, location, key)
-
+    store = batch_upserter(location, key)
     writer = _writer(aggregates, location, interval).outputMode("update").foreachBatch(store)
     with _state_sized_for_tasks(aggregates.sparkSession):
         return writer.start()

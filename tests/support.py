@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from commitsift.sinks.versions import resolve
 from commitsift.sources.tables import SCHEMAS
 
 HOST = "https://git.example.com"
@@ -136,9 +135,9 @@ def run_sql(data_dir: Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def csv_paths(spark, location) -> list[Path]:
-    """The files of an output's current version, in name order."""
-    return sorted(Path(resolve(spark, str(location))).rglob("*.csv"))
+def csv_paths(location) -> list[Path]:
+    """The files of a CSV output, in name order."""
+    return sorted(Path(location).rglob("*.csv"))
 
 
 def csv_rows(path: Path) -> list[list[str]]:
@@ -146,6 +145,6 @@ def csv_rows(path: Path) -> list[list[str]]:
         return list(csv.reader(file))
 
 
-def csv_records(spark, location) -> list[list[str]]:
-    """The records of an output's current version, in order and without headers."""
-    return [row for path in csv_paths(spark, location) for row in csv_rows(path)[1:]]
+def csv_records(location) -> list[list[str]]:
+    """The records of a CSV output, in order and without headers."""
+    return [row for path in csv_paths(location) for row in csv_rows(path)[1:]]

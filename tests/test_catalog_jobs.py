@@ -6,6 +6,7 @@ import pytest
 
 from commitsift.jobs import catalogs
 from commitsift.operators.catalog import balanced_shards
+from commitsift.sinks.csv import publish_catalog
 from commitsift.sinks.tables import read_table
 from commitsift.sources.catalogs import read_catalog
 from tests import odd_rows
@@ -28,14 +29,26 @@ def test_enriching_in_place_keeps_extra_columns_and_has_one_count(spark, tmp_pat
     path.write_bytes(original)
     for count in (2, 3):
         catalogs.enrich_in_place(str(path), table(spark, "commits", [*map(commit, range(count))]))
-        (written,) = csv_paths(spark, path)
-        assert csv_rows(written) == [
+        assert csv_rows(path) == [
             [*CATALOG_HEADER.split(","), "Notes v1.0", "CommitNumber"],
             ["9", "a", " x ", "007", "0", "", REPO, "", str(count)],
             ["10", "b", "", "many", "0", "", "nowhere", "keep, me", ""],
         ]
     assert column(read_catalog(spark, str(path)).dropna(subset="commit_number"), "serial_no") == [9]
-    assert path.read_bytes() == original
+    assert original in [backup.read_bytes() for backup in tmp_path.glob(".list.csv.replaced-*")]
+
+    with path.open("a") as file:
+        file.write("11,added by hand,,1,1,,elsewhere,,\n")
+    assert column(read_catalog(spark, str(path)), "serial_no") == [9, 10, 11]
+
+
+def test_a_catalog_folder_is_enriched_where_it_lies_and_can_be_edited(spark, tmp_path):
+    folder = publish_catalog(listings(spark, [REPO]), str(tmp_path / "list"))
+    catalogs.enrich_in_place(folder, table(spark, "commits", [commit(1)]))
+    (path,) = csv_paths(folder)
+    assert [row[-1] for row in csv_rows(path)] == ["CommitNumber", "1"]
+    path.write_text(path.read_text() + "2,added by hand,,1,1,,elsewhere,\n")
+    assert column(read_catalog(spark, folder), "repo_url") == ["elsewhere", REPO]
 
 
 def test_files_with_different_headers_are_not_one_catalog(spark, tmp_path):
@@ -47,8 +60,8 @@ def test_files_with_different_headers_are_not_one_catalog(spark, tmp_path):
 
 def test_equal_shards_are_one_file_each_and_a_rerun_replaces_them_all(spark, tmp_path, as_if_large):
     def serial_numbers():
-        files = {path.parent.name: csv_rows(path)[1:] for path in csv_paths(spark, tmp_path)}
-        assert len(files) == len(csv_paths(spark, tmp_path))
+        files = {path.parent.name: csv_rows(path)[1:] for path in csv_paths(tmp_path)}
+        assert len(files) == len(csv_paths(tmp_path))
         return [[int(row[0]) for row in rows] for rows in files.values()]
 
     catalogs.write_equal_shards(listings(spark, "abcdefghij"), 3, str(tmp_path))
@@ -86,7 +99,7 @@ def test_balanced_shards_stay_within_the_load_bound(spark, sizes):
 def test_balanced_work_lists_hold_each_url_once(spark, tmp_path):
     catalog = listings(spark, [REPO, "b", REPO, None])
     catalogs.write_balanced_shards(catalog, table(spark, "commits", [commit(1)]), 4, str(tmp_path))
-    written = [csv_rows(path)[1:] for path in csv_paths(spark, tmp_path)]
+    written = [csv_rows(path)[1:] for path in csv_paths(tmp_path)]
     assert [[(row[0], row[6]) for row in rows] for rows in written] == [[("1", REPO)], [("8", "b")]]
 
 

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from commitsift.frames import literal_frame
 from commitsift.functions import csv
+from commitsift.reports.audits import audit_result_files
 from commitsift.sinks.csv import publish_size_capped
-from tests.support import csv_paths, csv_rows
+from commitsift.sources import csv_files
+from commitsift.sources.catalogs import read_catalog
+from tests.odd_rows import CATALOG_HEADER
+from tests.support import assert_same_rows, csv_paths, csv_rows
 
 PIECES = ["a", " ", ",", '"', '""', "\n", "\r\n", "\\", "#", "é", "\u2028", "\t", "null"]
 HEADERS = {"first": "First", "id": "Id", "last": "Last cell"}
@@ -59,7 +63,7 @@ def as_cells(rows):
 def test_exactly_the_cells_that_need_quotes_get_them(spark, tmp_path):
     rows = random_rows(2_000, longest=3)
     publish_size_capped(literal_frame(spark, rows, SCHEMA), str(tmp_path), headers=HEADERS)
-    (path,) = csv_paths(spark, tmp_path)
+    (path,) = csv_paths(tmp_path)
     written = csv_rows(path)
     assert sorted(written[1:]) == as_cells(rows)
 
@@ -74,7 +78,7 @@ def test_files_respect_the_cap_and_are_well_filled(spark, tmp_path, as_if_large)
     wide = [("w" * size, -size, None) for size in (2_000, 2_100, 4_000, 20_000)]
     rows = random_rows(1_500, longest=60) + wide
     publish_size_capped(literal_frame(spark, rows, SCHEMA), str(tmp_path), cap, headers=HEADERS)
-    files = {path: csv_rows(path) for path in csv_paths(spark, tmp_path)}
+    files = {path: csv_rows(path) for path in csv_paths(tmp_path)}
     assert sorted(row for written in files.values() for row in written[1:]) == as_cells(rows)
     for path, written in files.items():
         assert written[0] == list(HEADERS.values())
@@ -85,3 +89,31 @@ def test_files_respect_the_cap_and_are_well_filled(spark, tmp_path, as_if_large)
 def test_a_cap_below_the_header_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="no room"):
         publish_size_capped(literal_frame(spark, [], SCHEMA), str(tmp_path), 10, headers=HEADERS)
+
+
+def test_files_read_in_pieces_give_what_whole_files_give(spark, tmp_path, monkeypatch):
+    rng, folder = random.Random(8), tmp_path / "C++ 100% results"
+    folder.mkdir()
+    for number, size in enumerate([0, 20, 3_000, 9_000]):
+        garbled = "".join(rng.choices(PIECES, k=size))
+        (folder / f"{number}.csv").write_bytes(f"{garbled}\n".encode() if size else b"")
+    monkeypatch.setattr(csv_files, "_LINES_PER_BLOCK", 3)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
+    try:
+        cut = csv_files.read_csv_files(spark, str(folder), whole_file_bytes=500)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    whole = csv_files.read_csv_files(spark, str(folder))
+    assert whole.count() == 4 and cut.count() > 100
+    assert_same_rows(csv_files.split_records(cut), csv_files.split_records(whole))
+    assert_same_rows(audit_result_files(cut), audit_result_files(whole))
+    assert ("0.csv", 0) in audit_result_files(whole).select("file_name", "size_bytes").collect()
+
+
+def test_a_catalog_read_in_pieces_has_one_header(spark, tmp_path, monkeypatch):
+    records = "".join(f'{n},a,"two\nlines",1,1,,url,note,{2 * n}\n' for n in range(200))
+    (tmp_path / "list.csv").write_text(f"{CATALOG_HEADER},Notes,CommitNumber\n{records}")
+    monkeypatch.setattr(csv_files, "_LINES_PER_BLOCK", 7)
+    monkeypatch.setitem(csv_files.read_csv_files.__kwdefaults__, "whole_file_bytes", 100)
+    catalog = read_catalog(spark, str(tmp_path)).select("serial_no", "commit_number")
+    assert sorted(catalog.collect()) == [(n, 2 * n) for n in range(200)]

@@ -13,7 +13,7 @@ from commitsift.operators.search import (
 )
 from commitsift.schemas import CATALOG_HEADERS
 from commitsift.sinks.tables import read_table
-from commitsift.sinks.versions import current_version
+from commitsift.sources.catalogs import read_catalog
 from commitsift.sources.search_pages import page_items, parse_pages
 from tests import odd_rows
 from tests.odd_rows import page
@@ -70,13 +70,13 @@ def test_discovery_writes_an_ordered_catalog_and_a_rerun_replaces_it(spark, tmp_
     repos = table(spark, "repos", [repo(n, stargazers_count=100 + n) for n in range(40)])
     location = tmp_path / "repositories_Python_03312024"
     discover(repos, str(tmp_path), RUN_DATE)
-    files = [csv_rows(path) for path in csv_paths(spark, location)]
+    files = [csv_rows(path) for path in csv_paths(location)]
     assert len(files) > 1 and all(rows[0] == HEADER for rows in files)
     assert [int(row[0]) for rows in files for row in rows[1:]] == list(range(1, 41))
     assert files[0][1][3:6] == ["139", "1", "2020-01-01T00:00:00Z"]
 
     discover(repos, str(tmp_path), RUN_DATE, Search("Python", stars=1_000))
-    assert [csv_rows(path) for path in csv_paths(spark, location)] == [[HEADER]]
+    assert [csv_rows(path) for path in csv_paths(location)] == [[HEADER]]
 
 
 def test_a_rerun_replaces_only_the_crawls_it_has_pages_of(spark, tmp_path):
@@ -87,10 +87,11 @@ def test_a_rerun_replaces_only_the_crawls_it_has_pages_of(spark, tmp_path):
         catalog_crawls(table(spark, "search_pages", pages), output, quarantine)
 
     def names(crawl_id):
-        folder = Path(current_version(spark, output, f"crawl_id={crawl_id}"))
+        folder = Path(output, f"crawl_id={crawl_id}")
         return [row[1] for path in folder.glob("*.csv") for row in csv_rows(path)]
 
     assert [names(n) for n in (1, 2, 3)] == [["Name", "new"], ["Name", "other"], ["Name"]]
+    assert column(read_catalog(spark, output), "name") == ["new", "other"]
     assert read_table(spark, quarantine).select("page_id", "error_kind").collect() == [(3, "http")]
 
 

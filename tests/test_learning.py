@@ -70,7 +70,7 @@ def test_repository_yield_and_its_work_list(spark, tables, tmp_path):
     scores, auc = predict_yield(tables["repos"], tables["commits"], patterns, str(tmp_path))
     assert auc == pytest.approx(pairwise_auc(scores, "has_match"), abs=1e-3)
     assert auc >= 0.65
-    listed = csv_records(spark, tmp_path / "work_list")
+    listed = csv_records(tmp_path / "work_list")
     unscanned = [row.score for row in scores.collect() if row.has_match is None]
     assert [float(row[-1]) for row in listed] == sorted(unscanned, reverse=True)
     reused = score_repos(tables["repos"], str(tmp_path))

@@ -5,13 +5,25 @@ import pytest
 from commitsift.functions.patterns import PatternSets
 from commitsift.jobs import mining, study
 from commitsift.operators.mining import CommitGate, match_records
-from commitsift.operators.search import Search
+from commitsift.operators.search import ResultLimit, Search
 from commitsift.schemas import RESULT_HEADERS
 from commitsift.sinks.tables import read_table
 from commitsift.sources.csv_files import read_csv_files
 from tests import odd_rows
 from tests.odd_rows import link
-from tests.support import REPO, at, column, commit, csv_paths, csv_rows, entry, repo, sha, table
+from tests.support import (
+    REPO,
+    at,
+    column,
+    commit,
+    csv_paths,
+    csv_records,
+    csv_rows,
+    entry,
+    repo,
+    sha,
+    table,
+)
 
 RUN_DATE = date(2024, 3, 31)
 
@@ -34,7 +46,7 @@ def test_a_run_writes_full_records_and_can_be_repeated(spark, tmp_path, catalog,
         run = mining.mine(catalog, commits, patterns, str(tmp_path), RUN_DATE)
     assert run.counts == {"p1": 1, "p2": 2, "p3": 0}
     assert read_table(spark, str(tmp_path / "matches")).count() == 3
-    lazy_file = csv_paths(spark, tmp_path / "result_03312024")[0]
+    lazy_file = csv_paths(tmp_path / "result_03312024")[0]
     assert lazy_file.parent.name == "pattern_set=p1"
     assert csv_rows(lazy_file) == [
         list(RESULT_HEADERS.values()),
@@ -106,7 +118,7 @@ def test_skipped_source_files_are_reported_with_a_reason(spark, tmp_path, patter
 def test_the_review_sheet_has_link_and_message(spark, tmp_path, patterns):
     commits = table(spark, "commits", [commit(1, "lazy\nloading")])
     mining.write_review_sheet(commits, patterns, table(spark, "commit_reviews", []), str(tmp_path))
-    (sheet,) = csv_paths(spark, tmp_path)
+    (sheet,) = csv_paths(tmp_path)
     assert csv_rows(sheet)[1:] == [["1", "1", link(1), "lazy\nloading", ""]]
 
 
@@ -121,6 +133,32 @@ def test_a_stopped_study_resumes_at_its_first_unfinished_stage(spark, tmp_path,
     assert list(resumed.stage_rows.values()) == [2, 2, 2, 3, 3]
     assert column(resumed.matches, "commit_number") == [3, 3, 3]
     (root,) = tmp_path.iterdir()
-    assert all(len(list(output.iterdir())) == 1 for output in root.iterdir())
-    assert sum(len(csv_rows(path)) - 1 for path in csv_paths(spark, root / "consolidated")) == 3
-    assert csv_rows(csv_paths(spark, root / "shards")[0])[0][-1] == "CommitNumber"
+    assert not [*root.glob("*/version-000002-*"), *root.glob(".*.replaced-*")]
+    assert sum(len(csv_rows(path)) - 1 for path in csv_paths(root / "consolidated")) == 3
+    assert csv_rows(csv_paths(root / "shards")[0])[0][-1] == "CommitNumber"
+
+
+def test_a_study_follows_changed_settings(spark, tmp_path, patterns):
+    repos = table(spark, "repos", [repo(1, html_url=REPO, stargazers_count=30), repo(2)])
+    commits = table(spark, "commits", [commit(1, "lazy"), commit(2, "eager")])
+
+    def run(patterns, search=Search("Python"), **options):
+        done = study.run_study(repos, commits, patterns, search, str(tmp_path), RUN_DATE, **options)
+        written = csv_records(tmp_path / "repositories_Python_03312024" / "consolidated")
+        assert [row[3] for row in written] == column(done.matches, "message")
+        return done.stage_rows["discover"], column(done.matches, "message")
+
+    assert run(patterns) == (2, ["lazy"])
+    assert run(PatternSets.of({"p1": ["eager"]})) == (2, ["eager"])
+    assert run(patterns, limit=ResultLimit(1)) == (1, ["lazy"])
+    assert run(patterns, Search("Python", stars=50)) == (0, [])
+
+
+def test_a_run_date_is_not_repeated_with_other_settings(spark, tmp_path, catalog, patterns):
+    commits, output = table(spark, "commits", [commit(1, "lazy")]), str(tmp_path)
+    other = PatternSets.of({"p1": ["eager"]})
+    mining.mine(catalog, commits, patterns, output, RUN_DATE)
+    for sets, gate in ((other, CommitGate()), (patterns, CommitGate(file_limit=3))):
+        with pytest.raises(ValueError, match="other patterns"):
+            mining.mine(catalog, commits, sets, output, RUN_DATE, gate)
+    assert mining.mine(catalog, commits, other, output, date(2024, 4, 1)).counts == {"p1": 0}

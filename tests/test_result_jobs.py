@@ -27,7 +27,7 @@ def test_a_folder_consolidates_like_a_table_and_the_output_reads_back(spark, tmp
     assert sorted(raw.rglob("*")) == before
 
     written = output / "merged_20240331080910"
-    assert all(path.stat().st_size <= 500 for path in csv_paths(spark, written))
+    assert all(path.stat().st_size <= 500 for path in csv_paths(written))
     again = results.consolidate_folder(spark, str(written), str(tmp_path / "again"), RUN_TIME)
     assert_same_rows(again, expected)
     bad = read_table(spark, f"{written}.quarantine")

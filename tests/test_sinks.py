@@ -11,16 +11,16 @@ from commitsift.session import alongside
 from commitsift.sinks.csv import publish_csv
 from commitsift.sinks.tables import (
     append_new,
+    batch_upserter,
     publish_table,
     read_table,
     read_upserted,
     upsert,
-    upsert_batch,
 )
 from commitsift.sinks.versions import current_version, new_version
 from commitsift.sources.csv_files import read_csv_files
 from commitsift.sources.tables import Tables
-from tests.support import arrow_table, column, repo, table
+from tests.support import arrow_table, column, csv_records, repo, table
 
 
 def pairs(spark, *rows):
@@ -54,6 +54,8 @@ def test_a_data_folder_shows_the_version_that_replaced_a_table(spark, tmp_path):
     pq.write_table(arrow_table([repo(1)], schemas.REPOS), location)
     publish_table(table(spark, "repos", [repo(2)]), str(location))
     assert column(Tables(spark, str(tmp_path))["repos"], "repo_id") == [2]
+    pq.write_table(arrow_table([repo(3)], schemas.REPOS), location)
+    assert column(Tables(spark, str(tmp_path))["repos"], "repo_id") == [3]
 
 
 def test_an_error_in_a_side_output_fails_the_job(spark, tmp_path):
@@ -63,11 +65,11 @@ def test_an_error_in_a_side_output_fails_the_job(spark, tmp_path):
             publish_table(spark.range(1), str(tmp_path / "main"))
 
 
-def test_a_folder_scan_skips_superseded_and_unfinished_versions(spark, tmp_path):
+def test_a_folder_scan_skips_replaced_and_unfinished_outputs(spark, tmp_path):
     folder = tmp_path / "C++ lists"
     for value in ("old", "new"):
         publish_csv(pairs(spark, (1, value)), str(folder / "output"), {"value": "Value"})
-    unfinished = folder / "output" / "version-000009-00000000"
+    unfinished = folder / ".output.staged-20240101T000000-00000000"
     unfinished.mkdir()
     (unfinished / "part.csv").write_text("half written")
     (folder / "plain.csv").write_text("plain")
@@ -97,12 +99,13 @@ def test_upsert_replaces_by_key_and_keeps_the_rest(spark, tmp_path):
 
 def test_replayed_and_compacting_batches_leave_the_latest_rows(spark, tmp_path):
     batches = [[(1, "a"), (2, "b")], [(2, "c")], [(1, "d"), (3, "e")], [(3, None)]]
-    expected = {}
+    expected, upsert_batch = {}, batch_upserter(str(tmp_path), ["key"], compact_every=2)
     for batch_id, changes in enumerate(batches):
         for _ in range(2):
-            upsert_batch(pairs(spark, *changes), batch_id, str(tmp_path), ["key"], compact_every=2)
+            upsert_batch(pairs(spark, *changes), batch_id)
         expected.update(changes)
         assert sorted(read_upserted(spark, str(tmp_path), ["key"]).collect()) == [*expected.items()]
+    assert len(list(tmp_path.iterdir())) == 2
 
 
 def test_intermediate_data_goes_to_the_configured_shared_folder(spark):
@@ -114,3 +117,35 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         storage.scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "table")
+
+
+def test_a_failed_csv_write_leaves_the_old_output_and_nothing_else(spark, tmp_path):
+    location = str(tmp_path / "output")
+    publish_csv(spark.range(1), location, {"id": "Id"})
+    doomed = spark.range(100).where(F.assert_true(F.col("id") < 99, "stopped").isNull())
+    with pytest.raises(Exception, match="stopped"):
+        publish_csv(doomed.coalesce(1), location, {"id": "Id"})
+    assert csv_records(tmp_path) == [["0"]]
+
+
+def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(ValueError, match="also holds notes.txt"):
+        publish_csv(spark.range(1), str(tmp_path), {"id": "Id"})
+
+
+def test_settling_frees_the_steps_and_keeps_the_result(spark):
+    steps = []
+
+    def build():
+        step = storage.materialize(spark.range(3))
+        steps.extend(step.inputFiles())
+        return step.where("id > 0")
+
+    assert column(storage.settle(spark, build), "id") == [1, 2]
+    assert steps and not any(storage.exists(spark, file) for file in steps)
+
+
+def test_a_task_refuses_a_folder_that_it_cannot_see(tmp_path):
+    with pytest.raises(OSError, match="shares with the application"):
+        storage.shared_path(str(tmp_path / "made on another machine"))

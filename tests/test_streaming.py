@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from commitsift.plans.statements import statement
 from commitsift.schemas import MATCHES
-from commitsift.sinks.tables import read_table, read_upserted, upsert_batch
+from commitsift.sinks.tables import batch_upserter, read_table, read_upserted
 from commitsift.sources.tables import SCHEMAS, Tables, read_arriving
 from commitsift.streaming import commits, deliveries, sinks
 from commitsift.streaming.sinks import await_all
@@ -67,12 +67,12 @@ def test_daily_totals(spark, data_dir, restarts, output):
 
 def test_counts_survive_a_crash_after_storing(spark, data_dir, restarts, output, monkeypatch):
     def store_and_crash(*arguments):
-        upsert_batch(*arguments)
+        batch_upserter(output, commits.COMMIT_COUNTS_KEY)(*arguments)
         raise OSError("lost before the batch was checkpointed")
 
     for stream in restarts("commits"):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(sinks, "upsert_batch", store_and_crash)
+            patch.setattr(sinks, "batch_upserter", lambda *_: store_and_crash)
             commits.start_commit_counts(stream, output).awaitTermination()
         commits.start_commit_counts(stream, output).awaitTermination()
     expected = run_sql(data_dir, statement("stream_commit_counts"))
