@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from commitsift.llm.arrays import bucket_of, run_starts
-from commitsift.llm.texts import small_batches
+from commitsift.llm.texts import limit_transfers, small_batches
 
 KEYS_PER_SHARD = 1 << 19
 
@@ -96,5 +96,6 @@ def count_keys(
         rows = (row for batch in batches for row in batch.to_pylist())
         return (finish(shard, *_total(runs)) for shard, runs in groupby(rows, itemgetter("shard")))
 
+    limit_transfers(texts.sparkSession)
     runs = texts.select("text").mapInArrow(scatter, "shard bigint, steps binary, counts binary")
     return runs.repartition("shard").sortWithinPartitions("shard").mapInArrow(gather, ddl)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitsift.llm.arrays import (
@@ -26,10 +26,23 @@ NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 BATCH_BYTES = 1 << 20
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 8 << 20
+
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Send rows to Python 8 MiB at a time, unless the session has a limit of its own.
+
+    Spark's default suits short rows. With documents it keeps several buffers of up to 64 MiB in
+    each task, on both sides and outside the heap.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
+
 def text_slices(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Runs of whole texts that hold about ``batch_bytes``, which bounds a task's working memory."""
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), batch_bytes)
@@ -46,6 +59,7 @@ def text_function(
     compute: Callable[[pa.Array], pa.Array], ddl: str, batch_bytes: int = BATCH_BYTES
 ) -> Callable[[Column | str], Column]:
     """Turn a function of a bounded batch of texts into a column function."""
+    limit_transfers(SparkSession.active())
 
     @F.arrow_udf(ddl)
     def over_texts(texts: pa.Array) -> pa.Array:
@@ -78,7 +92,8 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
 
 
 def identified_texts(documents: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, with each id once."""
+    """Just ``doc_id`` and ``text``, with each id once, ready to be sent to Python."""
+    limit_transfers(documents.sparkSession)
     return one_row_per_id(documents.select(F.col("doc_id").cast("bigint"), "text"))
 
 
