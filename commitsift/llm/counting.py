@@ -18,7 +18,7 @@ from commitsift.llm.texts import limit_transfers, small_batches
 
 KEYS_PER_SHARD = 1 << 19
 
-_KEYS_PER_FLUSH = 1 << 21
+_KEYS_PER_FLUSH = 1 << 20
 
 
 def shards_for(keys: int) -> int:

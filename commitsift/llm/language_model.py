@@ -70,7 +70,9 @@ def _load(shards: int, rows: Iterable) -> tuple:
     # A last token with the count 0 gives every search a place to end.
     tokens += b"\xff" * 8
     counts += bytes(8)
-    return tuple(count_filter), np.frombuffer(tokens, np.uint64), np.frombuffer(counts, np.int64)
+    wide = np.frombuffer(counts, np.int64)
+    narrow = wide.astype(np.min_scalar_type(wide.max()))
+    return tuple(count_filter), np.frombuffer(tokens, np.uint64), narrow
 
 
 def _look_up(loaded: tuple, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +80,7 @@ def _look_up(loaded: tuple, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     count_filter, tokens, counts = loaded
     distinct, back = np.unique(keys, return_inverse=True)
     found = np.searchsorted(tokens, distinct)
-    exact = np.where(tokens[found] == distinct, counts[found], 0)
+    exact = np.where(tokens[found] == distinct, counts[found], 0).astype(np.int64)
     return CountFilter(*count_filter).levels(distinct)[back], exact[back]
 
 
