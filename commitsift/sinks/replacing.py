@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from commitsift import storage
 
-_PART_OF_AN_OUTPUT = re.compile(r".*\.(csv|crc)|_.*|\w+=.*", re.DOTALL)
+_PART_OF_AN_OUTPUT = re.compile(r".*\.(csv|crc)|_.*|\w+=.*|\..*\.(replaced|staged)-.*", re.DOTALL)
 
 
 def _hidden_sibling(spark: SparkSession, location: str, role: str) -> str:

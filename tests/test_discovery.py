@@ -83,7 +83,7 @@ def test_a_rerun_replaces_only_the_crawls_it_has_pages_of(spark, tmp_path):
     output, quarantine = str(tmp_path / "catalogs"), str(tmp_path / "quarantine")
     failed = page(3, None, crawl_id=3, status_code=502)
     first = [page(1, [{"name": "old"}]), page(2, [{"name": "other"}], crawl_id=2), failed]
-    for pages in (first, [page(4, [{"name": "new"}]), failed]):
+    for pages in (first, first, [page(4, [{"name": "new"}]), failed]):
         catalog_crawls(table(spark, "search_pages", pages), output, quarantine)
 
     def names(crawl_id):
