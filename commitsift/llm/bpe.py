@@ -158,11 +158,12 @@ class BytePairTokenizer:
         return list_array(ids.flatten(), offsets_of(list_sizes(ids))[word_offsets])
 
     def decode_batch(self, lists: pa.Array) -> pa.Array:
-        """The bytes that each list of token ids spells."""
+        """The text that each list of token ids spells."""
         ids = lists.flatten().fill_null(-1).to_numpy()
         known = pa.array(ids, mask=(ids < 0) | (ids >= len(self.token_bytes)))
         data, offsets = flat_bytes(self.token_bytes.take(known))
-        return binary_array(data, offsets[offsets_of(list_sizes(lists))])
+        spelled = binary_array(data, offsets[offsets_of(list_sizes(lists))]).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
 
     def encode(self, text: Column | str = "text") -> Column:
         """The token ids of the whole text, as ``array<int>``; none for a null or empty text.
@@ -180,8 +181,16 @@ class BytePairTokenizer:
         @F.arrow_udf("string")
         def spell(lists: pa.Array) -> pa.Array:
             batches = bounded_slices(list_sizes(lists), _BATCH_TOKENS)
-            spelled = (data for rows in batches for data in self.decode_batch(lists[rows]))
-            texts = (data.as_py().decode(errors="replace") for data in spelled)
-            return pa.array(texts, pa.string(), size=len(lists))
+            return pa.concat_arrays([self.decode_batch(lists[rows]) for rows in batches])
 
         return spell(ids)
+
+    def round_trip(self, text: Column | str = "text") -> Column:
+        """A struct of the text's ``ids`` and the text ``decoded`` from them, in one Python step."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self.encode_batch(texts)
+            return pa.StructArray.from_arrays([ids, self.decode_batch(ids)], ["ids", "decoded"])
+
+        ddl = "struct<ids: array<int>, decoded: string>"
+        return text_function(there_and_back, ddl, _BATCH_BYTES)(valid_text(text))

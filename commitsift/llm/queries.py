@@ -98,13 +98,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its token ids and decoded text."""
-    tokenizer = standard_tokenizer()
+    trip = standard_tokenizer().round_trip("text").alias("trip")
     documents = read_table(spark, data_dir, "documents")
-    return documents.select("doc_id", tokenizer.encode("text").alias("ids")).select(
+    ids = F.col("trip.ids")
+    return documents.select("doc_id", trip).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.size(ids).cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -39,7 +39,7 @@ def library():
 def test_batches_equal_the_tokenizers_library(tokenizer, library, texts):
     ids = tokenizer.encode_batch(pa.array(texts))
     assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
-    assert tokenizer.decode_batch(ids).to_pylist() == [text.encode() for text in texts]
+    assert tokenizer.decode_batch(ids).to_pylist() == texts
 
 
 def test_odd_and_long_texts_make_the_round_trip(spark, tokenizer, library):
