@@ -3,10 +3,9 @@
 1. Documents with the same set form a *class*, and only its smallest id takes further part.
 2. The PartEnum signatures of all classes are counted. A class keeps the rarest of those that it
    shares, as many as are needed to meet every partner, so common passages bring few together.
-3. Classes that share a kept signature are packed into *cells* of bounded size, neighbours together.
-4. A *tile* is a cell with itself, or two cells that share a signature. One task intersects the sets
-   of a tile exactly. So a large group of near copies is spread over many tasks, each pair is judged
-   once, and no pair becomes a row unless pairs are asked for.
+3. Classes that share a kept signature are laid out in tiles of bounded size. One task intersects
+   the sets of a tile exactly. So a large group of near copies is spread over many tasks, each pair
+   is judged once, and no pair becomes a row unless pairs are asked for.
 
 ``documents`` has ``doc_id`` and ``text``; other columns are ignored. A null or blank text has the
 empty set and is similar to nothing. Rows without an id are left out, and rows that share an id
@@ -28,15 +27,13 @@ from commitsift.llm.arrays import binary_array, list_array, owners_of, run_start
 from commitsift.llm.counting import count_keys, shards_for
 from commitsift.llm.part_enum import SIGNATURES_PER_PART, ShingleSets, Similarity
 from commitsift.llm.texts import identified_texts, one_row_per_id, small_batches
+from commitsift.llm.tiling import lay_out
 from commitsift.operators.components import connected_components
 from commitsift.operators.prefilter import not_among, possibly_among
-from commitsift.session import task_count
 from commitsift.storage import materialize, settle
 
 SHINGLES_PER_CELL = 1 << 19
 
-# A set weighs at least this much in its cell, which bounds the number of sets in it too.
-_LEAST_WEIGHT = 512
 _COLUMNS_PER_PRODUCT = 2048
 
 
@@ -145,54 +142,6 @@ def _buckets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> Da
     return kept.join(materialize(leaders.where("keepers > 1").drop("keepers")), "signature")
 
 
-def _cells(buckets: DataFrame, members: DataFrame, capacity: int) -> DataFrame:
-    """Gather classes around the smallest neighbour of their smallest neighbour; split crowds."""
-    nearest = materialize(buckets.groupBy("doc_id").agg(F.min("leader").alias("leader")))
-    homes = nearest.join(nearest.toDF("leader", "home"), "leader").join(members, "doc_id")
-    homes = materialize(homes.select("doc_id", "copies", "n_shingles", "home"))
-    weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
-    crowds = homes.groupBy("home").agg(F.ceil(weight / capacity).alias("pieces"))
-    piece = F.coalesce(F.pmod(F.xxhash64("doc_id"), "pieces"), F.lit(0))
-    return homes.join(materialize(crowds.where("pieces > 1")), "home", "left").select(
-        "doc_id", "copies", F.xxhash64("home", piece).alias("cell")
-    )
-
-
-def _tiles(
-    texts: DataFrame, members: DataFrame, similarity: Similarity, capacity: int
-) -> DataFrame:
-    """The text of each class, once for every tile of its cell, in the order of the tiles."""
-    spark = texts.sparkSession
-    buckets = settle(spark, lambda: _buckets(texts, members, similarity))
-    cells = settle(spark, lambda: _cells(buckets, members, capacity))
-    meetings = (
-        buckets.join(cells, "doc_id")
-        .groupBy("signature")
-        .agg(F.sort_array(F.collect_set("cell")).alias("met"))
-        .where(F.size("met") > 1)
-        .select("met")
-        .distinct()
-    )
-    partners = materialize(
-        meetings.select("met", F.explode("met").alias("cell"))
-        .select("cell", F.explode("met").alias("partner"))
-        .groupBy("cell")
-        .agg(F.collect_set("partner").alias("partners"))
-    )
-    return (
-        possibly_among(texts, cells, ["doc_id"])
-        .join(cells.join(partners, "cell", "left"), "doc_id")
-        .withColumn("partner", F.explode(F.coalesce("partners", F.array("cell"))))
-        .select(
-            F.least("cell", "partner").alias("low"),
-            F.greatest("cell", "partner").alias("high"),
-            *("cell", "doc_id", "copies", "text"),
-        )
-        .repartition(task_count(spark), "low", "high")
-        .sortWithinPartitions("low", "high", "cell")
-    )
-
-
 def _intersections(sets: ShingleSets, rows: slice, columns: slice) -> np.ndarray:
     """The intersection sizes of two runs of the sets, as a product of incidence matrices."""
     order = np.argsort(sets.shingles)
@@ -221,6 +170,8 @@ def _verify(
     def verify_tiles(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (low, high), tile in groupby(rows, itemgetter(0, 1)):
             _, _, cells, class_ids, copies, texts = zip(*tile)
+            if low not in cells or high not in cells:
+                continue
             sets = similarity.shingle_sets(pa.array(texts, pa.binary()))
             left, right = slice(0, cells.count(low)), slice(cells.index(high), len(cells))
             common = _intersections(sets, left, right)
@@ -260,7 +211,8 @@ def similar_pairs(
     """Every link between different sets, and the documents that have each set."""
     spark, texts = documents.sparkSession, identified_texts(documents)
     members = settle(spark, lambda: _members(texts, similarity))
-    tiles = _tiles(texts, members, similarity, shingles_per_cell)
+    buckets = settle(spark, lambda: _buckets(texts, members, similarity))
+    tiles, _ = lay_out(texts, buckets, members, shingles_per_cell, cliques_of=None)
     ddl = "class_id bigint, other_class_id bigint, jaccard double"
     return SimilarPairs(members, _verify(tiles, similarity, _as_pairs, ddl))
 
@@ -280,9 +232,10 @@ def near_duplicate_groups(
     def build() -> DataFrame:
         texts = identified_texts(documents)
         members = settle(spark, lambda: _members(texts, similarity))
-        tiles = _tiles(texts, members, similarity, shingles_per_cell)
+        buckets = settle(spark, lambda: _buckets(texts, members, similarity))
+        tiles, cliques = lay_out(texts, buckets, members, shingles_per_cell, cliques_of=similarity)
         ddl = "one bigint, other bigint, linked bigint"
-        stars = materialize(_verify(tiles, similarity, _as_stars, ddl))
+        stars = materialize(_verify(tiles, similarity, _as_stars, ddl).union(cliques))
         components = connected_components(stars.withColumn("scope", F.lit("")))
         linked = stars.groupBy(F.col("one").alias("node")).agg(F.sum("linked").alias("linked"))
         classes = materialize(components.join(linked, "node").withColumnRenamed("node", "class_id"))

@@ -99,6 +99,21 @@ def test_a_shared_passage_alone_brings_hardly_any_texts_together(spark):
     assert buckets.select("doc_id").distinct().count() < 10
 
 
+def test_a_crowd_of_close_copies_is_not_compared_with_itself(spark, monkeypatch):
+    chance = random.Random(3)
+    base, compared, verify = prose(chance, 300), [], jaccard_join._verify
+    texts = [edited(chance, base, 2 if number % 100 else 9) for number in range(600)]
+
+    def counting(tiles, *arguments):
+        compared.append(tiles.count())
+        return verify(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    found = near_duplicate_groups(corpus(spark, texts), shingles_per_cell=10_000)
+    assert by_id(found) == brute_force(dict(enumerate(texts)), 5, 80)[0]
+    assert compared[0] < 3 * len(texts)
+
+
 def test_dropping_keeps_one_row_of_each_group_and_id(spark):
     texts = ["a b c", "A b c", "a b c", "a b c", None, None, "d", "e", "d"]
     rows = corpus(spark, texts, [5, 4, 4, None, 6, 7, 8, 8, 9])
