@@ -38,6 +38,9 @@ _FURNITURE_WORDS = set(
     sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
+# Words that make a name describe the page rather than the element, as in ``has-sidebar``.
+_QUALIFIERS = set("category has layout no tag with without".split())
+
 
 class Element(NamedTuple):
     """An open element, with what it inherits from those around it."""
@@ -64,15 +67,17 @@ class Line(NamedTuple):
     place: Element
 
 
-def _read_attributes(source: str) -> tuple[str, set[str], bool]:
-    """An element's class, its words for furniture, and whether it is invisible."""
+def _read_attributes(source: str) -> tuple[str, set[str], bool, bool]:
+    """An element's class, its words for furniture, and whether it is invisible or the main part."""
     if not source:
-        return "", set(), False
+        return "", set(), False, False
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    hints = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_PART.findall(names)))
+    hints = set()
+    for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
+        if _QUALIFIERS.isdisjoint(words := set(map(str.lower, _NAME_PART.findall(name)))):
+            hints |= _FURNITURE_WORDS & words
     is_invisible = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return values.get("class", ""), hints, is_invisible
+    return values.get("class", ""), hints, is_invisible, values.get("role") == "main"
 
 
 def _decoded(piece: str) -> str:
@@ -114,10 +119,10 @@ class _Stripper:
             return
 
         outer = self._open[-1]
-        classes, hints, is_invisible = _read_attributes(attributes)
+        classes, hints, is_invisible, is_main = _read_attributes(attributes)
         hints |= _FURNITURE & {name}
         is_furniture = bool(hints - {"header"} if outer.article else hints)
-        is_furniture &= name not in ("html", "body", "main")
+        is_furniture &= not is_main and name not in ("html", "body", "main")
         is_container = name in _CONTAINERS and not is_furniture
         self._containers += is_container
         self._tags += is_container
@@ -132,7 +137,7 @@ class _Stripper:
                 name if is_block else outer.block,
                 self._containers if is_container else outer.container,
                 " ".join([name, *classes.split()]) if is_container else outer.style,
-                outer.in_main or name in ("main", "article"),
+                outer.in_main or is_main or name in ("main", "article"),
                 outer.article or (self._containers if name == "article" else 0),
             )
         )

@@ -40,6 +40,8 @@ LAYOUTS = {
     "a title apart": f"<div>{MENU}</div><div>{TITLE}</div><div>{ONE}{TWO}{THREE}</div>",
     "line breaks": f"<div>{'<br><br>'.join(map(html.escape, BLOCKS))}</div>{MENU}<p>{OTHER}</p>",
     "a form around all": f'<form><div class="layout-sidebar"><nav>{MENU}</nav>{BODY}</div></form>',
+    "names that describe the page": f"""<div>{OTHER * 30}</div><div role="main" class="no-ads">
+        <div class="post tag-social">{TITLE}{ONE}<p class="with-notice">Yes.{THREE}</div></div>""",
     "broken markup": f"""</div></b><!-- <p>{OTHER}</p> --><DIV data-x="a>b"><p class=ad>{OTHER}
         {BODY.replace("</p>", "").replace("<p>", "<P><b>")}<p hidden>{OTHER}<script>{OTHER}""",
 }
