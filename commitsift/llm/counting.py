@@ -2,15 +2,19 @@
 
 A Spark row for each key would cost several times the key. So a task counts its own keys first and
 ships them as sorted, packed runs, one for each shard of the key range. A frequent key is one entry
-in a run however often it occurs, and shards are even because keys are hashes.
+in a run however often it occurs, and shards are even because keys are hashes. Where there are so
+many shards that runs would hold only a few keys, they reach their shard in several hops.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from commitsift.llm.arrays import bucket_of, run_starts
@@ -19,6 +23,10 @@ from commitsift.llm.texts import limit_transfers, small_batches
 KEYS_PER_SHARD = 1 << 19
 
 _KEYS_PER_FLUSH = 1 << 20
+_MOST_RUNS_PER_FLUSH = 1 << 14
+_RUNS = "stop bigint, steps binary, counts binary"
+
+_Finish = Callable[[int, np.ndarray, np.ndarray], pa.RecordBatch]
 
 
 def shards_for(keys: int) -> int:
@@ -47,14 +55,17 @@ def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(pending)
 
 
-def _runs(keys: np.ndarray, shards: int) -> pa.RecordBatch:
-    keys, counts = np.unique(keys, return_counts=True)
-    shard = bucket_of(keys, shards)
-    firsts = np.flatnonzero(run_starts(shard))
+def _runs(
+    shards: int, width: int, sender: int, keys: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    """One run for each range of ``width`` shards. The sender picks at which of them it stops."""
+    first_shard = bucket_of(keys, shards) // width * width
+    firsts = np.flatnonzero(run_starts(first_shard))
     steps = np.diff(keys, prepend=keys[:1])
     steps[firsts] = keys[firsts]
     packed = ([_pack(run) for run in np.split(values, firsts[1:])] for values in (steps, counts))
-    return pa.record_batch([shard[firsts], *packed], ["shard", "steps", "counts"])
+    stops = first_shard[firsts] + sender % width
+    return pa.record_batch([stops, *packed], ["stop", "steps", "counts"])
 
 
 def _added(runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -75,11 +86,19 @@ def _total(rows: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
     return _added(runs)
 
 
+def _at_each_stop(runs: DataFrame, finish: _Finish, ddl: str) -> DataFrame:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        return (finish(stop, *_total(own)) for stop, own in groupby(rows, itemgetter("stop")))
+
+    return runs.repartition("stop").sortWithinPartitions("stop").mapInArrow(gather, ddl)
+
+
 def count_keys(
     texts: DataFrame,
     keys_of: Callable[[pa.Array], np.ndarray],
     shards: int,
-    finish: Callable[[int, np.ndarray, np.ndarray], pa.RecordBatch],
+    finish: _Finish,
     ddl: str,
 ) -> DataFrame:
     """Count exactly the keys that ``keys_of`` finds in all values of the column ``text``.
@@ -87,15 +106,16 @@ def count_keys(
     ``finish`` gets each shard's number, its sorted distinct keys and their counts, and returns the
     rows, of schema ``ddl``, to keep of them. A key's shard is ``bucket_of(key, shards)``.
     """
+    hops = max(1, math.ceil(math.log(shards, _MOST_RUNS_PER_FLUSH)))
+    widest, *narrower = (math.ceil(shards ** (1 / hops)) ** hop for hop in reversed(range(hops)))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        send = partial(_runs, shards, widest, TaskContext.get().partitionId())
         found = (keys_of(batch["text"]) for batch in small_batches(batches))
-        return (_runs(keys, shards) for keys in _gathered(found))
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        return (finish(shard, *_total(runs)) for shard, runs in groupby(rows, itemgetter("shard")))
+        return (send(*np.unique(keys, return_counts=True)) for keys in _gathered(found))
 
     limit_transfers(texts.sparkSession)
-    runs = texts.select("text").mapInArrow(scatter, "shard bigint, steps binary, counts binary")
-    return runs.repartition("shard").sortWithinPartitions("shard").mapInArrow(gather, ddl)
+    runs = texts.select("text").mapInArrow(scatter, _RUNS)
+    for width in narrower:
+        runs = _at_each_stop(runs, partial(_runs, shards, width), _RUNS)
+    return _at_each_stop(runs, finish, ddl)

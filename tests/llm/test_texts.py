@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -42,7 +43,9 @@ def test_slices_cover_everything_within_their_bound(weights):
     assert all(sum(part[:-1]) < 10 for part in parts)
 
 
-def test_counts_are_exact_across_flushes_and_shards(spark, monkeypatch):
+@pytest.mark.parametrize("runs_per_flush", [2, 100], ids=["three hops", "one hop"])
+def test_counts_are_exact_across_flushes_and_shards(spark, monkeypatch, runs_per_flush):
+    monkeypatch.setattr(counting, "_MOST_RUNS_PER_FLUSH", runs_per_flush)
     monkeypatch.setattr(counting, "_KEYS_PER_FLUSH", 16)
     texts = [f"hot hot w{number % 70} v{number}" for number in range(300)] + ODD_TEXTS
     counted = counting.count_keys(
