@@ -18,11 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitsift.llm.arrays import GOLDEN, list_array, list_sizes, offsets_of, ranges, scramble
+from commitsift.llm.arrays import (
+    GOLDEN,
+    bucket_of,
+    list_array,
+    list_sizes,
+    offsets_of,
+    ranges,
+    run_starts,
+    scramble,
+)
 from commitsift.llm.count_filter import CountFilter, build_shard, count_at
 from commitsift.llm.counting import KEYS_PER_SHARD, count_keys, shards_for
 from commitsift.llm.texts import identified_texts, small_batches, split_words
-from commitsift.storage import materialize, settle
+from commitsift.storage import materialize
 
 BROADCAST_BYTES = 256 << 20
 
@@ -30,7 +39,19 @@ _END_TOKEN = GOLDEN
 _NO_KEY = np.uint64(0)
 _SHARDS = "shard bigint, filter binary, tokens binary, counts binary, total bigint, bytes bigint"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+_ANSWERS = "group bigint, shard bigint, levels array<tinyint>, exact array<bigint>"
 _TYPICAL_WORD_BYTES = 6
+_GROUP_BYTES = 2 << 20
+
+
+def _text_bytes(texts: DataFrame) -> int:
+    """The size of all texts, with one more word for each text's end."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _TYPICAL_WORD_BYTES
+    return texts.agg(F.sum(size)).first()[0] or 0
+
+
+def _shards_for_texts(text_bytes: int, order: int) -> int:
+    return shards_for(order * text_bytes // _TYPICAL_WORD_BYTES)
 
 
 def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,48 +154,47 @@ def _score_by_broadcast(texts: DataFrame, model: "LanguageModel") -> DataFrame:
 
 
 def _score_by_shuffle(texts: DataFrame, model: "LanguageModel") -> DataFrame:
+    """Each group of texts asks each shard once for its distinct keys, and gets answers in order."""
     smoothing, shards = model.smoothing, model.shards
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            keys, sizes = _ngram_keys(batch["text"], smoothing.order)
-            lists = list_array(keys.ravel().view(np.int64), offsets_of(sizes * smoothing.order))
-            yield pa.record_batch([batch["doc_id"], lists], ["doc_id", "keys"])
+    def ask(group: pa.Table) -> pa.Table:
+        keys = np.sort(_ngram_keys(group["text"].combine_chunks(), smoothing.order)[0], axis=None)
+        keys = keys[run_starts(keys)]
+        shard, sizes = np.unique(bucket_of(keys, shards), return_counts=True)
+        lists = list_array(keys.view(np.int64), offsets_of(sizes))
+        sender = pa.repeat(group["group"][0], len(shard))
+        return pa.table([sender, shard, lists], ["group", "shard", "keys"])
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        keys = asked["key"].to_numpy()
-        levels, exact = _look_up(_load(shards, shard.to_pylist()), keys.view(np.uint64))
-        return pa.table([keys, levels, exact], ["key", "level", "exact"])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, levels, exact = (field.to_numpy() for field in batch["answers"].flatten().flatten())
-            sizes = list_sizes(batch["answers"]) // smoothing.order
-            yield smoothing.scores(batch["doc_id"], sizes, levels, exact)
-
-    uses = texts.mapInArrow(ask, "doc_id bigint, keys array<bigint>").select(
-        "doc_id", F.posexplode("keys").alias("place", "key")
-    )
-    # Each key is asked for once, and a shard that is asked for many answers in several tasks.
-    asked = materialize(uses.select("key").distinct())
-    pieces = 1 + asked.count() // (shards * 2 * KEYS_PER_SHARD)
-    questions = asked.select(
-        "key",
-        F.shiftright(F.shiftrightunsigned("key", 32) * shards, 32).alias("shard"),
-        F.pmod(F.xxhash64("key"), pieces).cast("int").alias("piece"),
-    )
+        lists = asked["keys"].combine_chunks()
+        keys, offsets = lists.flatten().to_numpy().view(np.uint64), offsets_of(list_sizes(lists))
+        found = _look_up(_load(shards, shard.to_pylist()), keys)
+        columns = [asked["group"], asked["shard"], *(list_array(each, offsets) for each in found)]
+        return pa.table(columns, ["group", "shard", "levels", "exact"])
+
+    def score(group: pa.Table, answers: pa.Table) -> pa.Table:
+        ids, values = (group[name].combine_chunks() for name in ("doc_id", "text"))
+        keys, sizes = _ngram_keys(values, smoothing.order)
+        _, back = np.unique(keys.ravel(), return_inverse=True)
+        in_order = answers.sort_by("shard").select(["levels", "exact"]).columns
+        found = (lists.combine_chunks().flatten().to_numpy()[back] for lists in in_order)
+        return pa.table(smoothing.scores(ids, sizes, *found))
+
+    text_bytes = _text_bytes(texts)
+    groups = 1 + text_bytes // _GROUP_BYTES
+    grouped = texts.withColumn("group", F.pmod(F.xxhash64("doc_id"), groups)).groupBy("group")
+    # A shard answers in several tasks if it would get too many keys, or too many questions.
+    load = max(_shards_for_texts(text_bytes, smoothing.order) / shards, groups / KEYS_PER_SHARD)
+    pieces = 1 + int(load / 2)
+    questions = grouped.applyInArrow(ask, "group bigint, shard bigint, keys array<bigint>")
     copies = model.table.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
-    answers = materialize(
-        questions.groupBy("shard", "piece")
+    answers = (
+        questions.withColumn("piece", (F.col("group") % pieces).cast("int"))
+        .groupBy("shard", "piece")
         .cogroup(copies.groupBy("shard", "piece"))
-        .applyInArrow(answer, "key bigint, level tinyint, exact bigint")
-    )
-    return (
-        uses.join(answers, "key")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "level", "exact"))).alias("answers"))
-        .mapInArrow(score, _SCORES)
+        .applyInArrow(answer, _ANSWERS)
     )
+    return grouped.cogroup(answers.groupBy("group")).applyInArrow(score, _SCORES)
 
 
 @dataclass(frozen=True)
@@ -198,7 +218,7 @@ class LanguageModel:
         texts = identified_texts(documents)
         if self.size <= broadcast_bytes:
             return _score_by_broadcast(texts, self)
-        return settle(texts.sparkSession, lambda: _score_by_shuffle(texts, self))
+        return _score_by_shuffle(texts, self)
 
 
 def fit_language_model(
@@ -216,8 +236,7 @@ def fit_language_model(
         keys, _ = _ngram_keys(texts, order)
         return keys[keys != _NO_KEY]
 
-    (text_bytes,) = documents.agg(F.sum(F.octet_length("text"))).first()
-    shards = shards_for(order * (text_bytes or 0) // _TYPICAL_WORD_BYTES)
+    shards = _shards_for_texts(_text_bytes(documents), order)
     table = materialize(count_keys(documents, keys_of, shards, _shard_row, _SHARDS))
     sums = table.agg(F.sum("bytes"), F.sum("total"), F.sum(F.octet_length("tokens"))).first()
     size, train_tokens, token_bytes = (total or 0 for total in sums)

@@ -6,7 +6,7 @@ from math import log10, sqrt
 import numpy as np
 import pytest
 
-from commitsift.llm import count_filter, counting
+from commitsift.llm import count_filter, counting, language_model
 from commitsift.llm.arrays import bucket_of, scramble
 from commitsift.llm.count_filter import CountFilter, build_shard, count_at, level_of
 from commitsift.llm.language_model import fit_language_model
@@ -69,6 +69,7 @@ def test_broadcast_and_shuffle_equal_a_dictionary_of_counts(spark, monkeypatch,
     # A filter this sparse makes no errors.
     monkeypatch.setattr(count_filter, "BITS_PER_ENTRY", 2_000)
     monkeypatch.setattr(counting, "KEYS_PER_SHARD", 3_000)
+    monkeypatch.setattr(language_model, "_GROUP_BYTES", 20_000)
     chance = random.Random(1)
     texts = [prose(chance, chance.randint(1, 200)) for _ in range(80)] + ODD_TEXTS * 2
     model = fit_language_model(corpus(spark, texts[20:]), order, strength=5)
@@ -79,6 +80,14 @@ def test_broadcast_and_shuffle_equal_a_dictionary_of_counts(spark, monkeypatch,
     assert by_id(broadcast) == {doc_id: pytest.approx(row) for doc_id, row in expected.items()}
 
 
+def test_a_small_model_answers_a_large_corpus_in_several_pieces(spark, monkeypatch):
+    monkeypatch.setattr(counting, "KEYS_PER_SHARD", 100)
+    monkeypatch.setattr(language_model, "_GROUP_BYTES", 2_000)
+    texts = [prose(random.Random(seed), 50) for seed in range(60)]
+    model, scored = fit_language_model(corpus(spark, texts[:3])), corpus(spark, texts)
+    assert_same_rows(model.score(scored, broadcast_bytes=0), model.score(scored))
+
+
 def test_word_order_matters(spark):
     model = fit_language_model(corpus(spark, ["one two three four"] * 200))
     found = by_id(model.score(corpus(spark, ["one two three four", "four three two one"])))
