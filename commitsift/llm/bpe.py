@@ -63,7 +63,10 @@ def _unsupported(definition: dict) -> list[str]:
 
 @dataclass(frozen=True)
 class BytePairTokenizer:
-    """A vocabulary and its merges. The key of a pair of ids is ``left << 32 | right``."""
+    """A vocabulary and its merges. The key of a pair of ids is ``left << 32 | right``.
+
+    ``may_follow[a, b]`` tells whether any token has the byte ``b`` right after the byte ``a``.
+    """
 
     byte_ids: np.ndarray
     pair_keys: np.ndarray
@@ -71,6 +74,7 @@ class BytePairTokenizer:
     id_of_rank: np.ndarray
     added_tokens: dict[str, int]
     token_bytes: pa.Array
+    may_follow: np.ndarray
 
     @classmethod
     def from_file(cls, path: str | Path) -> "BytePairTokenizer":
@@ -93,6 +97,9 @@ class BytePairTokenizer:
             number: text.encode() if text in added else text.translate(as_latin).encode("latin-1")
             for text, number in (ids | added).items()
         }
+        may_follow = np.zeros((256, 256), bool)
+        for left, right in merges:
+            may_follow[as_latin[ord(left[-1])], as_latin[ord(right[0])]] = True
         return cls(
             byte_ids=np.array([ids[character] for character in alphabet]),
             pair_keys=np.array(keys),
@@ -100,20 +107,23 @@ class BytePairTokenizer:
             id_of_rank=np.array([ids[left + right] for left, right in merges], np.int32),
             added_tokens=added,
             token_bytes=pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)]),
+            may_follow=may_follow,
         )
 
     def _ranks(self, symbols: np.ndarray, word: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The rank of the pair that starts at each of ``places``."""
         following = np.minimum(places + 1, len(symbols) - 1)
-        keys = symbols[places] << 32 | symbols[following]
+        pairs = pa.array(symbols[places] << 32 | symbols[following]).dictionary_encode()
+        keys = pairs.dictionary.to_numpy()
         found = np.searchsorted(self.pair_keys, keys)
+        ranks = np.where(self.pair_keys[found] == keys, self.pair_ranks[found], _NO_MERGE)
         is_pair = (following > places) & (word[following] == word[places])
-        is_known = self.pair_keys[found] == keys
-        return np.where(is_pair & is_known, self.pair_ranks[found], _NO_MERGE)
+        return np.where(is_pair, ranks[pairs.indices.to_numpy()], _NO_MERGE)
 
-    def _merge(self, symbols: np.ndarray, word: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Merge to the end. Gives the symbols, and their words, that each round left finished."""
-        finished, ranks = [], self._ranks(symbols, word, np.arange(len(symbols)))
+    def _merge(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge to the end. Gives the symbols that are left, in order, and the word of each."""
+        ranks = self._ranks(symbols, word, np.arange(len(symbols)))
+        finished = [(symbols[:0], word[:0])]
         while len(symbols):
             firsts = np.flatnonzero(run_starts(word))
             lengths = np.diff(firsts, append=len(word))
@@ -133,15 +143,20 @@ class BytePairTokenizer:
             symbols, word, ranks = symbols[stays], word[stays], ranks[stays]
             stale = np.flatnonzero(is_stale[stays])
             ranks[stale] = self._ranks(symbols, word, stale)
-        return finished
+        symbols, word = map(np.concatenate, zip(*finished))
+        order = np.argsort(word, kind="stable")
+        return symbols[order], word[order]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         is_added = pc.is_in(words, pa.array(list(self.added_tokens), pa.string()))
         added_ids = [self.added_tokens[token] for token in words.filter(is_added).to_pylist()]
         data, offsets = flat_bytes(pc.if_else(is_added, "", words))
-        merged = self._merge(self.byte_ids[data], owners_of(np.diff(offsets)))
-        added = np.array(added_ids, np.int64), np.flatnonzero(is_added)
-        symbols, word = map(np.concatenate, zip(added, *merged))
+        # Cutting where no token could span changes nothing, but spares long words many rounds.
+        word = owners_of(np.diff(offsets))
+        starts_part = run_starts(word) | ~self.may_follow[np.roll(data, 1), data]
+        symbols, part = self._merge(self.byte_ids[data], np.cumsum(starts_part, dtype=np.int32) - 1)
+        symbols = np.concatenate([symbols, np.array(added_ids, np.int64)])
+        word = np.concatenate([word[starts_part][part], np.flatnonzero(is_added)])
         ids = symbols[np.argsort(word, kind="stable")].astype(np.int32)
         return list_array(ids, offsets_of(np.bincount(word, minlength=len(words))))
 
