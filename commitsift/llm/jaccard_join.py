@@ -212,7 +212,7 @@ def similar_pairs(
     spark, texts = documents.sparkSession, identified_texts(documents)
     members = settle(spark, lambda: _members(texts, similarity))
     buckets = settle(spark, lambda: _buckets(texts, members, similarity))
-    tiles, _ = lay_out(texts, buckets, members, shingles_per_cell, cliques_of=None)
+    tiles, _ = lay_out(texts, buckets, members, similarity, shingles_per_cell, tile_cliques=True)
     ddl = "class_id bigint, other_class_id bigint, jaccard double"
     return SimilarPairs(members, _verify(tiles, similarity, _as_pairs, ddl))
 
@@ -233,7 +233,7 @@ def near_duplicate_groups(
         texts = identified_texts(documents)
         members = settle(spark, lambda: _members(texts, similarity))
         buckets = settle(spark, lambda: _buckets(texts, members, similarity))
-        tiles, cliques = lay_out(texts, buckets, members, shingles_per_cell, cliques_of=similarity)
+        tiles, cliques = lay_out(texts, buckets, members, similarity, shingles_per_cell)
         ddl = "one bigint, other bigint, linked bigint"
         stars = materialize(_verify(tiles, similarity, _as_stars, ddl).union(cliques))
         components = connected_components(stars.withColumn("scope", F.lit("")))

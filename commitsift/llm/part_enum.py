@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from commitsift.llm.arrays import (
     GOLDEN,
@@ -41,6 +42,8 @@ _SURPLUS = 1.25
 # The largest set size of each band.
 _BAND_TOPS = np.unique(np.ceil(1.5 ** np.arange(56)).astype(np.int64))
 
+_Values = np.ndarray | Column
+
 
 class ShingleSets(NamedTuple):
     """The sorted, distinct shingle hashes of a batch of texts, and how many each text has."""
@@ -86,7 +89,7 @@ class Similarity:
     def _ratio(self) -> tuple[int, int]:
         return Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
 
-    def is_reached(self, intersection: np.ndarray, union: np.ndarray) -> np.ndarray:
+    def is_reached(self, intersection: _Values, union: _Values) -> _Values:
         """The test itself, in whole numbers, so that a similarity right at the threshold passes."""
         numerator, denominator = self._ratio()
         return denominator * intersection >= numerator * union

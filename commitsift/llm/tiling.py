@@ -5,9 +5,10 @@ block with just those sets that share a signature with it. A large side of a mee
 *cells*, and a *tile* is one cell of either side. Every candidate pair thus lies in exactly one
 tile.
 
-The tiles of a block grow with the square of its cells. But a large block is usually near copies of
-one text, and those that stay within half the allowed distance of it are all similar to each other.
-They become a block of their own, a *clique*, which needs no tiles with itself.
+The tiles of a block grow with the square of its cells, so two kinds of set are first taken out of a
+crowded block. Near copies that stay within half the allowed distance of their common text are all
+similar to each other: a *clique*. Texts that fill one template with more than that much wording of
+their own are all dissimilar: *loners*. Either kind becomes a block that does not meet itself.
 """
 
 from typing import NamedTuple
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commitsift.llm.arrays import owners_of
+from commitsift.llm.arrays import list_array, offsets_of, owners_of
 from commitsift.llm.part_enum import Similarity
 from commitsift.operators.prefilter import possibly_among
 from commitsift.session import task_count
@@ -27,6 +28,7 @@ from commitsift.storage import materialize
 # A set weighs at least this much in its cell, which bounds the number of sets in it too.
 _LEAST_WEIGHT = 512
 _SAMPLES_PER_BLOCK = 24
+_MEASURES = "doc_id bigint, centre bigint, is_close boolean, extras array<bigint>"
 
 
 class Layout(NamedTuple):
@@ -60,44 +62,69 @@ def _gathered(buckets: DataFrame, members: DataFrame) -> DataFrame:
     """Put each set into the block of the smallest neighbour of its smallest neighbour."""
     nearest = materialize(buckets.groupBy("doc_id").agg(F.min("leader").alias("leader")))
     placed = nearest.join(nearest.toDF("leader", "block"), "leader").join(members, "doc_id")
-    return placed.select("doc_id", "copies", "n_shingles", "block", F.lit(False).alias("is_clique"))
+    return placed.select("doc_id", "copies", "n_shingles", "block", F.lit("mixed").alias("kind"))
 
 
-def _with_cliques(
-    texts: DataFrame, placed: DataFrame, crowds: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Move the sets close to a crowded block's centre into a block that is named by that centre.
+def _measured(texts: DataFrame, crowded: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set's ``centre``, whether it ``is_close`` to it, and if not its ``extras`` beyond it.
 
-    The centre is what most of a few sample sets have. It only has to be a good guess, since each
-    set is measured against it exactly.
+    A block's centre is what most of a few sample sets have. It only has to be a good guess, since
+    each set is measured against it exactly.
     """
 
-    def close_to_centre(cell: pa.Table) -> pa.Table:
+    def measure(cell: pa.Table) -> pa.Table:
         own = cell.filter(pc.invert(cell["is_sample"]))
         samples = similarity.shingle_sets(cell["text"].filter(cell["is_sample"]).combine_chunks())
         shingles, holders = np.unique(samples.shingles, return_counts=True)
         centre = shingles[2 * holders > len(samples.sizes)]
+
         sets = similarity.shingle_sets(own["text"].combine_chunks())
-        is_central = np.isin(sets.shingles, centre)
-        common = np.bincount(owners_of(sets.sizes)[is_central], minlength=own.num_rows)
-        missing, extra = len(centre) - common, sets.sizes - common
+        owner, is_extra = owners_of(sets.sizes), np.isin(sets.shingles, centre, invert=True)
+        extra = np.bincount(owner[is_extra], minlength=own.num_rows)
+        missing = len(centre) - (sets.sizes - extra)
         is_close = similarity.is_reached(len(centre) - 2 * missing, len(centre) + 2 * extra)
-        ids = own["doc_id"].filter(is_close)
-        return pa.table({"doc_id": ids, "centre": np.full(len(ids), centre.view(np.int64).sum())})
+        extras = sets.shingles[is_extra & ~is_close[owner]].view(np.int64)
+        return pa.table(
+            {
+                "doc_id": own["doc_id"],
+                "centre": np.full(own.num_rows, centre.view(np.int64).sum()),
+                "is_close": is_close,
+                "extras": list_array(extras, offsets_of(extra * ~is_close)),
+            }
+        )
 
     is_sample = F.pmod(F.xxhash64("block", "doc_id"), "sets") < _SAMPLES_PER_BLOCK
     visits = F.array_prepend(F.when(is_sample, _all_pieces()).otherwise(F.array()), _own_piece())
-    crowded = placed.join(crowds, "block")
-    close = (
+    return (
         possibly_among(texts, crowded, ["doc_id"])
         .join(crowded, "doc_id")
         .select("block", "doc_id", "text", F.posexplode(visits).alias("visit", "piece"))
         .withColumn("is_sample", F.col("visit") > 0)
         .groupBy("block", "piece")
-        .applyInArrow(close_to_centre, "doc_id bigint, centre bigint")
+        .applyInArrow(measure, _MEASURES)
+    )
+
+
+def _thinned_out(placed: DataFrame, measured: DataFrame, similarity: Similarity) -> DataFrame:
+    """Move the clique and the loners around each centre into blocks of their own."""
+    unshared = (
+        measured.select("centre", "doc_id", F.explode("extras").alias("shingle"))
+        .groupBy("centre", "shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("unshared"))
+    )
+    size, own = F.col("n_shingles"), F.col("unshared")
+    is_loner = ~similarity.is_reached(size - own, size + own)
+    kind = F.when(F.col("is_close"), "clique").when(is_loner, "loners")
+    block = F.when(kind.isNotNull(), F.xxhash64("centre", kind))
+    return (
+        placed.join(measured, "doc_id", "left")
+        .join(unshared, "doc_id", "left")
+        .withColumns({"block": F.coalesce(block, "block"), "kind": F.coalesce(kind, "kind")})
+        .select(placed.columns)
     )
-    moved = {"block": F.coalesce("centre", "block"), "is_clique": F.col("centre").isNotNull()}
-    return placed.join(close, "doc_id", "left").withColumns(moved).drop("centre")
 
 
 def _meetings(buckets: DataFrame, placed: DataFrame) -> DataFrame:
@@ -114,7 +141,7 @@ def _meetings(buckets: DataFrame, placed: DataFrame) -> DataFrame:
         .union(placed.select("doc_id", "block"))
         .distinct()
         .join(placed, "doc_id")
-        .where("partner != block OR NOT is_clique")
+        .where("partner != block OR kind = 'mixed'")
     )
 
 
@@ -139,7 +166,7 @@ def _tiles(texts: DataFrame, meetings: DataFrame, capacity: int) -> DataFrame:
 
 
 def _cliques(placed: DataFrame) -> DataFrame:
-    inside = placed.where("is_clique")
+    inside = placed.where("kind = 'clique'")
     totals = inside.groupBy("block").agg(
         F.min("doc_id").alias("smallest"), F.sum("copies").alias("documents")
     )
@@ -151,17 +178,19 @@ def lay_out(
     texts: DataFrame,
     buckets: DataFrame,
     members: DataFrame,
+    similarity: Similarity,
     shingles_per_cell: int,
-    cliques_of: Similarity | None,
+    tile_cliques: bool = False,
 ) -> Layout:
     """Tile the sets in ``buckets`` (``doc_id``, ``signature`` and the smallest id, ``leader``).
 
-    Cliques are looked for only under a given similarity, as their pairs are never seen one by one.
+    With ``tile_cliques`` every similar pair lies in a tile, for those who need them one by one.
     """
     placed = materialize(_gathered(buckets, members))
-    if cliques_of:
-        blocks = placed.groupBy("block").agg(_pieces(shingles_per_cell), F.count("*").alias("sets"))
-        if not (crowds := materialize(blocks.where("pieces > 1"))).isEmpty():
-            placed = materialize(_with_cliques(texts, placed, crowds, cliques_of))
+    blocks = placed.groupBy("block").agg(_pieces(shingles_per_cell), F.count("*").alias("sets"))
+    if not (crowds := materialize(blocks.where("pieces > 1"))).isEmpty():
+        measured = materialize(_measured(texts, placed.join(crowds, "block"), similarity))
+        measured = measured.where("NOT is_close") if tile_cliques else measured
+        placed = materialize(_thinned_out(placed, measured, similarity))
     meetings = materialize(_meetings(buckets, placed))
     return Layout(_tiles(texts, meetings, shingles_per_cell), _cliques(placed))

@@ -99,10 +99,12 @@ def test_a_shared_passage_alone_brings_hardly_any_texts_together(spark):
     assert buckets.select("doc_id").distinct().count() < 10
 
 
-def test_a_crowd_of_close_copies_is_not_compared_with_itself(spark, monkeypatch):
+@pytest.mark.parametrize("own_words", [0, 50], ids=["close copies", "one template"])
+def test_a_crowd_is_not_compared_with_itself(spark, monkeypatch, own_words):
     chance = random.Random(3)
     base, compared, verify = prose(chance, 300), [], jaccard_join._verify
     texts = [edited(chance, base, 2 if number % 100 else 9) for number in range(600)]
+    texts = [base, *(f"{text} {prose(chance, own_words)}" for text in texts)]
 
     def counting(tiles, *arguments):
         compared.append(tiles.count())
