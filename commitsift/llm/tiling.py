@@ -135,12 +135,14 @@ def _meetings(buckets: DataFrame, placed: DataFrame) -> DataFrame:
         .agg(F.collect_set("block").alias("met"))
         .where(F.size("met") > 1)
     )
-    return (
+    met = (
         buckets.join(materialize(mixed), "signature")
-        .select("doc_id", F.explode("met").alias("partner"))
-        .union(placed.select("doc_id", "block"))
-        .distinct()
-        .join(placed, "doc_id")
+        .groupBy("doc_id")
+        .agg(F.array_distinct(F.flatten(F.collect_set("met"))).alias("met"))
+    )
+    return (
+        placed.join(met, "doc_id", "left")
+        .select(*placed.columns, F.explode(F.coalesce("met", F.array("block"))).alias("partner"))
         .where("partner != block OR kind = 'mixed'")
     )
 
