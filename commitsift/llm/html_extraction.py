@@ -34,19 +34,12 @@ def _length(line: Line) -> int:
     return 0 if _is_menu(line) else len(line.text) - line.link_characters
 
 
-def _family(line: Line) -> object:
-    """What the lines of one text have in common, even where something else comes between them."""
-    place = line.place
-    is_told_apart = place.style not in ("div", "td") or place.block == place.style
-    return place.article or (place.style if is_told_apart else place.container)
-
-
 def _laid_out(lines: list[Line]) -> list[Line | None]:
     """The lines with blank ones for the markup between them, except within one text."""
     page: list[Line | None] = lines[:1]
     for before, line in pairwise(lines):
         tags = line.tags_before - before.tags_before
-        goes_on = _family(line) == _family(before) and (line.place.article or tags <= 2)
+        goes_on = line.family == before.family and (line.place.article or tags <= 2)
         page += [None] * (0 if goes_on else min(tags * _BLANKS_PER_TAG, WINDOW_LINES))
         page.append(line)
     return page
@@ -85,12 +78,10 @@ def extract_main_text(page: str, surge_characters: int = SURGE_CHARACTERS) -> st
     if not stretches:
         return ""
     _, heaviest = max(stretches, key=lambda stretch: stretch[0])
-    family = {_family(max(heaviest, key=_length))} - {"div", "td"}
-    kept = [
-        lines
-        for _, lines in stretches
-        if lines is heaviest or _family(max(lines, key=_length)) in family
-    ]
+    family = max(heaviest, key=_length).family
+    kept = [lines for _, lines in stretches if max(lines, key=_length).family == family]
+    if family == "body":
+        kept = [heaviest]
     once = {id(line): line for lines in kept for line in lines}
     return "\n\n".join(line.text for line in once.values() if not _is_menu(line))
 

@@ -42,6 +42,20 @@ _FURNITURE_WORDS = set(
 _QUALIFIERS = set("category has layout no tag with without".split())
 
 
+class Container(NamedTuple):
+    """An element that groups blocks. Those with one tag and class are of one ``family``."""
+
+    number: int = 0
+    family: str = "body"
+    outer_family: str = "body"
+    has_class: bool = False
+
+    def nested(self, number: int, name: str, classes: str) -> "Container":
+        is_anonymous = name in ("div", "td") and not classes
+        family = str(number) if is_anonymous else " ".join([name, *classes.split()])
+        return Container(number, "body" if name == "body" else family, self.family, bool(classes))
+
+
 class Element(NamedTuple):
     """An open element, with what it inherits from those around it."""
 
@@ -51,20 +65,23 @@ class Element(NamedTuple):
     is_hidden: bool = False
     is_link: bool = False
     block: str = ""
-    container: int = 0
-    style: str = ""
+    container: Container = Container()
     in_main: bool = False
     article: int = 0
 
 
 class Line(NamedTuple):
-    """A block's text, how much of it is in links, and the containers' tags passed before it."""
+    """A block's text, how much of it is in links, and the containers' tags passed before it.
+
+    Lines of one ``family`` belong to one text, even where something else comes between them.
+    """
 
     text: str
     link_characters: int
     links: int
     tags_before: int
     place: Element
+    family: str = ""
 
 
 def _read_attributes(source: str) -> tuple[str, set[str], bool, bool]:
@@ -93,7 +110,7 @@ class _Stripper:
         self.furniture: list[tuple[int, int]] = []
         self._open, self._open_names = [Element()], Counter()
         self._pieces, self._link_pieces = [], []
-        self._containers = self._tags = 0
+        self._tags = 0
 
     def text(self, piece: str) -> None:
         if piece and not self._open[-1].is_hidden:
@@ -123,22 +140,22 @@ class _Stripper:
         hints |= _FURNITURE & {name}
         is_furniture = bool(hints - {"header"} if outer.article else hints)
         is_furniture &= not is_main and name not in ("html", "body", "main")
-        is_container = name in _CONTAINERS and not is_furniture
-        self._containers += is_container
-        self._tags += is_container
+        container, number = outer.container, self._tags + 1
+        if name in _CONTAINERS and not is_furniture:
+            container, self._tags = container.nested(number, name, classes), number
+        is_invisible |= name in _NOT_TEXT or (is_furniture and not is_block)
         self._open_names[name] += 1
         self._open.append(
             Element(
-                name,
-                len(self.lines),
-                is_furniture and is_block,
-                outer.is_hidden or is_invisible or name in _NOT_TEXT or is_furniture > is_block,
-                outer.is_link or (name == "a" and "href" in attributes.lower()),
-                name if is_block else outer.block,
-                self._containers if is_container else outer.container,
-                " ".join([name, *classes.split()]) if is_container else outer.style,
-                outer.in_main or is_main or name in ("main", "article"),
-                outer.article or (self._containers if name == "article" else 0),
+                name=name,
+                first_line=len(self.lines),
+                is_furniture=is_furniture and is_block,
+                is_hidden=outer.is_hidden or is_invisible,
+                is_link=outer.is_link or (name == "a" and "href" in attributes.lower()),
+                block=name if is_block else outer.block,
+                container=container,
+                in_main=outer.in_main or is_main or name in ("main", "article"),
+                article=outer.article or (number if name == "article" else 0),
             )
         )
 
@@ -178,6 +195,20 @@ def _without_furniture(lines: list[Line], furniture: list[tuple[int, int]]) -> l
     return [line for line, covered in zip(lines, accumulate(depth)) if not covered]
 
 
+def _with_families(lines: list[Line]) -> list[Line]:
+    """A container with a single line is just a paragraph, unless it is a named part of the page."""
+    sizes = Counter(line.place.container for line in lines)
+
+    def family(place: Element) -> str:
+        if place.article:
+            return f"article {place.article}"
+        own = place.container
+        is_part_of_page = own.has_class and own.outer_family == "body"
+        return own.outer_family if sizes[own] == 1 and not is_part_of_page else own.family
+
+    return [line._replace(family=family(line.place)) for line in lines]
+
+
 def text_lines(page: str) -> list[Line]:
     """The page's blocks of visible text, less those that its own markup calls furniture."""
     stripper, done = _Stripper(), 0
@@ -192,4 +223,4 @@ def text_lines(page: str) -> list[Line]:
     stripper.text(page[done:])
     stripper.end("")
     stripper.end_line()
-    return _without_furniture(stripper.lines, stripper.furniture)
+    return _with_families(_without_furniture(stripper.lines, stripper.furniture))
