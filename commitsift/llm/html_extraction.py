@@ -38,9 +38,8 @@ def _laid_out(lines: list[Line]) -> list[Line | None]:
     """The lines with blank ones for the markup between them, except within one text."""
     page: list[Line | None] = lines[:1]
     for before, line in pairwise(lines):
-        tags = line.tags_before - before.tags_before
-        goes_on = line.family == before.family and (line.place.article or tags <= 2)
-        page += [None] * (0 if goes_on else min(tags * _BLANKS_PER_TAG, WINDOW_LINES))
+        tags = 0 if line.family == before.family else line.tags_before - before.tags_before
+        page += [None] * min(tags * _BLANKS_PER_TAG, WINDOW_LINES)
         page.append(line)
     return page
 

@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -42,18 +43,14 @@ _FURNITURE_WORDS = set(
 _QUALIFIERS = set("category has layout no tag with without".split())
 
 
-class Container(NamedTuple):
-    """An element that groups blocks. Those with one tag and class are of one ``family``."""
+@dataclass
+class _Container:
+    """An element that groups blocks: the number of the one around it, and how many lines it has."""
 
-    number: int = 0
-    family: str = "body"
-    outer_family: str = "body"
-    has_class: bool = False
-
-    def nested(self, number: int, name: str, classes: str) -> "Container":
-        is_anonymous = name in ("div", "td") and not classes
-        family = str(number) if is_anonymous else " ".join([name, *classes.split()])
-        return Container(number, "body" if name == "body" else family, self.family, bool(classes))
+    outer: int
+    name: str
+    classes: str
+    lines: int = 0
 
 
 class Element(NamedTuple):
@@ -65,7 +62,7 @@ class Element(NamedTuple):
     is_hidden: bool = False
     is_link: bool = False
     block: str = ""
-    container: Container = Container()
+    container: int = 0
     in_main: bool = False
     article: int = 0
 
@@ -107,6 +104,7 @@ class _Stripper:
 
     def __init__(self) -> None:
         self.lines: list[Line] = []
+        self.containers = [_Container(0, "body", "")]
         self.furniture: list[tuple[int, int]] = []
         self._open, self._open_names = [Element()], Counter()
         self._pieces, self._link_pieces = [], []
@@ -140,9 +138,10 @@ class _Stripper:
         hints |= _FURNITURE & {name}
         is_furniture = bool(hints - {"header"} if outer.article else hints)
         is_furniture &= not is_main and name not in ("html", "body", "main")
-        container, number = outer.container, self._tags + 1
+        container = outer.container
         if name in _CONTAINERS and not is_furniture:
-            container, self._tags = container.nested(number, name, classes), number
+            self.containers.append(_Container(container, name, classes.strip()))
+            container, self._tags = len(self.containers) - 1, self._tags + 1
         is_invisible |= name in _NOT_TEXT or (is_furniture and not is_block)
         self._open_names[name] += 1
         self._open.append(
@@ -155,7 +154,7 @@ class _Stripper:
                 block=name if is_block else outer.block,
                 container=container,
                 in_main=outer.in_main or is_main or name in ("main", "article"),
-                article=outer.article or (number if name == "article" else 0),
+                article=outer.article or (container if name == "article" else 0),
             )
         )
 
@@ -170,8 +169,9 @@ class _Stripper:
             self._open_names[closed.name] -= 1
             if closed.is_furniture:
                 self.furniture.append((closed.first_line, len(self.lines)))
-            else:
-                self._tags += closed.name in _CONTAINERS
+            elif closed.name in _CONTAINERS:
+                self.containers[closed.container].lines = len(self.lines) - closed.first_line
+                self._tags += 1
             if closed.name == name:
                 return
 
@@ -195,18 +195,26 @@ def _without_furniture(lines: list[Line], furniture: list[tuple[int, int]]) -> l
     return [line for line, covered in zip(lines, accumulate(depth)) if not covered]
 
 
-def _with_families(lines: list[Line]) -> list[Line]:
-    """A container with a single line is just a paragraph, unless it is a named part of the page."""
-    sizes = Counter(line.place.container for line in lines)
-
-    def family(place: Element) -> str:
-        if place.article:
-            return f"article {place.article}"
-        own = place.container
-        is_part_of_page = own.has_class and own.outer_family == "body"
-        return own.outer_family if sizes[own] == 1 and not is_part_of_page else own.family
+def _families(containers: list[_Container]) -> list[str]:
+    """Containers of one tag and class are a family, and so is everything in one article.
 
-    return [line._replace(family=family(line.place)) for line in lines]
+    One with a single line is just a paragraph of the container around it, unless it is a named part
+    of the page itself.
+    """
+    families = ["body"]
+    for number, own in enumerate(containers[1:], 1):
+        outer = families[own.outer]
+        is_paragraph = own.lines == 1 and not (own.classes and outer == "body")
+        if own.name == "body" or outer.startswith("article"):
+            families.append(outer)
+        elif own.name == "article":
+            families.append(f"article {number}")
+        elif is_paragraph:
+            families.append(outer)
+        else:
+            is_anonymous = own.name in ("div", "td") and not own.classes
+            families.append(f"{own.name} {number if is_anonymous else own.classes}")
+    return families
 
 
 def text_lines(page: str) -> list[Line]:
@@ -223,4 +231,6 @@ def text_lines(page: str) -> list[Line]:
     stripper.text(page[done:])
     stripper.end("")
     stripper.end_line()
-    return _with_families(_without_furniture(stripper.lines, stripper.furniture))
+    families = _families(stripper.containers)
+    lines = _without_furniture(stripper.lines, stripper.furniture)
+    return [line._replace(family=families[line.place.container]) for line in lines]

@@ -35,8 +35,9 @@ LAYOUTS = {
     "a table": f"<table><tr><td>{MENU}<td>{BODY}<td><p>{OTHER}</p></table>",
     "a division for each block": f"""<div>{MENU}</div><div>{TITLE}
         {(ONE + TWO + THREE).replace("p>", "div>")}</div><div><p>{OTHER}</p></div>""",
-    "a wrapper for each block": f"""<div class="a">{OTHER}</div><div><div class="b">{TITLE}</div>
-        <div class="c">{ONE}</div><div>{TWO}</div><div>{THREE}</div></div><div>{OTHER}</div>""",
+    "a wrapper for each block": f"""<div class="a">{OTHER}</div><div>{OTHER}</div><div>{TITLE}
+        <div class="c">{ONE}</div><div><div>{TWO}</div></div><div>{THREE}</div></div>
+        <div>{OTHER}</div>""",
     "an interruption": f"""<div class="text">{TITLE}{ONE}{TWO}</div><div>{MENU}</div>
         <div class="text">{THREE}</div><div class="other">{OTHER}</div>""",
     "a title apart": f"<div>{MENU}</div><div>{TITLE}</div><div>{ONE}{TWO}{THREE}</div>",
