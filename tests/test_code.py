@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from commitsift.frames import evaluate_once, literal_frame
 from commitsift.functions import code
 from commitsift.operators.source_code import changed_functions
+from commitsift.sources.tables import Tables
 
 SOURCE = """\
 #include "grid.h"
@@ -132,3 +134,32 @@ def test_changed_lines_are_the_multiset_difference(spark):
         changed = list(((old - new) + (new - old)).elements())
         assert counts.changed_lines == len(changed)
         assert counts.keyword_lines == sum("ab" in line for line in changed)
+
+
+def bodies_by_scanning(source):
+    """Each function's body, from a scan of one character at a time; None if braces do not pair."""
+    not_code = r"""//.*|/\*(?s:.*?)(?:\*/|\Z)|^[ \t]*#(?:\\\r?\n|.)*|(["'])(?:\\.|(?!\1).)*+\1"""
+    blanked = re.sub(not_code, lambda hit: " " * len(hit[0]), source, flags=re.MULTILINE)
+    bodies, opened, has_parameters = [], [], False
+    for place, character in enumerate(blanked):
+        if character == "{":
+            opened.append(place if has_parameters and not any(opened) else None)
+        elif character == "}" and not opened:
+            return None
+        elif character == "}" and (start := opened.pop()):
+            bodies.append(source[start : place + 1])
+        has_parameters = character == "(" or (has_parameters and character not in "{};")
+    return None if opened else bodies
+
+
+def test_sample_sources_against_a_scan_of_characters(spark, data_root):
+    versions = Tables(spark, str(data_root / "sf0.01"))["code_versions"]
+    sources = versions.select("source_after").dropna().distinct()
+    cut = evaluate_once(sources, pieces=code.stretches("source_after"))
+    for source, found in cut.select("source_after", code.functions("pieces")).collect():
+        bodies = bodies_by_scanning(source)
+        assert found.is_balanced == (bodies is not None)
+        if found.is_balanced:
+            for (name, text), body in zip(found.functions, bodies, strict=True):
+                own_name = name.rpartition("::")[2]
+                assert text.endswith(body) and own_name and own_name in text.removesuffix(body)
