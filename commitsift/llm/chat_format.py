@@ -34,6 +34,7 @@ def format_conversations(
     template: ChatTemplate = ChatTemplate(),
     trained_roles: Collection[str] = ("assistant",),
     part_characters: int = PART_CHARACTERS,
+    together: bool = False,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
@@ -41,7 +42,8 @@ def format_conversations(
     ``text`` of its rows in the order of ``section`` and ``part``. Each range of 1,024 turn numbers
     is a section, so a very long conversation is spread over tasks, and a new part starts once one
     has ``part_characters``; a turn is never cut. ``loss_spans`` delimits, in code points, each text
-    of the ``trained_roles`` in the part.
+    of the ``trained_roles`` in the part. With ``together`` all parts of a conversation leave one
+    task in order, which spares :func:`read_back` its shuffle.
 
     A null role or text is empty. Rows without ``conv_id`` form one conversation, turns without a
     number come last, ties go by role and then text, and a repeated row is a repeated turn.
@@ -75,18 +77,21 @@ def format_conversations(
             valid_text("role").alias("role"),
             valid_text("text").alias("text"),
         )
-        .repartition("conv_id", "section")
+        .repartition(*(["conv_id"] if together else ["conv_id", "section"]))
         .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
     )
     return map_partition_rows(in_order.drop("turn"), render, _PARTS)
 
 
-def read_back(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def read_back(
+    parts: DataFrame, template: ChatTemplate = ChatTemplate(), together: bool = False
+) -> DataFrame:
     """Digests of formatted conversations, taken from nothing but their texts and loss spans.
 
     Each ``conv_id`` gets ``n_turns``, ``turns_sha256`` of its roles and texts with a line feed
     after each, ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask, and
     ``formatted_chars``. SHA-256 is sequential, so one task streams through a conversation's parts.
+    Set ``together`` if they come straight from :func:`format_conversations` with that option.
     """
 
     def digest(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -105,5 +110,6 @@ def read_back(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
             loss = loss_characters, of_loss.hexdigest()
             yield conv_id, turns, of_turns.hexdigest(), *loss, characters
 
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    return map_partition_rows(in_order.select("conv_id", "text", "loss_spans"), digest, _DIGESTS)
+    if not together:
+        parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    return map_partition_rows(parts.select("conv_id", "text", "loss_spans"), digest, _DIGESTS)

@@ -84,6 +84,8 @@ def test_odd_rows_and_a_very_long_conversation(spark, as_if_large):
     assert max(len(part.text) for part in long) < 2_100
 
     found = by_id(read_back(parts), "conv_id")
+    in_one_task = format_conversations(turns, part_characters=2_000, together=True)
+    assert by_id(read_back(in_one_task, together=True), "conv_id") == found
     assert found[4]["formatted_chars"] == sum(len(part.text) for part in long)
     assert all(row.pop("formatted_chars") for row in found.values())
     assert found == expected_digests(rows)
