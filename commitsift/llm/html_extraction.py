@@ -39,7 +39,8 @@ def _laid_out(lines: list[Line]) -> list[Line | None]:
     page: list[Line | None] = lines[:1]
     for before, line in pairwise(lines):
         tags = 0 if line.family == before.family else line.tags_before - before.tags_before
-        page += [None] * min(tags * _BLANKS_PER_TAG, WINDOW_LINES)
+        is_border = tags > 1 or line.place.article != before.place.article
+        page += [None] * (WINDOW_LINES if is_border else tags * _BLANKS_PER_TAG)
         page.append(line)
     return page
 

@@ -126,7 +126,6 @@ class _Stripper:
     def start(self, name: str, attributes: str) -> None:
         is_block = name in _BLOCKS
         if is_block:
-            self.end_line()
             self.end("p")
         if name in _ENDED_BY_A_SIBLING and name in (self._open[-1].name, self._open[-1].block):
             self.end(name)
@@ -160,6 +159,8 @@ class _Stripper:
 
     def end(self, name: str) -> None:
         """Close the innermost open element of that name, and all within it; all for no name."""
+        if name in _BLOCKS:
+            self.end_line()
         if name and not self._open_names[name]:
             return
         while len(self._open) > 1:

@@ -38,6 +38,7 @@ LAYOUTS = {
     "a wrapper for each block": f"""<div class="a">{OTHER}</div><div>{OTHER}</div><div>{TITLE}
         <div class="c">{ONE}</div><div><div>{TWO}</div></div><div>{THREE}</div></div>
         <div>{OTHER}</div>""",
+    "text beside a marked article": f"<main>{OTHER}<article>{BODY}</article>{OTHER}</main>",
     "an interruption": f"""<div class="text">{TITLE}{ONE}{TWO}</div><div>{MENU}</div>
         <div class="text">{THREE}</div><div class="other">{OTHER}</div>""",
     "a title apart": f"<div>{MENU}</div><div>{TITLE}</div><div>{ONE}{TWO}{THREE}</div>",
