@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from commitsift.llm.arrays import bucket_of, run_starts
 from commitsift.llm.texts import limit_transfers, small_batches
+from commitsift.session import task_count
 
 KEYS_PER_SHARD = 1 << 19
 
@@ -91,7 +92,9 @@ def _at_each_stop(runs: DataFrame, finish: _Finish, ddl: str) -> DataFrame:
         rows = (row for batch in batches for row in batch.to_pylist())
         return (finish(stop, *_total(own)) for stop, own in groupby(rows, itemgetter("stop")))
 
-    return runs.repartition("stop").sortWithinPartitions("stop").mapInArrow(gather, ddl)
+    # Stops are equally large, so dealing them out in turn is more even than hashing them.
+    dealt = runs.repartitionById(task_count(runs.sparkSession), runs["stop"].cast("int"))
+    return dealt.sortWithinPartitions("stop").mapInArrow(gather, ddl)
 
 
 def count_keys(
