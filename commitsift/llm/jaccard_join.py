@@ -50,12 +50,13 @@ class SimilarPairs(NamedTuple):
 
 
 class _Links(NamedTuple):
-    """The similar pairs of a tile, as positions ``one`` and ``other`` in its list of classes."""
+    """A tile's classes, and matrices that compare its ``left`` run of them with its ``right``."""
 
     class_ids: np.ndarray
     copies: np.ndarray
-    one: np.ndarray
-    other: np.ndarray
+    left: slice
+    right: slice
+    is_link: np.ndarray
     jaccard: np.ndarray
 
 
@@ -162,45 +163,54 @@ def _intersections(sets: ShingleSets, rows: slice, columns: slice) -> np.ndarray
     return common
 
 
+def _links(similarity: Similarity, low: int, high: int, tile: list[tuple]) -> _Links:
+    _, _, cells, class_ids, copies, texts = zip(*tile)
+    sets = similarity.shingle_sets(pa.array(texts, pa.binary()))
+    left, right = slice(0, cells.count(low)), slice(len(tile) - cells.count(high), len(tile))
+    common = _intersections(sets, left, right)
+    union = sets.sizes[left, None] + sets.sizes[right] - common
+    is_link = similarity.is_reached(common, union)
+    is_link = np.triu(is_link, 1) if low == high else is_link
+    return _Links(np.array(class_ids), np.array(copies), left, right, is_link, common / union)
+
+
 def _verify(
     tiles: DataFrame, similarity: Similarity, report: Callable[[_Links], Iterable], ddl: str
 ) -> DataFrame:
     """Find the links of each tile, and return the columns that ``report`` makes of them."""
 
     def verify_tiles(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (low, high), tile in groupby(rows, itemgetter(0, 1)):
-            _, _, cells, class_ids, copies, texts = zip(*tile)
-            if low not in cells or high not in cells:
-                continue
-            sets = similarity.shingle_sets(pa.array(texts, pa.binary()))
-            left, right = slice(0, cells.count(low)), slice(cells.index(high), len(cells))
-            common = _intersections(sets, left, right)
-            union = sets.sizes[left, None] + sets.sizes[right] - common
-            is_link = similarity.is_reached(common, union)
-            one, other = np.nonzero(np.triu(is_link, 1) if low == high else is_link)
-            jaccard = common[one, other] / union[one, other]
-            links = _Links(np.array(class_ids), np.array(copies), one, other + right.start, jaccard)
-            yield from zip(*(column.tolist() for column in report(links)))
+        for cells, tile in groupby(rows, itemgetter(0, 1)):
+            columns = report(_links(similarity, *cells, list(tile)))
+            yield from zip(*(column.tolist() for column in columns))
 
     as_bytes = tiles.withColumn("text", F.col("text").cast("binary"))
     return map_partition_rows(as_bytes, verify_tiles, ddl)
 
 
 def _as_pairs(links: _Links) -> tuple[np.ndarray, ...]:
-    one, other = links.class_ids[links.one], links.class_ids[links.other]
-    return np.minimum(one, other), np.maximum(one, other), links.jaccard
+    rows, columns = np.nonzero(links.is_link)
+    one, other = links.class_ids[links.left][rows], links.class_ids[links.right][columns]
+    return np.minimum(one, other), np.maximum(one, other), links.jaccard[rows, columns]
 
 
 def _as_stars(links: _Links) -> tuple[np.ndarray, ...]:
     """Each linked class, one class of its component in the tile, and its linked documents."""
-    ends, far_ends = np.r_[links.one, links.other], np.r_[links.other, links.one]
-    hub = np.arange(len(links.class_ids))
-    while (hub[links.one] != hub[links.other]).any():
-        np.minimum.at(hub, hub[ends], hub[far_ends])
-        while (hub != hub[hub]).any():
-            hub = hub[hub]
-    linked = np.bincount(ends, links.copies[far_ends], len(hub)).astype(np.int64)
-    return links.class_ids[linked > 0], links.class_ids[hub[linked > 0]], linked[linked > 0]
+    ids, copies, left, right, is_link, _ = links
+    directions = [(left, right, is_link), (right, left, is_link.T)]
+    linked = np.zeros(len(ids), np.int64)
+    for near, far, matrix in directions:
+        linked[near] += matrix @ copies[far]
+
+    hub, before = np.arange(len(ids)), None
+    while not np.array_equal(hub, before):
+        before = hub.copy()
+        for near, far, matrix in directions:
+            lowest = np.where(matrix, hub[far], len(ids)).min(axis=1, initial=len(ids))
+            np.minimum.at(hub, hub[near].copy(), lowest)
+            while (hub != hub[hub]).any():
+                hub = hub[hub]
+    return ids[linked > 0], ids[hub[linked > 0]], linked[linked > 0]
 
 
 def similar_pairs(

@@ -27,7 +27,7 @@ from commitsift.llm.arrays import (
     run_starts,
     scramble,
 )
-from commitsift.llm.texts import split_words
+from commitsift.llm.texts import split_words, text_slices
 
 _SLOTS = 3
 _SUBSETS = list(combinations(range(_SLOTS), _SLOTS - 1))
@@ -96,6 +96,10 @@ class Similarity:
 
     def shingle_sets(self, texts: pa.Array) -> ShingleSets:
         """The set of each text. Without words it is empty."""
+        parts = [self._sets_of_few(texts[rows]) for rows in text_slices(texts)]
+        return ShingleSets(*map(np.concatenate, zip(*parts))) if parts else self._sets_of_few(texts)
+
+    def _sets_of_few(self, texts: pa.Array) -> ShingleSets:
         words = split_words(texts)
         counts = words.counts()
         starts = offsets_of(counts + self.width - 1)
