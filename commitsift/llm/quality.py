@@ -6,7 +6,6 @@ labelled document at a fixed cost to the application's own process.
 """
 
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -152,12 +151,19 @@ class QualityModel:
         return text_function(score_texts, "double")(text)
 
 
-def _class_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        statistics = batch["statistics"].flatten().to_numpy().reshape(-1, len(STATISTICS))
-        rows, labels = np.insert(statistics, 0, 1, axis=1), batch["quality"].to_numpy()
-        sums = [(rows[labels == label].T @ rows[labels == label]).ravel() for label in (0, 1)]
-        yield pa.record_batch([[np.concatenate(sums)]], ["sums"])
+def _class_moments(examples: DataFrame) -> np.ndarray:
+    """For each ``quality``, the sum of the outer squares of ``[1, *statistics]``."""
+    row = F.array_prepend("statistics", 1.0)
+    sums = (
+        examples.select("quality", "statistics", F.posexplode(row).alias("i", "x"))
+        .select("quality", "i", "x", F.posexplode(row).alias("j", "y"))
+        .groupBy("quality", "i", "j")
+        .agg(F.sum(F.col("x") * F.col("y")))
+    )
+    moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
+    for *place, total in sums.collect():
+        moments[*place] = total
+    return moments
 
 
 def fit_quality_model(
@@ -181,14 +187,5 @@ def fit_quality_model(
     measured = possibly_among(documents.select("doc_id", "text"), known, ["doc_id"]).select(
         "doc_id", text_function(as_lists, "array<double>")("text").alias("statistics")
     )
-    sums = (
-        measured.join(known.distinct(), "doc_id")
-        .mapInArrow(_class_moments, "sums array<double>")
-        .select(F.posexplode("sums"))
-        .groupBy("pos")
-        .sum("col")
-    )
-    moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
-    for place, total in sums.collect():
-        moments.flat[place] = total
+    moments = _class_moments(measured.join(known.distinct(), "doc_id"))
     return QualityModel.from_moments(moments, pooling, ridge)
