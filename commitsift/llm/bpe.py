@@ -31,7 +31,6 @@ from commitsift.llm.byte_words import cut_into_words
 from commitsift.llm.texts import text_function, valid_text
 
 _NO_MERGE = np.iinfo(np.int32).max
-_BATCH_BYTES = 2 << 20
 _BATCH_TOKENS = 1 << 20
 
 
@@ -185,7 +184,7 @@ class BytePairTokenizer:
 
         Nothing is added, but a special token that is spelled out in the text gets its own id.
         """
-        return text_function(self.encode_batch, "array<int>", _BATCH_BYTES)(valid_text(text))
+        return text_function(self.encode_batch, "array<int>")(valid_text(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text that token ids spell, special tokens included.
@@ -208,4 +207,4 @@ class BytePairTokenizer:
             return pa.StructArray.from_arrays([ids, self.decode_batch(ids)], ["ids", "decoded"])
 
         ddl = "struct<ids: array<int>, decoded: string>"
-        return text_function(there_and_back, ddl, _BATCH_BYTES)(valid_text(text))
+        return text_function(there_and_back, ddl)(valid_text(text))

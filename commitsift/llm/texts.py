@@ -52,18 +52,22 @@ def small_batches(
     batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The rows again, in batches that hold about ``batch_bytes`` of ``text``."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], batch_bytes))
+    for batch in batches:
+        yield from (batch[rows] for rows in text_slices(batch["text"], batch_bytes))
+        # Workers outlive their tasks, and would otherwise hold on to the most that any step used.
+        pa.default_memory_pool().release_unused()
 
 
 def text_function(
-    compute: Callable[[pa.Array], pa.Array], ddl: str, batch_bytes: int = BATCH_BYTES
+    compute: Callable[[pa.Array], pa.Array], ddl: str
 ) -> Callable[[Column | str], Column]:
     """Turn a function of a bounded batch of texts into a column function."""
     limit_transfers(SparkSession.active())
 
     @F.arrow_udf(ddl)
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, batch_bytes)])
+        batches = small_batches([pa.record_batch([texts], ["text"])])
+        return pa.concat_arrays([compute(batch["text"]) for batch in batches])
 
     # Otherwise Catalyst copies the call into every filter and expression that uses its result.
     return over_texts.asNondeterministic()
