@@ -9,7 +9,7 @@ many shards that runs would hold only a few keys, they reach their shard in seve
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from commitsift.llm.arrays import bucket_of, run_starts
+from commitsift.llm.packing import pack, pack_sorted, unpack, unpack_sorted
 from commitsift.llm.texts import limit_transfers, small_batches
 from commitsift.session import task_count
 
@@ -35,15 +36,6 @@ def shards_for(keys: int) -> int:
     return 1 + keys // KEYS_PER_SHARD
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Small numbers with their bytes grouped by significance, which the shuffle compresses well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _unpack(packed: bytes, dtype: type) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(dtype).ravel()
-
-
 def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     pending, size = [], 0
     for part in parts:
@@ -56,17 +48,27 @@ def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(pending)
 
 
+def _run_offsets(values: np.ndarray) -> np.ndarray:
+    return np.append(np.flatnonzero(run_starts(values)), len(values))
+
+
 def _runs(
     shards: int, width: int, sender: int, keys: np.ndarray, counts: np.ndarray
 ) -> pa.RecordBatch:
     """One run for each range of ``width`` shards. The sender picks at which of them it stops."""
     first_shard = bucket_of(keys, shards) // width * width
-    firsts = np.flatnonzero(run_starts(first_shard))
-    steps = np.diff(keys, prepend=keys[:1])
-    steps[firsts] = keys[firsts]
-    packed = ([_pack(run) for run in np.split(values, firsts[1:])] for values in (steps, counts))
-    stops = first_shard[firsts] + sender % width
-    return pa.record_batch([stops, *packed], ["stop", "steps", "counts"])
+    offsets = _run_offsets(first_shard)
+    stops = first_shard[offsets[:-1]] + sender % width
+    columns = [stops, pack_sorted(keys, offsets), pack(counts, offsets)]
+    return pa.record_batch(columns, ["stop", "steps", "counts"])
+
+
+def _received(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The stop, keys and counts of the runs of each batch and stop."""
+    for batch in batches:
+        for first, end in pairwise(_run_offsets(batch["stop"].to_numpy())):
+            stops, steps, counts = batch[first:end].columns
+            yield stops[0].as_py(), unpack_sorted(steps)[0], unpack(counts)[0]
 
 
 def _added(runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -77,11 +79,11 @@ def _added(runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.nd
     return keys[firsts], np.add.reduceat(counts[order], firsts)
 
 
-def _total(rows: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
+def _total(received: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray]:
     runs, unmerged = [], 0
-    for row in rows:
-        runs.append((_unpack(row["steps"], np.uint64).cumsum(), _unpack(row["counts"], np.int64)))
-        unmerged += len(runs[-1][0])
+    for _, keys, counts in received:
+        runs.append((keys, counts))
+        unmerged += len(keys)
         if unmerged >= _KEYS_PER_FLUSH:
             runs, unmerged = [_added(runs)], 0
     return _added(runs)
@@ -89,8 +91,8 @@ def _total(rows: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
 
 def _at_each_stop(runs: DataFrame, finish: _Finish, ddl: str) -> DataFrame:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        return (finish(stop, *_total(own)) for stop, own in groupby(rows, itemgetter("stop")))
+        by_stop = groupby(_received(batches), itemgetter(0))
+        return (finish(stop, *_total(received)) for stop, received in by_stop)
 
     # Stops are equally large, so dealing them out in turn is more even than hashing them.
     dealt = runs.repartitionById(task_count(runs.sparkSession), runs["stop"].cast("int"))

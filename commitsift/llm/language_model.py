@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from commitsift.llm.arrays import (
     GOLDEN,
+    binary_array,
     bucket_of,
-    list_array,
-    list_sizes,
+    flat_bytes,
     offsets_of,
     ranges,
     run_starts,
@@ -30,6 +30,7 @@ from commitsift.llm.arrays import (
 )
 from commitsift.llm.count_filter import CountFilter, build_shard, count_at
 from commitsift.llm.counting import KEYS_PER_SHARD, count_keys, shards_for
+from commitsift.llm.packing import pack, pack_sorted, unpack, unpack_sorted
 from commitsift.llm.texts import identified_texts, small_batches, split_words
 from commitsift.storage import materialize
 
@@ -39,9 +40,9 @@ _END_TOKEN = GOLDEN
 _NO_KEY = np.uint64(0)
 _SHARDS = "shard bigint, filter binary, tokens binary, counts binary, total bigint, bytes bigint"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-_ANSWERS = "group bigint, shard bigint, levels array<tinyint>, exact array<bigint>"
+_ANSWERS = "group bigint, shard bigint, levels binary, exact binary"
 _TYPICAL_WORD_BYTES = 6
-_GROUP_BYTES = 2 << 20
+_GROUP_BYTES = 4 << 20
 
 
 def _text_bytes(texts: DataFrame) -> int:
@@ -161,24 +162,25 @@ def _score_by_shuffle(texts: DataFrame, model: "LanguageModel") -> DataFrame:
         keys = np.sort(_ngram_keys(group["text"].combine_chunks(), smoothing.order)[0], axis=None)
         keys = keys[run_starts(keys)]
         shard, sizes = np.unique(bucket_of(keys, shards), return_counts=True)
-        lists = list_array(keys.view(np.int64), offsets_of(sizes))
+        lists = pack_sorted(keys, offsets_of(sizes))
         sender = pa.repeat(group["group"][0], len(shard))
         return pa.table([sender, shard, lists], ["group", "shard", "keys"])
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        lists = asked["keys"].combine_chunks()
-        keys, offsets = lists.flatten().to_numpy().view(np.uint64), offsets_of(list_sizes(lists))
-        found = _look_up(_load(shards, shard.to_pylist()), keys)
-        columns = [asked["group"], asked["shard"], *(list_array(each, offsets) for each in found)]
+        keys, offsets = unpack_sorted(asked["keys"].combine_chunks())
+        levels, exact = _look_up(_load(shards, shard.to_pylist()), keys)
+        found = binary_array(levels, offsets), pack(exact, offsets)
+        columns = [asked["group"], asked["shard"], *found]
         return pa.table(columns, ["group", "shard", "levels", "exact"])
 
     def score(group: pa.Table, answers: pa.Table) -> pa.Table:
         ids, values = (group[name].combine_chunks() for name in ("doc_id", "text"))
         keys, sizes = _ngram_keys(values, smoothing.order)
         _, back = np.unique(keys.ravel(), return_inverse=True)
-        in_order = answers.sort_by("shard").select(["levels", "exact"]).columns
-        found = (lists.combine_chunks().flatten().to_numpy()[back] for lists in in_order)
-        return pa.table(smoothing.scores(ids, sizes, *found))
+        in_order = answers.sort_by("shard")
+        levels, _ = flat_bytes(in_order["levels"].combine_chunks())
+        exact, _ = unpack(in_order["exact"].combine_chunks())
+        return pa.table(smoothing.scores(ids, sizes, levels[back], exact[back]))
 
     text_bytes = _text_bytes(texts)
     groups = 1 + text_bytes // _GROUP_BYTES
@@ -186,7 +188,7 @@ def _score_by_shuffle(texts: DataFrame, model: "LanguageModel") -> DataFrame:
     # A shard answers in several tasks if it would get too many keys, or too many questions.
     load = max(_shards_for_texts(text_bytes, smoothing.order) / shards, groups / KEYS_PER_SHARD)
     pieces = 1 + int(load / 2)
-    questions = grouped.applyInArrow(ask, "group bigint, shard bigint, keys array<bigint>")
+    questions = grouped.applyInArrow(ask, "group bigint, shard bigint, keys binary")
     copies = model.table.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
     answers = (
         questions.withColumn("piece", (F.col("group") % pieces).cast("int"))

@@ -7,7 +7,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from commitsift.llm import counting
-from commitsift.llm.arrays import bounded_slices
+from commitsift.llm.arrays import bounded_slices, offsets_of
+from commitsift.llm.packing import pack_sorted, unpack_sorted
 from commitsift.llm.texts import NOT_ALPHANUMERIC, one_row_per_id, split_words
 from tests.llm.support import CLASHING, ODD_TEXTS, by_id, corpus, words_of
 
@@ -43,6 +44,13 @@ def test_slices_cover_everything_within_their_bound(weights):
     assert all(sum(part[:-1]) < 10 for part in parts)
 
 
+@given(st.lists(st.lists(st.integers(0, 2**64 - 1), min_size=1).map(sorted)))
+def test_packed_keys_make_the_round_trip(lists):
+    keys, offsets = np.array(sum(lists, []), np.uint64), offsets_of(list(map(len, lists)))
+    unpacked, _ = unpack_sorted(pack_sorted(keys, offsets)[1:])
+    assert unpacked.tolist() == sum(lists[1:], [])
+
+
 @pytest.mark.parametrize("runs_per_flush", [2, 100], ids=["three hops", "one hop"])
 def test_counts_are_exact_across_flushes_and_shards(spark, monkeypatch, runs_per_flush):
     monkeypatch.setattr(counting, "_MOST_RUNS_PER_FLUSH", runs_per_flush)
