@@ -5,21 +5,47 @@ English contraction; or a run of white space less the last character before a vi
 are found for a whole batch at once from the kind of each byte.
 """
 
+import re
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
-import regex
 
 from commitsift.llm.arrays import binary_array, flat_bytes, ranges, run_starts
 
-_KINDS = regex.compile(r"(\s)|(\p{L})|(\p{N})|(.)")
-_WHITE = 1
+_WHITE, _LETTER, _NUMBER, _OTHER = range(4)
+
+# The tokenizers library follows Unicode 16.0. These are the letters and numbers that it has beyond
+# Unicode 15.0, which is the oldest that a supported Python knows.
+_RECENT_LETTER = re.compile(
+    r"[\u1c89\u1c8a\ua7cb-\ua7cd\ua7da-\ua7dc\U000105c0-\U000105f3\U00010d4a-\U00010d65"
+    r"\U00010d6f-\U00010d85\U00010ec2-\U00010ec4\U00011380-\U00011389\U0001138b\U0001138e"
+    r"\U00011390-\U000113b5\U000113b7\U000113d1\U000113d3\U00011bc0-\U00011be0"
+    r"\U00013460-\U000143fa\U00016100-\U0001611d\U00016d40-\U00016d6c\U00018cff"
+    r"\U0001e5d0-\U0001e5ed\U0001e5f0\U0002ebf0-\U0002ee5d]"
+)
+_RECENT_NUMBER = re.compile(
+    r"[\U00010d40-\U00010d49\U000116d0-\U000116e3\U00011bf0-\U00011bf9\U00016130-\U00016139"
+    r"\U00016d70-\U00016d79\U0001ccf0-\U0001ccf9\U0001e5f1-\U0001e5fa]"
+)
+
+# The information separators, which are white space to Python but not to Unicode.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 # What follows the apostrophe in a contraction.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 
+def _kind(character: str) -> int:
+    if character.isalpha() or _RECENT_LETTER.match(character):
+        return _LETTER
+    if unicodedata.category(character).startswith("N") or _RECENT_NUMBER.match(character):
+        return _NUMBER
+    return _WHITE if character.isspace() and character not in _SEPARATORS else _OTHER
+
+
 def _kinds_of(code_points: list[int]) -> np.ndarray:
-    return np.array([_KINDS.match(chr(point)).lastindex for point in code_points], np.uint8)
+    return np.array([_kind(chr(point)) for point in code_points], np.uint8)
 
 
 def _continues(data: np.ndarray) -> np.ndarray:

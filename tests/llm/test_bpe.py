@@ -2,6 +2,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from commitsift.llm.bpe import BytePairTokenizer
+from commitsift.llm.byte_words import cut_into_words
 from commitsift.llm.queries import standard_tokenizer, token_digests
 from tests.llm.support import ODD_TEXTS, by_id, corpus, frame, prose
 
@@ -42,6 +44,21 @@ def test_batches_equal_the_tokenizers_library(tokenizer, library, texts):
     assert tokenizer.decode_batch(ids).to_pylist() == texts
 
 
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_character_is_cut_as_in_the_library(library, plane):
+    points = (p for p in range(plane << 16, plane + 1 << 16) if not 0xD800 <= p < 0xE000)
+    text = "".join(f"a{character}!{character}1" for character in map(chr, points))
+    words, _ = cut_into_words(pa.array([text]), is_whole=np.array([False]))
+    spans = library.pre_tokenizer.pre_tokenize_str(text)
+    assert words.equals(pa.array([text[start:stop] for _, (start, stop) in spans]))
+
+
+def test_a_contraction_follows_only_the_letters_that_the_library_knows(tokenizer, library):
+    texts = [f"{chr(point)}'s" for point in (0xA7CB, 0xA7CE, 0x10D40, 0x11DE0, 0x2EBF0, 0x323B0)]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert tokenizer.encode_batch(pa.array(texts)).to_pylist() == expected
+
+
 def test_odd_and_long_texts_make_the_round_trip(spark, tokenizer, library):
     long = prose(random.Random(1), 400_000)
     texts = [*ODD_TEXTS, "x", "a" * 9, "-" * 1_001, long, long[:30_000].replace(" ", "")]
