@@ -17,6 +17,10 @@ _QUOTED_TEXT = r'(?:[^"]+|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"?)?[^,]*'
 _RECORD = rf'(?:[^"\r\n]+|(?<![^,\n])"{_QUOTED_TEXT}"?|"|\r(?!\n))++'
 
+# For regular expressions over a whole record: any one cell, and a cell that is a count.
+ANY_CELL = f"(?>{_CELL})"
+COUNT = "[0-9]{1,18}"
+
 
 def records(text: Column | str) -> Column:
     """The records of a CSV text, without their line endings. Empty lines are not records."""
@@ -60,7 +64,7 @@ def cell(record_cells: Column | str, index: Column | int) -> Column:
 
 def parse_count(text: Column) -> Column:
     """Read 1 to 18 digits as a number; anything else, signs and spaces included, is null."""
-    return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint"))
+    return F.when(text.rlike(rf"\A{COUNT}\z"), text.try_cast("bigint"))
 
 
 def cell_bytes(text: Column) -> Column:

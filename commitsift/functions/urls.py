@@ -7,6 +7,7 @@ from commitsift.functions.text import empty_to_null
 
 _COMMIT_INFIX = "/commit/"
 _HASH_LENGTH = 40
+COMMIT_URL_ENDING = rf"{_COMMIT_INFIX}[0-9a-f]{{{_HASH_LENGTH}}}"
 _SEGMENT = r"(?>[^/?#]+)"
 _REPOSITORY_URL = (
     r"(?U)\A(?=(?>\S*)\z)"
@@ -34,7 +35,7 @@ def commit_url(url: Column | str = "repo_url", commit_hash: Column | str = "comm
 
 def is_commit_url(link: Column) -> Column:
     """Whether a link ends in ``/commit/`` and a full lower-case hash."""
-    return link.rlike(rf"{_COMMIT_INFIX}[0-9a-f]{{{_HASH_LENGTH}}}\z")
+    return link.rlike(rf"{COMMIT_URL_ENDING}\z")
 
 
 def linked_repo_url(link: Column) -> Column:

@@ -21,7 +21,7 @@ from commitsift.sources.csv_files import (
     read_input_folder,
     starts_file,
 )
-from commitsift.sources.results import good_result_records, is_good_record, parse_result_files
+from commitsift.sources.results import good_result_records, is_good_record, parse_without_repeats
 
 
 def merged_name(run_time: datetime) -> str:
@@ -40,7 +40,7 @@ def consolidate(
     location = f"{output_dir}/{merged_name(run_time)}"
     # Bad records keep their origin and so stay distinct, which lets one pass serve both outputs.
     origin = [F.when(~is_good_record(), F.col(name)).alias(name) for name in QUARANTINE_COLUMNS]
-    records = parse_result_files(result_files).select(*MATCH_COLUMNS, *origin)
+    records = parse_without_repeats(result_files).select(*MATCH_COLUMNS, *origin)
     records = storage.materialize(records.distinct())
     merged = records.where(F.col("record").isNull()).select(MATCH_COLUMNS)
     bad = records.where(F.col("record").isNotNull()).select(QUARANTINE_COLUMNS)

@@ -25,6 +25,8 @@ _ALL_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _WRITTEN_BY_SPARK = r"(/[^/=]+=[^/]*)*/part-\d{5,}-[^/]+\.csv\z"
 
+_RecordTest = Callable[[Column, Column], Column]
+
 
 def _path(uri: str) -> Column:
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
@@ -127,23 +129,32 @@ def _with_records_before(files: DataFrame, records: Column) -> DataFrame:
     return whole.where("piece IS NULL").unionByName(cut.join(before, ["file_id", "piece"]))
 
 
-def split_records(
-    files: DataFrame, keep: Callable[[Column, Column], Column] | None = None
-) -> DataFrame:
-    """Replace each file's ``content`` with one row per record: ``record_no`` and ``cells``.
+def raw_records(files: DataFrame, keep: _RecordTest | None = None) -> DataFrame:
+    """Replace each file's ``content`` with one row per ``record``, as it was written.
 
-    ``keep(record, index)`` drops records before they are numbered from 1. Finding the record
-    boundaries is the only step that takes a row whole. The records are then dealt out, so a very
-    long file is parsed by many tasks.
+    ``keep(record, index)`` drops records before they get their ``record_no``, from 1.
     """
     records = csv.records("content")
     if keep is not None:
         records = F.filter(records, keep)
-    numbered = (
+    return (
         _with_records_before(files, records)
         .select("*", F.posexplode(records).alias("record_no", "record"))
         .withColumn("record_no", F.col("records_before") + F.col("record_no") + 1)
         .drop("content", "piece", "records_before")
-        .repartition(task_count(files.sparkSession), "file_id", "record_no")
     )
-    return evaluate_once(numbered, cells=csv.cells(F.col("record")))
+
+
+def with_cells(records: DataFrame) -> DataFrame:
+    """Add the ``cells`` of each ``record``."""
+    return evaluate_once(records, cells=csv.cells(F.col("record")))
+
+
+def split_records(files: DataFrame, keep: _RecordTest | None = None) -> DataFrame:
+    """The :func:`raw_records` of the files with their ``cells``.
+
+    Finding the record boundaries is the only step that takes a row whole. The records are then
+    dealt out, so a very long file is parsed by many tasks.
+    """
+    tasks = task_count(files.sparkSession)
+    return with_cells(raw_records(files, keep).repartition(tasks, "file_id", "record_no"))

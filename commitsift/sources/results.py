@@ -13,11 +13,18 @@ from commitsift.functions.dates import parse_instant
 from commitsift.functions.logic import all_of
 from commitsift.functions.text import empty_to_null
 from commitsift.schemas import FIGURES, RESULT_HEADERS
-from commitsift.sources.csv_files import QUARANTINE_COLUMNS, split_records
+from commitsift.sources.csv_files import QUARANTINE_COLUMNS, raw_records, split_records, with_cells
 
 _COLUMNS = list(RESULT_HEADERS)
 _LEGACY_COLUMNS = ["project_name", "commit_url", *FIGURES]
 
+# The usual spellings of a good record, full or legacy, which show without splitting it into cells.
+_FIGURE_CELLS = f"(?:,{csv.COUNT}){{4}}"
+_PLAINLY_GOOD = (
+    rf'\A{csv.ANY_CELL},[^",]*{urls.COMMIT_URL_ENDING}'
+    rf"(?:(?:,{csv.ANY_CELL}){{4}}{_FIGURE_CELLS}|{_FIGURE_CELLS}(?:,,,,)?)\z"
+)
+
 
 def with_pattern_set(files: DataFrame) -> DataFrame:
     """Add each file's ``pattern_set``, from a name ending like ``_p2.csv``, else ``'unknown'``.
@@ -36,6 +43,10 @@ def _is_header(record: Column) -> Column:
     return record.rlike(rf'\A("?){RESULT_HEADERS[_COLUMNS[0]]}\1(,|\z)')
 
 
+def _is_data(record: Column, _: Column) -> Column:
+    return ~_is_header(record)
+
+
 def _cell(name: str) -> Column:
     return csv.cell("cells", _COLUMNS.index(name))
 
@@ -68,15 +79,7 @@ def is_good_record() -> Column:
     return F.col("layout").isin("full", "legacy")
 
 
-def parse_result_files(files: DataFrame, keep_headers: bool = False) -> DataFrame:
-    """One row per record with its ``layout``: ``full``, ``legacy``, ``bad`` or ``header``.
-
-    Good records have the columns of a match, with repository and hash taken from the link; in all
-    others these are null. Headers are recognised by value, wherever they stand, and unless they
-    are kept they do not count towards ``record_no``.
-    """
-    keep = None if keep_headers else lambda record, _: ~_is_header(record)
-    records = _with_layout(split_records(with_pattern_set(files), keep))
+def _parsed(records: DataFrame) -> DataFrame:
     link = _cell("commit_url")
     in_both_layouts = {
         "repo_url": urls.linked_repo_url(link),
@@ -91,10 +94,33 @@ def parse_result_files(files: DataFrame, keep_headers: bool = False) -> DataFram
         "author_name": _cell("author_name"),
     }
     is_good, is_full = is_good_record(), F.col("layout") == "full"
-    return records.withColumns(
+    parsed = _with_layout(records).withColumns(
         {name: F.when(is_good, value) for name, value in in_both_layouts.items()}
         | {name: F.when(is_full, value) for name, value in in_full_layout.items()}
-    ).drop("cells")
+    )
+    return parsed.drop("cells")
+
+
+def parse_result_files(files: DataFrame, keep_headers: bool = False) -> DataFrame:
+    """One row per record with its ``layout``: ``full``, ``legacy``, ``bad`` or ``header``.
+
+    Good records have the columns of a match, with repository and hash taken from the link; in all
+    others these are null. Headers are recognised by value, wherever they stand, and unless they
+    are kept they do not count towards ``record_no``.
+    """
+    return _parsed(split_records(with_pattern_set(files), None if keep_headers else _is_data))
+
+
+def parse_without_repeats(files: DataFrame) -> DataFrame:
+    """Like :func:`parse_result_files`, for when it does not matter where a good record stood.
+
+    A plainly good record has no file and number, so its repeats within a pattern set are dropped
+    before they are shuffled or parsed. Every other record keeps its origin and its own row.
+    """
+    place = F.struct("file_id", "file_name", "record_no")
+    origin = F.when(~F.col("record").rlike(_PLAINLY_GOOD), place).alias("origin")
+    records = raw_records(with_pattern_set(files), _is_data).select("pattern_set", "record", origin)
+    return _parsed(with_cells(records.distinct().select("pattern_set", "record", "origin.*")))
 
 
 def good_result_records(files: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import random
 from collections import defaultdict
 
 import pytest
@@ -5,9 +6,16 @@ import pytest
 from commitsift.jobs import results
 from commitsift.plans.results import EXPORT_SIZE_CAP, write_size_capped
 from commitsift.plans.statements import statement
+from commitsift.schemas import MATCH_COLUMNS
 from commitsift.sinks.tables import read_table
+from commitsift.sources.results import (
+    bad_records,
+    good_result_records,
+    parse_result_files,
+    parse_without_repeats,
+)
 from tests import odd_rows
-from tests.support import assert_same_rows, at, csv_paths, run_sql, table
+from tests.support import assert_same_rows, at, csv_paths, run_sql, sha, table
 
 RUN_TIME = at("2024-03-31 08:09:10")
 
@@ -34,6 +42,39 @@ def test_a_folder_consolidates_like_a_table_and_the_output_reads_back(spark, tmp
     assert ("result_01012024_b_p2.csv", "a log line") in bad.select("file_name", "record").collect()
 
 
+def result_files(spark, contents: list[str]):
+    rows = [
+        {"file_id": number, "file_name": f"result_{number}_p{number % 2}.csv", "content": content}
+        for number, content in enumerate(contents)
+    ]
+    return table(spark, "result_files", rows)
+
+
+def test_repeats_of_good_records_are_parsed_once(spark):
+    link = f"https://example.org/a/b/commit/{sha(1)}"
+    good = [f'b,{link},h,"two,\nlines",,me,1,2,3,4', f"b,{link},1,2,3,4", f"b,{link},1,2,3,4,,,,"]
+    files = result_files(spark, ["\n".join([*good, "a log line"] * 50)] * 4)
+    layouts = dict(parse_without_repeats(files).groupBy("layout").count().collect())
+    assert layouts == {"full": 2, "legacy": 4, "bad": 200}
+
+
+def test_dropping_repeats_loses_no_record_and_no_origin(spark, tmp_path):
+    # The records are made up, and garbled on purpose.
+    chance, link = random.Random(0), f"u/commit/{sha(1)}"
+    layouts = [["p", link, *rest] for rest in ("hmda1234", "1234", [*"1234", "", "", "", ""])]
+    spellings = ['"{}"', '"{}', '{}"', '"{},"', '""{}', '"{}"",', "{},", "{}\r", "", "9" * 19]
+
+    def record() -> str:
+        spell = ["{}"] * 60 + spellings
+        return ",".join(chance.choice(spell).format(cell) for cell in chance.choice(layouts))
+
+    files = result_files(spark, ["\n".join(record() for _ in range(5)) for _ in range(2_000)])
+    merged = results.consolidate(files, str(tmp_path), RUN_TIME)
+    assert_same_rows(merged, good_result_records(files).select(MATCH_COLUMNS).distinct())
+    quarantine = read_table(spark, f"{tmp_path}/{results.merged_name(RUN_TIME)}.quarantine")
+    assert_same_rows(quarantine, bad_records(parse_result_files(files)))
+
+
 def test_an_output_inside_the_input_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="must lie outside"):
         results.consolidate_folder(spark, f"{tmp_path}/", f"file:{tmp_path}/a/../b", RUN_TIME)
