Trace line origins without starting git at every step

Symptom: trace_match_origins spent most of its CPU in the stage that follows removed lines back through history.
Evidence: Each step of each file started git twice, to find the previous change and to diff that whole commit. On 3,000 bundles the stage took 42 of 75 task seconds.
Fix: One running git per history now looks the file up in nearby commits and in their parents. Git is started only to walk a long stretch without a change, or to look for a rename where a parent lacks the path.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1422 -> 973 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 6781 -> 3621 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 1 GB of input CPU 1486 -> 875 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -1,7 +1,8 @@
 """Tracing the lines that a commit removed back to the commits that wrote them.
 
 Each changed file is traced on its own, so the files of one huge history are spread over tasks. A
-trace skips from one change of its file to the one before and reads no other commit's diff.
+trace skips from one change of its file to the one before and looks the file up in that commit's
+parents. A commit is diffed only against a parent that lacks the path, to see if it was renamed.
 """
 
 from collections.abc import Callable, Iterator
@@ -30,7 +31,12 @@ def _lines(read: Callable[[str], bytes], blob: str | None) -> set[str]:
 
 
 def _trace(
-    location: str, read: Callable[[str], bytes], start: str, path: str, lines: set[str]
+    location: str,
+    read: Callable[[str], bytes],
+    find: commands.HashFinder,
+    start: str,
+    path: str,
+    lines: set[str],
 ) -> Iterator[tuple]:
     """The hash, path, date, author and line count of each commit that some lines come from."""
     pending = [(start, path, lines)]
@@ -38,13 +44,19 @@ def _trace(
         commit, path, lines = pending.pop()
         if not lines:
             continue
-        commit = commands.last_change(location, commit, path)
+        commit = commands.last_change(location, commit, path, find)
         parents, _, date, author = commands.parse_commit(read(commit))
-        diffs = commands.diff_commits(location, [f"{commit} {parent}" for parent in parents])
-        for parent, files in zip(parents, diffs):
-            change = next((file for file in files if file.path == path), None)
-            inherited = lines & _lines(read, change.blob_before) if change else lines
-            pending.append((parent, change and change.old_path or path, inherited))
+        for parent in parents:
+            if not lines:
+                break
+            if blob := find("blob", f"{parent}:{path}"):
+                old_path, inherited = path, lines & _lines(read, blob)
+            else:
+                (files,) = commands.diff_commits(location, [f"{commit} {parent}"])
+                change = next((file for file in files if file.path == path), None)
+                old_path = change and change.old_path or path
+                inherited = lines & _lines(read, change.blob_before) if change else lines
+            pending.append((parent, old_path, inherited))
             lines = lines - inherited
         if lines:
             yield commit, path, date, author, len(lines)
@@ -60,10 +72,14 @@ def line_origins(commits: DataFrame, faults: FaultLog) -> DataFrame:
 
     def trace_all(rows: Iterator[tuple]) -> Iterator[tuple]:
         for history, files in groupby(rows, itemgetter(0, 1)):
-            with faults.isolating(*history), commands.object_reader(history[0]) as read:
+            with (
+                faults.isolating(*history),
+                commands.object_reader(history[0]) as read,
+                commands.hash_finder(history[0]) as find,
+            ):
                 for location, *file, parent, old_path, before, after in files:
                     removed = _lines(read, before) - _lines(read, after)
-                    origins = list(_trace(location, read, parent, old_path, removed))
+                    origins = list(_trace(location, read, find, parent, old_path, removed))
                     yield from ((*file, *origin) for origin in origins)
 
     described = [*FILE_KEY, "pattern_sets", "commit_date"]

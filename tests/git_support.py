@@ -1,8 +1,12 @@
 """Building real git repositories for tests. Their content and authors are made up."""
 
 import os
+import re
 import subprocess
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 _ENVIRONMENT = os.environ | {"GIT_CONFIG_NOSYSTEM": "1", "GIT_CONFIG_GLOBAL": os.devnull}
 
@@ -14,6 +18,16 @@ def git(folder: Path, *arguments: str, data: bytes | None = None) -> bytes:
     ).stdout
 
 
+@contextmanager
+def git_commands_started(trace: Path) -> Iterator[list[str]]:
+    """A list that, after the block, names the git commands which this process started in it."""
+    started = []
+    trace.write_text("")
+    with patch.dict(os.environ, GIT_TRACE=str(trace)):
+        yield started
+    started += re.findall(r"trace: built-in: git (\S+)", trace.read_text(errors="replace"))
+
+
 class Repository:
     """A bare repository whose commits are given as whole snapshots."""
 
