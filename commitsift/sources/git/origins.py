@@ -5,9 +5,8 @@ trace skips from one change of its file to the one before and looks the file up
 parents. A commit is diffed only against a parent that lacks the path, to see if it was renamed.
 """
 
-from collections.abc import Callable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +15,11 @@ from commitsift.frames import map_partition_rows
 from commitsift.functions.dates import seconds_between
 from commitsift.schemas import FILE_KEY
 from commitsift.sources.git import commands
+from commitsift.sources.git.batches import read_in_batches
 from commitsift.sources.git.faults import FaultLog
 
+_FILES_PER_BATCH = 1_000
+
 _ORIGINS = """
     repo_url string, commit_hash string, path string, pattern_sets string, commit_date timestamp,
     origin_hash string, origin_path string, origin_date timestamp, origin_author string,
@@ -70,18 +72,14 @@ def line_origins(commits: DataFrame, faults: FaultLog) -> DataFrame:
     version of the file has the line, following renames. ``age_seconds`` is how long the line lived.
     """
 
-    def trace_all(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for history, files in groupby(rows, itemgetter(0, 1)):
-            with (
-                faults.isolating(*history),
-                commands.object_reader(history[0]) as read,
-                commands.hash_finder(history[0]) as find,
-            ):
-                for location, *file, parent, old_path, before, after in files:
-                    removed = _lines(read, before) - _lines(read, after)
-                    origins = list(_trace(location, read, find, parent, old_path, removed))
-                    yield from ((*file, *origin) for origin in origins)
+    def trace(locations: Sequence[str], batch: Sequence[tuple]) -> Iterator[tuple]:
+        with commands.object_reader(*locations) as read, commands.hash_finder(*locations) as find:
+            for location, *file, parent, old_path, before, after in batch:
+                removed = _lines(read, before) - _lines(read, after)
+                origins = list(_trace(location, read, find, parent, old_path, removed))
+                yield from ((*file, *origin) for origin in origins)
 
+    trace_all = partial(read_in_batches, read=trace, faults=faults, row_limit=_FILES_PER_BATCH)
     described = [*FILE_KEY, "pattern_sets", "commit_date"]
     files = (
         commits.select("*", F.inline("files"))
